@@ -34,12 +34,13 @@ def local_seconds(epoch_ms: Column | str, offset_sec: int = LOCAL_OFFSET_SEC) ->
     return epoch_seconds(epoch_ms) + F.lit(offset_sec)
 
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def seconds_to_ntz(local_sec: Column | str) -> Column:
     """Local seconds since the epoch as a zone-free timestamp."""
-    return F.timestamp_add("SECOND", _col(local_sec), _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", _col(local_sec), _epoch_ntz())
 
 
 def local_timestamp(epoch_ms: Column | str, offset_sec: int = LOCAL_OFFSET_SEC) -> Column:
@@ -49,7 +50,7 @@ def local_timestamp(epoch_ms: Column | str, offset_sec: int = LOCAL_OFFSET_SEC)
 
 def ntz_seconds(ts: Column | str) -> Column:
     """Seconds since the epoch of a `timestamp_ntz` (inverse of `seconds_to_ntz`)."""
-    return F.timestamp_diff("SECOND", _EPOCH_NTZ, _col(ts))
+    return F.timestamp_diff("SECOND", _epoch_ntz(), _col(ts))
 
 
 def seconds_of_day(local_sec: Column | str) -> Column:

@@ -1,0 +1,49 @@
+"""Plain SQL statements of what the jobs compute, for checking them with another engine.
+
+Each `sql/<query>.sql` file holds one statement over the stored tables
+(registered as views under their table names).  A first line
+`-- needs: a, b` names shared CTE fragments (`sql/<a>.sql`) that are put in
+front of it.  The statements use the direct formulations (row-number
+positions with a self-join, band joins, correlated top-1 subqueries) rather
+than the rewrites the Spark jobs use, so they check those rewrites.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PKG = "transitlens.plans.sql"
+
+
+def _read(name: str) -> str:
+    return resources.files(_PKG).joinpath(f"{name}.sql").read_text()
+
+
+def _strip_comments(text: str) -> str:
+    return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--")).strip()
+
+
+def statement(query: str) -> str:
+    """The full SQL statement for `query`, shared fragments included."""
+    text = _read(query)
+    first = text.splitlines()[0] if text else ""
+    needs: list[str] = []
+    if first.startswith("-- needs:"):
+        needs = [n.strip() for n in first[len("-- needs:"):].split(",") if n.strip()]
+    body = _strip_comments(text)
+    if not needs:
+        return body
+    ctes = ",\n".join(_strip_comments(_read(n)) for n in needs)
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
+    return f"WITH {ctes}\n{body}"
+
+
+def available() -> list[str]:
+    """Names of the queries that have a statement."""
+    names = []
+    for entry in resources.files(_PKG).iterdir():
+        n = entry.name
+        if n.endswith(".sql") and not n.endswith("_base.sql"):
+            names.append(n[:-4])
+    return sorted(names)
