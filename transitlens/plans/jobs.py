@@ -121,3 +121,251 @@ def lateness_risk_tolerance(spark: SparkSession, tables: str) -> DataFrame:
     """Suggested buses at least 15 or 20 minutes late, per suggestion."""
     sugg, runs = _suggestions(spark, tables, "lateness_risk_tolerance")
     return risk.lateness_risk_tolerance(sugg, runs)
+
+
+# ---------------------------------------------------------------- run and visit summaries
+
+from transitlens.operators import performance, quality, sketches  # noqa: E402
+from transitlens.sources import export, responses, stop_lists  # noqa: E402
+
+
+def on_time_performance(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of runs on time at the final terminal (60 s early to 300 s late)."""
+    return performance.on_time_performance(trips.route_trips(_visits(spark, tables)))
+
+
+def delay_growth_by_route(spark: SparkSession, tables: str) -> DataFrame:
+    """Delay gained between start and stop terminal per route, direction and day type."""
+    return performance.delay_growth(trips.route_trips(_visits(spark, tables)))
+
+
+def route_direction_durations(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean scheduled and actual run time and terminal deviations per route direction."""
+    return performance.route_direction_durations(trips.route_trips(_visits(spark, tables)))
+
+
+def terminal_usage(spark: SparkSession, tables: str) -> DataFrame:
+    """How often runs end at each terminal of a route direction."""
+    return performance.terminal_usage(trips.route_trips(_visits(spark, tables)))
+
+
+def day_type_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean run time on weekdays, Saturdays and Sundays side by side."""
+    return performance.day_type_comparison(trips.route_trips(_visits(spark, tables)))
+
+
+def worst_trips_top_k(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The k most delayed runs of each route at the final terminal."""
+    return performance.worst_trips(trips.route_trips(_visits(spark, tables)), k)
+
+
+def stop_delay_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean and worst deviation per route stop, day type and hour."""
+    return performance.stop_delay_by_hour(_visits(spark, tables))
+
+
+def slot_delay_heatmap(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean deviation and late share per route, weekday and half hour."""
+    return performance.slot_delay_heatmap(_visits(spark, tables))
+
+
+def delay_by_stop_sequence(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean deviation at each stop position of each route and headsign."""
+    return performance.delay_by_stop_sequence(_visits(spark, tables))
+
+
+def busiest_stops(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The k stops with the most observed visits."""
+    t = FeedTables(spark, tables)
+    return performance.busiest_stops(_visits(spark, tables), t.stop_places, k)
+
+
+def trip_completeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Observed stops of each run per service day."""
+    return performance.trip_completeness(_visits(spark, tables))
+
+
+def route_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 95th percentile of deviation per route."""
+    return performance.route_delay_percentiles(_visits(spark, tables))
+
+
+def headway_regularity(spark: SparkSession, tables: str) -> DataFrame:
+    """Scheduled versus actual headways at each route stop."""
+    return performance.headway_regularity(_visits(spark, tables))
+
+
+def bus_bunching_events(spark: SparkSession, tables: str, ratio: float = performance.BUNCHING_RATIO) -> DataFrame:
+    """Consecutive buses arriving far closer together than scheduled."""
+    return performance.bus_bunching(_visits(spark, tables), ratio)
+
+
+def segment_travel_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Scheduled and actual travel time between consecutive stops of each route."""
+    return performance.segment_travel_times(_visits(spark, tables))
+
+
+def realtime_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of polls with a real-time prediction per route and hour."""
+    return performance.realtime_coverage(FeedTables(spark, tables).arrival_polls)
+
+
+def route_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+    """One summary row per route."""
+    t = FeedTables(spark, tables)
+    return performance.route_scorecard(t.arrival_polls, trips.route_trips(_visits(spark, tables)), t.route_labels)
+
+
+# ---------------------------------------------------------------- feed quality
+
+def conform_arrival_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Poll rows with a reject reason; clean rows and rejects are written as two tables."""
+    checked = quality.conform_polls(FeedTables(spark, tables).arrival_polls)
+    run = storage.new_run_folder(spark, "conform_arrival_polls")
+    storage.write_table(checked.where(F.col("reason").isNull()).drop("reason"), f"{run}/observations")
+    storage.write_table(checked.where(F.col("reason").isNotNull()), f"{run}/quarantine")
+    clean = storage.read_written(spark, f"{run}/observations").withColumn("reason", F.lit(None).cast("string"))
+    return clean.unionByName(storage.read_written(spark, f"{run}/quarantine"))
+
+
+def dedupe_arrival_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distinct poll row once with its number of copies."""
+    return quality.dedupe_polls(FeedTables(spark, tables).arrival_polls)
+
+
+def feed_quality_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Polls, visits, missing values and repeats per route and service date."""
+    return quality.feed_quality(FeedTables(spark, tables).arrival_polls)
+
+
+def localize_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Every poll with local timestamps and imputed predictions."""
+    return quality.localize_polls(FeedTables(spark, tables).arrival_polls)
+
+
+def headsign_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Differently spelled destination signs grouped under one normalised sign."""
+    return quality.headsign_variants(FeedTables(spark, tables).arrival_polls)
+
+
+def route_stop_catalog(spark: SparkSession, tables: str) -> DataFrame:
+    """Distinct located stops served by each route."""
+    t = FeedTables(spark, tables)
+    return quality.route_stop_catalog(t.arrival_polls, t.stop_places, t.route_labels)
+
+
+def route_latitude_extent(spark: SparkSession, tables: str) -> DataFrame:
+    """Southern and northern latitude bound of each route."""
+    t = FeedTables(spark, tables)
+    return quality.route_latitude_extent(t.arrival_polls, t.stop_places)
+
+
+def stop_list_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops without location, listed but never polled, or polled but not listed."""
+    t = FeedTables(spark, tables)
+    return quality.stop_list_reconciliation(t.arrival_polls, t.route_stop_lists, t.stop_places)
+
+
+def stop_location_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops listed more than once or without coordinates."""
+    return quality.stop_location_conflicts(FeedTables(spark, tables).stop_places)
+
+
+# ---------------------------------------------------------------- responses and stop lists
+
+def ingest_arrival_responses(spark: SparkSession, tables: str) -> DataFrame:
+    """Poll records parsed from stored responses; unreadable bodies quarantined.
+
+    Records are written partitioned by local scheduled date, quarantined
+    responses as their own table.
+    """
+    recs, bad = responses.ingest_responses(FeedTables(spark, tables).arrival_responses)
+    run = storage.new_run_folder(spark, "ingest_arrival_responses")
+    dated = recs.withColumn("scheduled_date", clock.local_date(clock.local_seconds("scheduled_arrival_time")))
+    storage.write_table(dated, f"{run}/polls", ["scheduled_date"])
+    storage.write_table(bad, f"{run}/quarantine")
+    return storage.read_written(spark, f"{run}/polls", list(responses.POLL_RECORD_COLUMNS))
+
+
+def response_failure_rates(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stop, requests that succeeded, were empty, had no data or were unreadable."""
+    return responses.response_outcomes(FeedTables(spark, tables).arrival_responses)
+
+
+def vehicle_trip_assignments(spark: SparkSession, tables: str) -> DataFrame:
+    """Trips and routes each vehicle served per local day."""
+    recs, _ = responses.ingest_responses(FeedTables(spark, tables).arrival_responses)
+    return responses.vehicle_trips(recs)
+
+
+def arrivals_for_listed_stops(spark: SparkSession, tables: str) -> DataFrame:
+    """Parsed arrival records of stops named in the stored route stop lists."""
+    t = FeedTables(spark, tables)
+    recs, _ = responses.ingest_responses(t.arrival_responses)
+    listed = stop_lists.listed_stop_ids(t.route_stop_lists)
+    from transitlens.operators.lookups import small_side
+    kept = recs.join(small_side(listed), "stop_id", "left_semi")
+    return kept.select("response_id", "observed_at", "trip_id", "trip_headsign", "route_id", "stop_id",
+                       "stop_sequence", "scheduled_arrival_time", "predicted_arrival_time",
+                       "number_of_stops_away", "schedule_deviation")
+
+
+def feed_row_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops listed, routes fetched, responses, records and polls."""
+    t = FeedTables(spark, tables)
+    return responses.row_counts(t.agency_stop_lists, t.route_stop_lists, t.arrival_responses, t.arrival_polls)
+
+
+def ingest_route_stop_lists(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per listed stop of every route response; the stops are also written as a CSV."""
+    rows = stop_lists.route_stops(FeedTables(spark, tables).route_stop_lists)
+    stop_lists.write_stops_csv(rows, f"{storage.new_run_folder(spark, 'ingest_route_stop_lists')}/stops_csv")
+    return rows
+
+
+def ingest_agency_stop_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per stop id mentioned by the agency responses; also written as a CSV."""
+    rows = stop_lists.agency_stops(FeedTables(spark, tables).agency_stop_lists)
+    stop_lists.write_stops_csv(rows, f"{storage.new_run_folder(spark, 'ingest_agency_stop_ids')}/stops_csv")
+    return rows
+
+
+# ---------------------------------------------------------------- exports
+
+def export_profile_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """Profile with the slot as text, written as one headed CSV sorted by route, direction, slot."""
+    t = FeedTables(spark, tables)
+    prof = profile.travel_time_profile(_trips(spark, tables, "export_profile_csv"), t.day_slots)
+    path = export.write_profile_csv(prof, f"{storage.new_run_folder(spark, 'export_profile_csv')}/profile_csv")
+    return spark.read.schema(
+        "route_id string, route_direction int, day_type string, slot_tod int, slot_time string, slot_hhmm int, "
+        "trip_headsign string, scheduled_avg double, actual_avg double").option("header", True).csv(path)
+
+
+def export_trips_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """All runs written as a headed CSV ordered by direction and scheduled start."""
+    runs = _trips(spark, tables, "export_trips_csv")
+    cols = ["route_id", "trip_id", "trip_headsign", "route_direction", "start_stop_id", "end_stop_id",
+            "scheduled_start", "scheduled_end", "actual_start", "actual_end", "scheduled_min", "actual_min",
+            "day_type"]
+    export.write_trips_csv(runs.select(*cols), f"{storage.new_run_folder(spark, 'export_trips_csv')}/trips_csv")
+    return runs.select(*cols)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_route_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median, 90th and 95th percentile of deviation per route, one pass."""
+    q = sketches.approx_quantiles(_visits(spark, tables), "route_id", "schedule_deviation")
+    return q.select("route_id", "visits", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p95")])
+
+
+def approx_distinct_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact polls and approximate distinct trips, stops and visits per route."""
+    return sketches.approx_distinct_per_route(FeedTables(spark, tables).arrival_polls)
+
+
+def approx_top_stops_by_polls(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    """The most-polled stops from one bounded-memory pass."""
+    hh = sketches.heavy_hitters(FeedTables(spark, tables).arrival_polls, "stop_id", k)
+    return hh.select("stop_id", F.col("est_count").alias("est_polls"))
