@@ -8,7 +8,6 @@ Arrow-batched pandas UDF.  Callers apply it to the distinct spellings only
 from __future__ import annotations
 
 import sys
-
 import unicodedata
 
 import pandas as pd

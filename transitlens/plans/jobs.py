@@ -339,7 +339,7 @@ def export_profile_csv(spark: SparkSession, tables: str) -> DataFrame:
     path = export.write_profile_csv(prof, f"{storage.new_run_folder(spark, 'export_profile_csv')}/profile_csv")
     return spark.read.schema(
         "route_id string, route_direction int, day_type string, slot_tod int, slot_time string, slot_hhmm int, "
-        "trip_headsign string, scheduled_avg double, actual_avg double").option("header", True).csv(path)
+        "trip_headsign string, scheduled_avg double, actual_avg double").options(**export.CSV_OPTIONS).csv(path)
 
 
 def export_trips_csv(spark: SparkSession, tables: str) -> DataFrame:

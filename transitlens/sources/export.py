@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from transitlens.functions import clock
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Headed CSV, text kept exactly as stored (Spark trims blanks by default).
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def profile_for_export(profile: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def write_profile_csv(profile: DataFrame, path: str) -> str:
     the cluster and written by one task to give a single file.
     """
     out = profile_for_export(profile).orderBy("route_id", "route_direction", "slot_tod").coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -37,6 +39,6 @@ def write_trips_csv(trips: DataFrame, path: str) -> str:
     hold the rows in sorted order.
     """
     out = trips.orderBy("route_direction", "scheduled_start")
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode("overwrite").options(**CSV_OPTIONS)
      .option("timestampNTZFormat", TIMESTAMP_FORMAT).option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
     return path

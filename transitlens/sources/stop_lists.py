@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Headed CSV, text kept exactly as stored (Spark trims blanks by default).
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def route_stops(route_stop_lists: DataFrame) -> DataFrame:
     """One row per listed stop of every route response, in list order, repeats kept."""
@@ -28,5 +31,5 @@ def listed_stop_ids(route_stop_lists: DataFrame) -> DataFrame:
 
 def write_stops_csv(stops: DataFrame, path: str) -> str:
     """Write the stop column as a headed CSV with the single column `Stops` (no index column)."""
-    stops.select(F.col("stop_id").alias("Stops")).write.mode("errorifexists").option("header", True).csv(path)
+    stops.select(F.col("stop_id").alias("Stops")).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
