@@ -306,3 +306,38 @@ def route_scorecard(polls: DataFrame, trips: DataFrame, route_labels: DataFrame,
     out = cov.join(runs, "route_id", "left").join(names, "route_id", "left")
     return out.select("route_id", "route", "polls", (F.col("_covered") / F.col("polls")).alias("coverage"),
                       "trips", "on_time_share", "mean_actual_min")
+
+
+def prediction_errors(polls: DataFrame) -> DataFrame:
+    """Distinct polls with a real-time prediction and how far it missed the visit's final estimate.
+
+    The final estimate is the prediction of the visit's closest poll (as in
+    stop visits).  It is found with a window over the visit key on the polls
+    themselves, so no join back to the visits is needed; the distinct step
+    reuses the same partitioning.
+    """
+    from transitlens.operators.visits import VISIT_KEY, closeness_order, impute_prediction
+    w = Window.partitionBy(*VISIT_KEY).orderBy(*closeness_order()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    win = F.first(F.struct("predicted_arrival_time", "scheduled_arrival_time", "schedule_deviation")).over(w)
+    p = polls.withColumn("_win", win)
+    final = impute_prediction(F.col("_win.predicted_arrival_time"), F.col("_win.scheduled_arrival_time"),
+                              F.col("_win.schedule_deviation"))
+    pred = F.col("predicted_arrival_time")
+    p = (p.where(pred.isNotNull() & (pred != 0))
+         .withColumn("_final_sec", clock.ntz_seconds(final) - F.lit(clock.LOCAL_OFFSET_SEC))
+         .drop("_win").distinct())
+    lead_min = F.floor((pred - F.col("observed_at")) / 60000)
+    p = p.withColumn("lead_min", lead_min).where((F.col("lead_min") >= 0) & F.col("_final_sec").isNotNull())
+    return p.select(
+        "route_id", "lead_min",
+        F.least(F.floor(F.col("lead_min") / 5) * 5, F.lit(60)).cast("int").alias("lead_bucket"),
+        (clock.epoch_seconds(pred) - F.col("_final_sec")).alias("error_sec"))
+
+
+def prediction_error_by_lead_time(polls: DataFrame) -> DataFrame:
+    """Mean and mean absolute prediction error by route and five-minute lead bucket."""
+    return prediction_errors(polls).groupBy("route_id", "lead_bucket").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.avg("error_sec").alias("mean_error_sec"),
+        F.avg(F.abs(F.col("error_sec"))).alias("mean_abs_error_sec"))

@@ -34,16 +34,20 @@ def filter_routes(df: DataFrame, routes: Sequence[str] | None) -> DataFrame:
     return df if routes is None else df.where(F.col("route_id").isin(list(routes)))
 
 
+def closeness_order() -> list[Column]:
+    """Order of the polls of one visit, closest first, with deterministic tie-breaks."""
+    others = [c for c in POLL_FIELDS if c not in VISIT_KEY and c not in ("observed_at", "number_of_stops_away")]
+    order = [F.abs(F.col("number_of_stops_away")).asc_nulls_first(), F.col("observed_at").desc()]
+    return order + [F.col(c).asc_nulls_first() for c in others]
+
+
 def closest_polls(polls: DataFrame) -> DataFrame:
     """One poll per visit key: least |stops away| (null first), then latest observed_at.
 
     Remaining ties (exact repeats, or polls equal in both sort keys) are broken
     by the other columns so the result is deterministic.
     """
-    others = [c for c in POLL_FIELDS if c not in VISIT_KEY and c not in ("observed_at", "number_of_stops_away")]
-    order = [F.abs(F.col("number_of_stops_away")).asc_nulls_first(), F.col("observed_at").desc()]
-    order += [F.col(c).asc_nulls_first() for c in others]
-    w = Window.partitionBy(*VISIT_KEY).orderBy(*order)
+    w = Window.partitionBy(*VISIT_KEY).orderBy(*closeness_order())
     return (polls.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions import clock
-from transitlens.operators import departures, profile, risk, slots, trips, visits
+from transitlens.operators import departures, performance, profile, quality, risk, sketches, slots, trips, visits
+from transitlens.operators.lookups import small_side
 from transitlens.plans import storage
+from transitlens.sources import export, responses, stop_lists
 from transitlens.sources.tables import FeedTables
 
 
@@ -77,7 +79,6 @@ def service_timetable(spark: SparkSession, tables: str) -> DataFrame:
     t = FeedTables(spark, tables)
     runs = trips.route_trips(_visits(spark, tables))
     cal = t.service_days.select(F.col("service_date").alias("_date"), F.col("day_of_week").alias("_dow"))
-    from transitlens.operators.lookups import small_side
     joined = runs.join(small_side(cal), F.to_date("scheduled_start") == F.col("_date"), "left")
     return joined.select(
         clock.time_of_day(F.col("scheduled_start")).alias("start_tod"),
@@ -125,8 +126,6 @@ def lateness_risk_tolerance(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- run and visit summaries
 
-from transitlens.operators import performance, quality, sketches  # noqa: E402
-from transitlens.sources import export, responses, stop_lists  # noqa: E402
 
 
 def on_time_performance(spark: SparkSession, tables: str) -> DataFrame:
@@ -303,7 +302,6 @@ def arrivals_for_listed_stops(spark: SparkSession, tables: str) -> DataFrame:
     t = FeedTables(spark, tables)
     recs, _ = responses.ingest_responses(t.arrival_responses)
     listed = stop_lists.listed_stop_ids(t.route_stop_lists)
-    from transitlens.operators.lookups import small_side
     kept = recs.join(small_side(listed), "stop_id", "left_semi")
     return kept.select("response_id", "observed_at", "trip_id", "trip_headsign", "route_id", "stop_id",
                        "stop_sequence", "scheduled_arrival_time", "predicted_arrival_time",
@@ -369,3 +367,8 @@ def approx_top_stops_by_polls(spark: SparkSession, tables: str, k: int = 20) ->
     """The most-polled stops from one bounded-memory pass."""
     hh = sketches.heavy_hitters(FeedTables(spark, tables).arrival_polls, "stop_id", k)
     return hh.select("stop_id", F.col("est_count").alias("est_polls"))
+
+
+def prediction_error_by_lead_time(spark: SparkSession, tables: str) -> DataFrame:
+    """How far real-time predictions miss the final estimate, by route and lead time."""
+    return performance.prediction_error_by_lead_time(FeedTables(spark, tables).arrival_polls)

@@ -10,6 +10,7 @@ the committed attempt and reads it instead of recomputing.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -25,7 +26,11 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # A single-machine session with no shared folder: the machine's own disk is shared by all tasks.
+        root = tempfile.mkdtemp(prefix="transitlens-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
