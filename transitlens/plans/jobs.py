@@ -19,7 +19,7 @@ from transitlens.operators import departures, performance, profile, quality, ris
 from transitlens.operators.lookups import small_side
 from transitlens.plans import storage
 from transitlens.sources import export, responses, stop_lists
-from transitlens.sources.tables import FeedTables
+from transitlens.sources.tables import POLL_FIELDS, FeedTables
 
 
 def _visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
@@ -372,3 +372,115 @@ def approx_top_stops_by_polls(spark: SparkSession, tables: str, k: int = 20) ->
 def prediction_error_by_lead_time(spark: SparkSession, tables: str) -> DataFrame:
     """How far real-time predictions miss the final estimate, by route and lead time."""
     return performance.prediction_error_by_lead_time(FeedTables(spark, tables).arrival_polls)
+
+
+# ---------------------------------------------------------------- stored tables kept current
+
+def merge_arrival_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Visits table built from the earlier half of the polls, then the later half merged in place."""
+    from transitlens.plans import merge
+    t = FeedTables(spark, tables)
+    polls = t.arrival_polls
+    run = storage.new_run_folder(spark, "merge_arrival_polls")
+    median = merge.median_observed_at(polls).first()[0]
+    earlier = polls.where(F.col("observed_at") < F.lit(median))
+    later = polls.where(~(F.col("observed_at") < F.lit(median)))
+    table = merge.create_visits_table(earlier, f"{run}/visits", t.stop_places, t.route_labels, t.route_terminals)
+    merge.merge_polls(spark, table, later, t.stop_places, t.route_labels, t.route_terminals, f"{run}/staging")
+    return storage.read_written(spark, table, list(visits.VISIT_COLUMNS))
+
+
+def reliability_refresh(spark: SparkSession, tables: str, output: str | None = None,
+                        routes: Sequence[str] | None = None) -> DataFrame:
+    """Whole job from stored responses and polls to the risk table, resumable after a stop."""
+    from transitlens.plans import refresh
+    return refresh.run(spark, tables, output, routes)
+
+
+# ---------------------------------------------------------------- streams over the stored tables
+
+def _stream_folders(spark: SparkSession, job: str) -> tuple[str, str]:
+    run = storage.new_run_folder(spark, job)
+    return f"{run}/output", f"{run}/checkpoints"
+
+
+def stream_dedupe_polls(spark: SparkSession, tables: str) -> DataFrame:
+    """Stream the polls and pass each distinct row once into an append-only table."""
+    from transitlens.streaming import polls as ps
+    out, ck = _stream_folders(spark, "stream_dedupe_polls")
+    ps.run_to_end(ps.dedupe_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), out, f"{ck}/dedupe"))
+    return spark.read.parquet(out)
+
+
+def stream_route_delay_windows(spark: SparkSession, tables: str) -> DataFrame:
+    """Quarter-hour mean deviation per route, kept current as polls stream in."""
+    from transitlens.streaming import polls as ps
+    from transitlens.streaming.changelog import ChangeLog
+    out, ck = _stream_folders(spark, "stream_route_delay_windows")
+    log = ChangeLog(spark, f"{out}/windows", ps.DELAY_WINDOW_KEY)
+    ps.run_to_end(ps.delay_windows_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), log, f"{ck}/windows"))
+    return log.current(ps.DELAY_WINDOW_SCHEMA)
+
+
+def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
+    """Route quarter hours where many distinct visits run over five minutes late."""
+    from transitlens.streaming import polls as ps
+    from transitlens.streaming.changelog import ChangeLog
+    out, ck = _stream_folders(spark, "stream_late_alerts")
+    key = ["route_id", "window_start"]
+    seen = ChangeLog(spark, f"{out}/visits", key)
+    late = ChangeLog(spark, f"{out}/late_visits", key)
+    dev = F.col("schedule_deviation")
+    src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
+    ps.run_to_end(ps.distinct_visit_count_stream(src, dev.isNotNull(), seen, f"{ck}/visits"))
+    src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
+    ps.run_to_end(ps.distinct_visit_count_stream(src, dev > ps.LATE_SEC, late, f"{ck}/late"))
+    return ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA), late.current(ps.ALERT_COUNT_SCHEMA))
+
+
+def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-route, per-day feed quality counts kept current as polls stream in."""
+    from transitlens.streaming import polls as ps
+    from transitlens.streaming.changelog import ChangeLog
+    out, ck = _stream_folders(spark, "stream_feed_quality")
+    key = list(ps.QUALITY_KEY)
+    counts = ChangeLog(spark, f"{out}/counts", key)
+    visit_n = ChangeLog(spark, f"{out}/visits", key)
+    rows_n = ChangeLog(spark, f"{out}/rows", key)
+
+    def src():
+        return ps.poll_stream(spark, tables, "arrival_polls.parquet")
+
+    ps.run_to_end(ps.quality_counts_stream(src(), counts, f"{ck}/counts"))
+    ps.run_to_end(ps.distinct_count_stream(src(), ps.VISIT_FIELDS, visit_n, f"{ck}/visits"))
+    ps.run_to_end(ps.distinct_count_stream(src(), POLL_FIELDS, rows_n, f"{ck}/rows"))
+    return ps.quality_table(counts.current(ps.QUALITY_COUNTS_SCHEMA), visit_n.current(ps.DISTINCT_SCHEMA),
+                            rows_n.current(ps.DISTINCT_SCHEMA))
+
+
+def stream_stop_visits(spark: SparkSession, tables: str) -> DataFrame:
+    """Closest poll of every stop visit, kept current as polls stream in."""
+    from transitlens.streaming import polls as ps
+    from transitlens.streaming.changelog import ChangeLog
+    t = FeedTables(spark, tables)
+    out, ck = _stream_folders(spark, "stream_stop_visits")
+    log = ChangeLog(spark, f"{out}/visits", list(visits.VISIT_KEY))
+    ps.run_to_end(ps.visits_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), log, f"{ck}/visits",
+                                   t.stop_places, t.route_labels, t.route_terminals))
+    schema = _visits(spark, tables).select(*visits.VISIT_COLUMNS).schema
+    from pyspark.sql import types as T
+    schema = schema.add("scheduled_arrival_time", T.LongType()).add("batch_id", T.LongType())
+    return log.current(schema).select(*visits.VISIT_COLUMNS)
+
+
+def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Arrival records parsed from responses as they land, exactly once across restarts."""
+    from transitlens.streaming import responses as rs
+    from transitlens.streaming.changelog import ChangeLog
+    out, ck = _stream_folders(spark, "ingest_responses_stream")
+    records = ChangeLog(spark, f"{out}/records", ["response_id"])
+    bad = ChangeLog(spark, f"{out}/quarantine", ["response_id"])
+    rs_stream = rs.response_stream(spark, tables, "arrival_responses.parquet")
+    from transitlens.streaming.polls import run_to_end
+    run_to_end(rs.ingest_stream(rs_stream, records, bad, f"{ck}/responses"))
+    return rs.all_records(records)

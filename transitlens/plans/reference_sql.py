@@ -3,7 +3,8 @@
 Each `sql/<query>.sql` file holds one statement over the stored tables
 (registered as views under their table names).  A first line
 `-- needs: a, b` names shared CTE fragments (`sql/<a>.sql`) that are put in
-front of it.  The statements use the direct formulations (row-number
+front of it; a following `-- rename: x -> y` line makes the fragments read
+table `y` where they read `x`.  The statements use the direct formulations (row-number
 positions with a self-join, band joins, correlated top-1 subqueries) rather
 than the rewrites the Spark jobs use, so they check those rewrites.
 """
@@ -30,10 +31,23 @@ def statement(query: str) -> str:
     needs: list[str] = []
     if first.startswith("-- needs:"):
         needs = [n.strip() for n in first[len("-- needs:"):].split(",") if n.strip()]
+    renames: list[tuple[str, str]] = []
+    for line in text.splitlines()[1:3]:
+        if line.startswith("-- rename:"):
+            old, new = (x.strip() for x in line[len("-- rename:"):].split("->"))
+            renames.append((old, new))
     body = _strip_comments(text)
     if not needs:
         return body
-    ctes = ",\n".join(_strip_comments(_read(n)) for n in needs)
+
+    def fragment(name: str) -> str:
+        frag = _strip_comments(_read(name))
+        if not name.startswith(("responses", "refresh")):
+            for old, new in renames:
+                frag = frag.replace(f"FROM {old}", f"FROM {new}")
+        return frag
+
+    ctes = ",\n".join(fragment(n) for n in needs)
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

@@ -1,0 +1,60 @@
+"""Exactly-once change logs for streaming results.
+
+Stateful streams run in update mode: every micro-batch emits the current
+value of each key it changed.  `ChangeLog.writer` stores each batch under
+its batch id, written once (a batch replayed after a restart finds its
+committed folder and is skipped), and `ChangeLog.current` reads, for every
+key, the row of the highest batch: the table as of the last batch.  Nothing
+is ever overwritten or deleted, so a restart from the stream checkpoint can
+neither lose nor double count.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from transitlens.plans import storage
+
+BATCH = "batch_id"
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = list(key)
+
+    def batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:012d}"
+
+    def writer(self, transform: Callable[[DataFrame], DataFrame] | None = None):
+        """A foreachBatch function appending each batch's rows once."""
+        def write(batch: DataFrame, batch_id: int) -> None:
+            rows = transform(batch) if transform else batch
+            storage.write_once(self.spark, rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")),
+                               self.batch_folder(batch_id))
+        return write
+
+    def committed_batches(self) -> list[str]:
+        out = []
+        for name in storage.list_children(self.spark, self.path):
+            if name.startswith("batch="):
+                done = storage.committed_attempt(self.spark, f"{self.path}/{name}")
+                if done is not None:
+                    out.append(done)
+        return out
+
+    def all_rows(self, schema) -> DataFrame:
+        paths = self.committed_batches()
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
+    def current(self, schema) -> DataFrame:
+        """Latest row of every key."""
+        rows = self.all_rows(schema)
+        w = Window.partitionBy(*[F.col(k) for k in self.key]).orderBy(F.col(BATCH).desc())
+        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH)
