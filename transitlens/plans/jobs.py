@@ -484,3 +484,14 @@ def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:
     from transitlens.streaming.polls import run_to_end
     run_to_end(rs.ingest_stream(rs_stream, records, bad, f"{ck}/responses"))
     return rs.all_records(records)
+
+
+# ---------------------------------------------------------------- the stop network
+
+def stop_network_components(spark: SparkSession, tables: str) -> DataFrame:
+    """Stops grouped into connected networks linked by consecutive stops of observed runs."""
+    from transitlens.operators import graph
+    seg = performance.segments(_visits(spark, tables))
+    edges = seg.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")).distinct()
+    cc = graph.connected_components(edges)
+    return cc.select(F.col("node").alias("stop_id"), "component", "component_size")

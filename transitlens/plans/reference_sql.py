@@ -48,6 +48,8 @@ def statement(query: str) -> str:
         return frag
 
     ctes = ",\n".join(fragment(n) for n in needs)
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE {ctes},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
