@@ -59,3 +59,83 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         "node", F.coalesce(F.col("_c"), F.col("node")).alias("component"))
     sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return out.join(sizes, "component").select("node", "component", "component_size")
+
+
+# ---------------------------------------------------------------- earliest arrival
+
+def trip_connections(segment_pairs: DataFrame) -> DataFrame:
+    """Connections (one ride between consecutive stops) with their trip chain and position.
+
+    A chain is a run of connections of one trip where each starts at the
+    visit where the previous one ended; riding on along a chain needs no
+    transfer.  Times are local epoch seconds.
+    """
+    from pyspark.sql import Window
+    from transitlens.functions import clock
+    c = (segment_pairs.where(F.col("from_predicted").isNotNull() & F.col("to_predicted").isNotNull())
+         .select("route_id", "trip_id", "trip_headsign", "from_stop_id", "to_stop_id", "from_scheduled",
+                 "to_scheduled",
+                 clock.ntz_seconds(F.col("from_predicted")).alias("dep"),
+                 clock.ntz_seconds(F.col("to_predicted")).alias("arr")))
+    w = Window.partitionBy("route_id", "trip_id", "trip_headsign").orderBy("from_scheduled", "to_scheduled",
+                                                                         "from_stop_id", "to_stop_id")
+    prev = F.lag(F.struct("to_stop_id", "to_scheduled")).over(w)
+    starts = F.when(prev.isNull() | (prev.getField("to_stop_id") != F.col("from_stop_id"))
+                    | (prev.getField("to_scheduled") != F.col("from_scheduled")), 1).otherwise(0)
+    c = c.withColumn("_start", starts).withColumn(
+        "chain", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    wc = Window.partitionBy("route_id", "trip_id", "trip_headsign", "chain").orderBy(
+        "from_scheduled", "to_scheduled", "from_stop_id", "to_stop_id")
+    return c.withColumn("pos", F.row_number().over(wc)).drop("_start") \
+        .withColumn("conn_id", F.xxhash64("route_id", "trip_id", "trip_headsign", "from_stop_id", "from_scheduled",
+                                         "to_stop_id", "to_scheduled"))
+
+
+def earliest_arrival(connections: DataFrame, origin: str, start_sec: int, transfer_sec: int = 0,
+                     max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(stop_id, earliest arrival in local epoch seconds, legs) for every stop reachable from `origin`.
+
+    Rounds add one boarding each.  A connection can be boarded at its
+    departure stop when some arrival there (or the start, at the origin) is
+    at least `transfer_sec` before its departure; the fewest legs among such
+    arrivals is found with an as-of running minimum per stop.  Riding on
+    along the trip chain needs no transfer: the legs of every later
+    connection of the chain follow from a running minimum over the chain.
+    Rounds stop when no connection improves.
+    """
+    from pyspark.sql import Window
+    conns = connections.select("conn_id", "route_id", "trip_id", "trip_headsign", "chain", "pos",
+                               "from_stop_id", "to_stop_id", "dep", "arr").checkpoint()
+    legs = conns.select("conn_id").where(F.lit(False)).withColumn("legs", F.lit(None).cast("long")).checkpoint()
+    origin_event = conns.sparkSession.createDataFrame([(origin, int(start_sec), 0)], "stop string, t long, legs long")
+    chain_key = ["route_id", "trip_id", "trip_headsign", "chain"]
+    for _ in range(max_rounds):
+        reached = conns.join(legs, "conn_id").select(F.col("to_stop_id").alias("stop"), F.col("arr").alias("t"), "legs")
+        events = reached.unionByName(origin_event).withColumn("_q", F.lit(0))
+        queries = conns.select(F.col("from_stop_id").alias("stop"), (F.col("dep") - transfer_sec).alias("t"),
+                               F.lit(None).cast("long").alias("legs"), F.lit(1).alias("_q"), "conn_id")
+        both = events.withColumn("conn_id", F.lit(None).cast("long")).unionByName(queries)
+        w = Window.partitionBy("stop").orderBy("t", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        boarded = (both.withColumn("_best", F.min("legs").over(w)).where((F.col("_q") == 1) & F.col("_best").isNotNull())
+                   .select("conn_id", (F.col("_best") + 1).alias("_board")))
+        ride = Window.partitionBy(*chain_key).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        rolled = (conns.join(boarded, "conn_id", "left")
+                  .withColumn("_via", F.min(F.col("_board") - F.col("pos")).over(ride) + F.col("pos"))
+                  .where(F.col("_via").isNotNull()).select("conn_id", F.col("_via").alias("_new")))
+        merged = legs.join(rolled, "conn_id", "full_outer").select(
+            "conn_id", F.least(F.col("legs"), F.col("_new")).alias("legs"),
+            (F.col("legs").isNull() | (F.col("_new") < F.col("legs"))).alias("_better")).checkpoint()
+        improved = merged.where(F.col("_better")).limit(1).count()
+        legs = merged.drop("_better")
+        if improved == 0:
+            break
+    else:
+        raise RuntimeError("earliest arrival did not converge")
+    done = conns.join(legs, "conn_id").select(F.col("to_stop_id").alias("stop_id"), "arr", "legs")
+    w = Window.partitionBy("stop_id")
+    best = (done.withColumn("_first", F.min("arr").over(w)).where(F.col("arr") == F.col("_first"))
+            .groupBy("stop_id").agg(F.min("arr").alias("arrival_sec"), F.min("legs").alias("legs"))
+            .where(F.col("stop_id") != origin))
+    start_row = conns.sparkSession.createDataFrame([(origin, int(start_sec), 0)],
+                                                   "stop_id string, arrival_sec long, legs long")
+    return best.unionByName(start_row)

@@ -330,7 +330,8 @@ def prediction_errors(polls: DataFrame) -> DataFrame:
     lead_min = F.floor((pred - F.col("observed_at")) / 60000)
     p = p.withColumn("lead_min", lead_min).where((F.col("lead_min") >= 0) & F.col("_final_sec").isNotNull())
     return p.select(
-        "route_id", "lead_min",
+        "route_id", "stop_id", "trip_id", "observed_at", "predicted_arrival_time",
+        clock.local_date(clock.local_seconds("observed_at")).alias("service_date"), "lead_min",
         F.least(F.floor(F.col("lead_min") / 5) * 5, F.lit(60)).cast("int").alias("lead_bucket"),
         (clock.epoch_seconds(pred) - F.col("_final_sec")).alias("error_sec"))
 

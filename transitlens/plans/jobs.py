@@ -495,3 +495,41 @@ def stop_network_components(spark: SparkSession, tables: str) -> DataFrame:
     edges = seg.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")).distinct()
     cc = graph.connected_components(edges)
     return cc.select(F.col("node").alias("stop_id"), "component", "component_size")
+
+
+def earliest_arrival_reachability(spark: SparkSession, tables: str, origin: str | None = None,
+                                  start: str | None = None, transfer_sec: int = 0) -> DataFrame:
+    """Earliest observed arrival at every stop reachable from `origin` after `start`.
+
+    `start` is a local timestamp text (yyyy-MM-dd HH:mm:ss).  Without them the
+    origin is the stop with the most visits (ties by id) and the start its
+    first scheduled arrival, so the run covers the whole feed.
+    """
+    from transitlens.operators import graph
+    v = _visits(spark, tables)
+    if origin is None:
+        origin = (v.groupBy("stop_id").agg(F.count(F.lit(1)).alias("n"))
+                  .orderBy(F.col("n").desc(), F.col("stop_id")).first()["stop_id"])
+    if start is None:
+        start_sec = v.where(F.col("stop_id") == origin).agg(F.min(clock.ntz_seconds(F.col("scheduled_arrival")))).first()[0]
+    else:
+        start_sec = spark.range(1).select(clock.ntz_seconds(F.lit(start).cast("timestamp_ntz"))).first()[0]
+    conns = graph.trip_connections(performance.segments(v))
+    out = graph.earliest_arrival(conns, origin, start_sec, transfer_sec)
+    return out.select("stop_id", clock.seconds_to_ntz(F.col("arrival_sec")).alias("earliest_arrival"),
+                      F.col("legs").cast("int").alias("legs"))
+
+
+# ---------------------------------------------------------------- learned models
+
+def arrival_delay_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Final-terminal delay forecast by route, direction, day type and slot, scored on the last service day."""
+    from transitlens.operators import models
+    return models.arrival_delay_model(trips.route_trips(_visits(spark, tables)))
+
+
+def prediction_bias_correction(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-route, per-lead correction of real-time predictions, learned before and applied on the last day."""
+    from transitlens.operators import models
+    errors = performance.prediction_errors(FeedTables(spark, tables).arrival_polls)
+    return models.prediction_bias_correction(errors)
