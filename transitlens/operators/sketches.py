@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # Ship this module's Python code with the tasks that run it, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DISTINCT_RSD = 0.02
+DISTINCT_RSD = 0.005
 QUANTILE_ACCURACY = 2000
 
 
