@@ -13,10 +13,11 @@ from transitlens.streaming import polls as ps
 from transitlens.streaming.changelog import ChangeLog
 
 
-def _land(src: str, folder: str, parts: int, first: int | None = None) -> None:
-    """Write the polls as `parts` files, the rows in reverse order so late rows come last."""
+def _land(src: str, folder: str, parts: int, first: int | None = None, reverse: bool = True) -> None:
+    """Write the polls as `parts` files; reversed, the rows arrive latest first (all of them late)."""
     table = pq.read_table(src)
-    table = table.take(list(range(table.num_rows - 1, -1, -1)))
+    if reverse:
+        table = table.take(list(range(table.num_rows - 1, -1, -1)))
     step = (table.num_rows + parts - 1) // parts
     for i in range(parts if first is None else first):
         target = os.path.join(folder, f"part-{i:03d}.parquet")
@@ -93,3 +94,38 @@ def test_refresh_resumes_after_a_stop(spark, data_dir, scratch_dir, monkeypatch)
     again = refresh.run(spark, tables, out)
     assert {s: storage.committed_attempt(spark, f"{out}/{s}") for s in refresh.STAGES} == attempts
     assert again.count() == resumed.count()
+
+
+def test_trip_pairing_stream_emits_settled_runs_once(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from transitlens.operators import trips
+    tables = os.path.join(data_dir, "odd")
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    _land(os.path.join(tables, "arrival_polls.parquet"), landing, 3, reverse=False)
+    t = FeedTables(spark, tables)
+    ends = ChangeLog(spark, os.path.join(scratch_dir, "ends"), list(ps.ENDPOINT_KEY))
+    runs = ChangeLog(spark, os.path.join(scratch_dir, "runs"), list(ps.RUN_KEY))
+    ps.run_to_end(ps.trip_pairing_stream(ps.poll_stream(spark, landing, max_files_per_trigger=1), ends, runs,
+                                         os.path.join(scratch_dir, "ck"), t.stop_places, t.route_labels,
+                                         t.route_terminals))
+    schema = trips.route_trips(jobs._visits(spark, tables)).select(*trips.TRIP_COLUMNS).schema.add("batch_id", "long")
+    emitted = runs.all_rows(schema).select(*trips.TRIP_COLUMNS)
+    assert emitted.count() == emitted.dropDuplicates(list(ps.RUN_KEY)).count()
+    v = jobs._visits(spark, tables)
+    stops = v.where(ps.settled(F.col("number_of_stops_away"), F.col("distance_from_stop"))).select(
+        F.col("route_id").alias("_r"), F.col("trip_id").alias("_trip"), F.col("trip_headsign").alias("_h"),
+        F.col("stop_id").alias("_s"), F.col("scheduled_arrival").alias("_t"))
+    batch = trips.route_trips(v)
+    same = ((F.col("route_id") == F.col("_r")) & (F.col("trip_id") == F.col("_trip"))
+            & (F.col("trip_headsign") == F.col("_h")) & (F.col("end_stop_id") == F.col("_s"))
+            & (F.col("scheduled_end") == F.col("_t")))
+    expected = batch.join(stops, same, "left_semi")
+    key = list(ps.RUN_KEY)
+    extra = emitted.select(*key).exceptAll(expected.select(*key)).count()
+    missing = expected.select(*key).exceptAll(emitted.select(*key)).count()
+    # Every run whose Stop is settled is emitted.  A run is emitted once and never taken back, so a late
+    # visit that re-pairs its trip afterwards leaves an emitted run the batch pairing no longer has.
+    assert missing == 0
+    assert extra <= 0.25 * expected.count()

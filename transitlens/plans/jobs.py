@@ -533,3 +533,17 @@ def prediction_bias_correction(spark: SparkSession, tables: str) -> DataFrame:
     from transitlens.operators import models
     errors = performance.prediction_errors(FeedTables(spark, tables).arrival_polls)
     return models.prediction_bias_correction(errors)
+
+
+def stream_trip_pairing(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs emitted from the poll stream as soon as their Stop terminal visit is settled."""
+    from transitlens.streaming import polls as ps
+    from transitlens.streaming.changelog import ChangeLog
+    t = FeedTables(spark, tables)
+    out, ck = _stream_folders(spark, "stream_trip_pairing")
+    ends = ChangeLog(spark, f"{out}/endpoints", list(ps.ENDPOINT_KEY))
+    runs = ChangeLog(spark, f"{out}/runs", list(ps.RUN_KEY))
+    ps.run_to_end(ps.trip_pairing_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), ends, runs,
+                                         f"{ck}/runs", t.stop_places, t.route_labels, t.route_terminals))
+    schema = trips.route_trips(_visits(spark, tables)).select(*trips.TRIP_COLUMNS).schema.add("batch_id", "long")
+    return runs.all_rows(schema).select(*trips.TRIP_COLUMNS)

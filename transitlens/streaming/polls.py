@@ -204,3 +204,63 @@ def visits_stream(polls: DataFrame, log: ChangeLog, checkpoint: str, stop_places
 
     return (best.writeStream.outputMode("update").foreachBatch(log.writer(label))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+# ---------------------------------------------------------------- runs emitted when settled
+
+RUN_KEY = ("route_id", "trip_id", "trip_headsign", "route_direction", "start_stop_id", "scheduled_start")
+ENDPOINT_KEY = ("route_id", "stop_id", "trip_headsign", "scheduled_arrival_time")
+
+
+def settled(number_of_stops_away: F.Column, distance_from_stop: F.Column) -> F.Column:
+    """A visit is settled once its closest poll saw the bus past the stop."""
+    return (number_of_stops_away < 0) | (distance_from_stop < 0)
+
+
+def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog, checkpoint: str,
+                        stop_places: DataFrame, route_labels: DataFrame, route_terminals: DataFrame):
+    """Emit each run once, in the batch where its Stop terminal visit becomes settled.
+
+    The closest poll of every visit is kept in the state store; each batch
+    appends its changed terminal visits to `endpoints`, re-pairs the trips it
+    touched from the current terminal visits and appends the settled runs not
+    emitted before to `runs`.
+    """
+    from transitlens.operators import trips as trip_ops
+    p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", LATENESS)
+    best = p.groupBy(*visits.VISIT_KEY, "_event").agg(F.min(_winner_struct()).alias("_w"))
+    spark = polls.sparkSession
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.select(*visits.VISIT_KEY, "_w.*").select(
+            *POLL_FIELDS, F.col("scheduled_arrival_time").alias("_key_time"))
+        labelled = visits.label_visits(visits.localize(flat), route_labels, route_terminals, stop_places)
+        ends = (labelled.where(F.col("role").isin("Start", "Stop") & F.col("latitude").isNotNull())
+                .select(*visits.VISIT_COLUMNS, F.col("_key_time").alias("scheduled_arrival_time")))
+        endpoints.writer()(ends, batch_id)
+        schema = spark.read.parquet(endpoints.committed_batches()[0]).schema if endpoints.committed_batches() else None
+        if schema is None:
+            return
+        current = endpoints.current(schema)
+        groups = ["route_id", "trip_headsign", "direction", "trip_id"]
+        touched = ends.select(*groups).distinct()
+        cond = [current[g].eqNullSafe(touched[g]) for g in groups]
+        candidates = current.join(touched, cond, "left_semi")
+        stop_state = candidates.where(F.col("role") == "Stop").select(
+            F.col("route_id").alias("_r"), F.col("trip_id").alias("_trip"), F.col("trip_headsign").alias("_h"),
+            F.col("stop_id").alias("_s"), F.col("scheduled_arrival").alias("_t"),
+            settled(F.col("number_of_stops_away"), F.col("distance_from_stop")).alias("_settled"))
+        paired = trip_ops.pair_trips(candidates)
+        same_stop = ((F.col("route_id") == F.col("_r")) & (F.col("trip_id") == F.col("_trip"))
+                     & (F.col("trip_headsign") == F.col("_h")) & (F.col("end_stop_id") == F.col("_s"))
+                     & (F.col("scheduled_end") == F.col("_t")))
+        ready = (paired.join(stop_state, same_stop).where(F.col("_settled"))
+                 .drop("_r", "_trip", "_h", "_s", "_t", "_settled"))
+        done = runs.committed_batches()
+        if done:
+            emitted = spark.read.parquet(*done).select(*RUN_KEY)
+            ready = ready.join(emitted, [ready[k].eqNullSafe(emitted[k]) for k in RUN_KEY], "left_anti")
+        runs.writer()(ready.select(*trip_ops.TRIP_COLUMNS), batch_id)
+
+    return (best.writeStream.outputMode("update").foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
