@@ -342,3 +342,19 @@ def prediction_error_by_lead_time(polls: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("polls"),
         F.avg("error_sec").alias("mean_error_sec"),
         F.avg(F.abs(F.col("error_sec"))).alias("mean_abs_error_sec"))
+
+
+def stop_dwell_times(visits: DataFrame) -> DataFrame:
+    """Scheduled versus actual dwell (departure minus arrival) at each route stop.
+
+    Actual dwell uses the closest poll's predicted departure and arrival; visits
+    missing either are left out of the actual mean and the overrun share.
+    """
+    sched = F.timestamp_diff("SECOND", F.col("scheduled_arrival"), F.col("scheduled_departure"))
+    actual = F.timestamp_diff("SECOND", F.col("predicted_arrival"), F.col("predicted_departure"))
+    v = visits.select("route_id", "stop_id", sched.alias("_s"), actual.alias("_a"))
+    return v.groupBy("route_id", "stop_id").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.avg("_s").alias("mean_scheduled_dwell_sec"),
+        F.avg("_a").alias("mean_actual_dwell_sec"),
+        _share(F.col("_a") > F.col("_s"), F.col("_a")).alias("overrun_share"))

@@ -547,3 +547,8 @@ def stream_trip_pairing(spark: SparkSession, tables: str) -> DataFrame:
                                          f"{ck}/runs", t.stop_places, t.route_labels, t.route_terminals))
     schema = trips.route_trips(_visits(spark, tables)).select(*trips.TRIP_COLUMNS).schema.add("batch_id", "long")
     return runs.all_rows(schema).select(*trips.TRIP_COLUMNS)
+
+
+def stop_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+    """Scheduled versus actual dwell time at each route stop."""
+    return performance.stop_dwell_times(_visits(spark, tables))
