@@ -44,6 +44,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     and small-star rounds (Kiveris et al., 2014) turn every component into a
     star around its least node in O(log^2 n) rounds.
     """
+    from transitlens.plans.storage import shared_root
+    shared_root(edges.sparkSession)
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     current = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
     for _ in range(max_rounds):
@@ -104,6 +106,8 @@ def earliest_arrival(connections: DataFrame, origin: str, start_sec: int, transf
     Rounds stop when no connection improves.
     """
     from pyspark.sql import Window
+    from transitlens.plans.storage import shared_root
+    shared_root(connections.sparkSession)
     conns = connections.select("conn_id", "route_id", "trip_id", "trip_headsign", "chain", "pos",
                                "from_stop_id", "to_stop_id", "dep", "arr").checkpoint()
     legs = conns.select("conn_id").where(F.lit(False)).withColumn("legs", F.lit(None).cast("long")).checkpoint()

@@ -21,7 +21,7 @@ LIBRARY_FOLDER = "transitlens"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; jobs that write need it set."""
+    """The shared folder named by `spark.checkpoint.dir`; jobs that write or checkpoint need it set."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
