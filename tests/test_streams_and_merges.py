@@ -7,7 +7,7 @@ import os
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows, duck
-from transitlens.plans import jobs, merge, reference_sql, refresh, storage
+from transitlens.plans import jobs, merge, statements, refresh, storage
 from transitlens.sources.tables import FeedTables
 from transitlens.streaming import polls as ps
 from transitlens.streaming.changelog import ChangeLog
@@ -42,7 +42,7 @@ def test_visits_stream_restart_with_late_rows(spark, data_dir, scratch_dir):
                                    t.stop_places, t.route_labels, t.route_terminals))
     schema = jobs._visits(spark, tables).schema.add("scheduled_arrival_time", "long").add("batch_id", "long")
     current = log.current(schema).select(*jobs.visits.VISIT_COLUMNS)
-    assert_same_rows(current, duck(tables), reference_sql.statement("stop_visits"))
+    assert_same_rows(current, duck(tables), statements.statement("stop_visits"))
 
 
 def test_dedupe_stream_restart(spark, data_dir, scratch_dir):
@@ -55,7 +55,7 @@ def test_dedupe_stream_restart(spark, data_dir, scratch_dir):
     ps.run_to_end(ps.dedupe_stream(ps.poll_stream(spark, landing), out, ck))
     _land(src, landing, 3)
     ps.run_to_end(ps.dedupe_stream(ps.poll_stream(spark, landing), out, ck))
-    assert_same_rows(spark.read.parquet(out), duck(tables), reference_sql.statement("stream_dedupe_polls"))
+    assert_same_rows(spark.read.parquet(out), duck(tables), statements.statement("stream_dedupe_polls"))
 
 
 def test_merge_twice_changes_nothing(spark, data_dir, scratch_dir):
@@ -70,7 +70,7 @@ def test_merge_twice_changes_nothing(spark, data_dir, scratch_dir):
         merge.merge_polls(spark, path, later, t.stop_places, t.route_labels, t.route_terminals,
                           os.path.join(scratch_dir, "staging"))
     got = spark.read.parquet(path).select(*jobs.visits.VISIT_COLUMNS)
-    assert_same_rows(got, duck(tables), reference_sql.statement("stop_visits"))
+    assert_same_rows(got, duck(tables), statements.statement("stop_visits"))
 
 
 def test_refresh_resumes_after_a_stop(spark, data_dir, scratch_dir, monkeypatch):
@@ -89,7 +89,7 @@ def test_refresh_resumes_after_a_stop(spark, data_dir, scratch_dir, monkeypatch)
     assert storage.committed_attempt(spark, f"{out}/suggestions") is None
     monkeypatch.undo()
     resumed = refresh.run(spark, tables, out)
-    assert_same_rows(resumed, duck(tables), reference_sql.statement("reliability_refresh"))
+    assert_same_rows(resumed, duck(tables), statements.statement("reliability_refresh"))
     attempts = {s: storage.committed_attempt(spark, f"{out}/{s}") for s in refresh.STAGES}
     again = refresh.run(spark, tables, out)
     assert {s: storage.committed_attempt(spark, f"{out}/{s}") for s in refresh.STAGES} == attempts

@@ -3,7 +3,7 @@
 Both are iterative: each round is a handful of joins and aggregates over
 the edge (or connection) table, and the table of each round is checkpointed
 to the session's checkpoint folder so lineage stays short and a lost
-executor costs only the current round.  The driver only reads one count per
+executor costs only the current round.  Spark's driver only reads one count per
 round to decide whether to stop.
 """
 

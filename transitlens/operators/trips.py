@@ -3,7 +3,7 @@
 Terminal visits are ordered within (route, headsign, direction, trip id) by
 scheduled arrival; a Start and the next visit, when that is a Stop, form one
 run.  Service dates are not compared, so a lone Start can pair with a later
-day's lone Stop of the same trip id, as in the original analysis.  The window
+day's lone Stop of the same trip id.  The window
 is keyed by trip id, not by route, so a busy route is spread over many tasks.
 """
 

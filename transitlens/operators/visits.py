@@ -141,7 +141,7 @@ def number_within_route(df: DataFrame, group_cols: Sequence[str], inner_cols: Se
 def endpoint_visits(visits: DataFrame) -> DataFrame:
     """Start and Stop terminal visits of each route, numbered in trip order.
 
-    The reference keeps visits inside the latitude extent of the route's own
+    Terminal visits must lie inside the latitude extent of the route's own
     located visits; that extent contains every located visit, so the filter
     is exactly "latitude is not null" and needs no aggregate or join.
     """
