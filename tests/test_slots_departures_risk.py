@@ -126,3 +126,53 @@ def test_repeated_run_a_week_later_counts_once(spark):
     got = table.where((F.col("slot_tod") == tod("08:30")) & (F.col("day_type") == "Weekday")).collect()
     assert {r.total_data for r in got} == {5}
     assert abs(got[0].actual_avg - (29 + 30 + 30 + 32 + 31 + 29) / 6) < 1e-9
+
+
+def test_opt_in_corrections(spark):
+    sat = 7
+    # Saturday 23:45 wraps into Sunday with wrap_week.
+    t = trips(spark, [("r", "h", "t", 0, "s", "2025-09-13 23:15:00", "2025-09-13 23:15:00",
+                       "2025-09-13 23:45:00", "2025-09-13 23:45:00")])
+    got = sorted((r.slot_day_of_week, r.slot_tod) for r in slots.assign_slots(t, wrap_week=True).collect())
+    assert got == [(1, 0), (1, tod("00:30")), (sat, tod("23:00")), (sat, tod("23:30"))]
+    # Friday 23:50 to Saturday 00:20 filed on the end day.
+    t = trips(spark, [("r", "h", "t", 0, "s", "2025-09-12 23:50:00", "2025-09-12 23:50:00",
+                       "2025-09-13 00:20:00", "2025-09-13 00:20:00")])
+    got = sorted((r.slot_day_of_week, r.slot_tod) for r in slots.assign_slots(t, day_from="end").collect())
+    assert got == [(6, tod("23:30")), (sat, 0), (sat, tod("00:30")), (sat, tod("01:00"))]
+    # Circular lateness.
+    cases = [("23:30", "00:10", 1, 40.0), ("01:00", "23:50", 0, 0.0), ("08:30", "08:33", 1, 3.0)]
+    df = spark.createDataFrame([(tod(s), tod(a)) for s, a, _, _ in cases], "slot int, arr int")
+    late = risk.is_late(F.col("slot"), F.col("arr"), circular=True)
+    rows = df.select(late.alias("l"), risk.minutes_late(late, F.col("slot"), F.col("arr"), circular=True).alias("m"))
+    assert [(r.l, r.m) for r in rows.collect()] == [(c[2], c[3]) for c in cases]
+
+
+def test_band_rules(spark):
+    runs = _week_trips(spark)
+    prof = profile.travel_time_profile(runs, day_slots(spark))
+    sugg = departures.suggest_departures(prof, runs)
+    expected = {"outside": {"(0-5)": 3, "[5-10)": 3, "10+": 2}, "inside": {"(0-5)": 1, "[5-10)": 1, "10+": 2}}
+    for rule, want in expected.items():
+        got = {r.risk: r.total_lates for r in risk.lateness_risk(sugg, runs, count=rule).collect()
+               if r.day_type == "Weekday" and r.slot_tod == tod("08:30")}
+        assert got == want, rule
+
+
+def test_stop_csv_round_trip_and_conform(spark, scratch_dir):
+    import os
+
+    from transitlens.sources import stop_lists, tables
+    # Made-up stop ids, one with blanks to keep.
+    stops = spark.createDataFrame([("1_10",), ("1_10",), (" 1_20 ",), (None,)], "stop_id string")
+    path = stop_lists.write_stops_csv(stops, os.path.join(scratch_dir, "stops"))
+    back = sorted(stop_lists.read_stops_csv(spark, path).collect(), key=lambda r: str(r.stop_id))
+    # The null stop is an empty line, which the reader skips.
+    assert [r.stop_id for r in back] == sorted(["1_10", "1_10", " 1_20 "], key=str)
+    raw = spark.createDataFrame([("5", "12.0", "x", "1757341951311")], "trip string, seq string, bad string, sched string")
+    got = tables.conform_observations(raw, {"trip_id": "trip", "stop_sequence": "seq", "schedule_deviation": "bad",
+                                            "scheduled_arrival_time": "sched"}).first()
+    assert (got.trip_id, got.stop_sequence, got.schedule_deviation, got.scheduled_arrival_time) == \
+        ("5", 12, None, 1757341951311)
+    both = tables.append_snapshots(raw.select("trip"), raw.select("trip", "seq"))
+    assert both.count() == 2 and both.columns == ["trip", "seq"]

@@ -30,6 +30,19 @@ def listed_stop_ids(route_stop_lists: DataFrame) -> DataFrame:
 
 
 def write_stops_csv(stops: DataFrame, path: str) -> str:
-    """Write the stop column as a headed CSV with the single column `Stops` (no index column)."""
+    """Write the stop column as a headed CSV with the single column `Stops` (no index column).
+
+    A null stop id is an empty line, which CSV readers (Spark's included) skip.
+    """
     stops.select(F.col("stop_id").alias("Stops")).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
+
+
+def read_stops_csv(spark, path: str) -> DataFrame:
+    """Read a headed stop-list CSV and return its `Stops` column as `stop_id`.
+
+    Extra columns (such as an unnamed index column written by other tools)
+    are ignored; values are kept exactly as written.
+    """
+    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", False).csv(path)
+    return df.select(F.col("Stops").alias("stop_id"))
