@@ -32,6 +32,10 @@ def _network(spark):
     run("r2", "y2", ["b", "e", "f"], "08:12", [100, 100])
     run("r3", "z1", ["c", "f"], "08:11", [60], missing=("f",))
     run("r3", "z2", ["d", "a"], "08:30", [-120])
+    # Boardings an hour or more after arriving, and on the next day.
+    run("r4", "w1", ["d", "g"], "10:05", [300])
+    run("r4", "w2", ["f", "h"], "09:59", [120])
+    run("r4", "w3", ["g", "h", "i"], "07:00", [600, 600], day="2025-09-09")
     places, labels, terminals = lookups(spark, places=[])
     v = visits.stop_visits(polls(spark, rows), places, labels, terminals)
     return v

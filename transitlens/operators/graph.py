@@ -93,6 +93,35 @@ def trip_connections(segment_pairs: DataFrame) -> DataFrame:
                                          "to_stop_id", "to_scheduled"))
 
 
+BUCKET_SEC = 3600
+
+
+def _fewest_legs_before(events: DataFrame, queries: DataFrame) -> DataFrame:
+    """For each query (stop, t), the fewest legs among events at that stop with time <= t.
+
+    A running minimum per stop would sort a busy stop in one task, so time
+    is cut into hour buckets: the minimum inside the query's bucket comes
+    from a running window per (stop, bucket); the minimum over all earlier
+    buckets from a prefix window over the distinct (stop, bucket) table,
+    whose size is bounded by the hours spanned, not by the rows.
+    """
+    from pyspark.sql import Window
+    bucket = F.floor(F.col("t") / BUCKET_SEC)
+    ev = events.withColumn("_b", bucket)
+    q = queries.withColumn("_b", bucket)
+    per_bucket = ev.groupBy("stop", "_b").agg(F.min("legs").alias("_bmin"))
+    hours = (per_bucket.select("stop", "_b").unionByName(q.select("stop", "_b")).distinct()
+             .join(per_bucket, ["stop", "_b"], "left"))
+    before = Window.partitionBy("stop").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = hours.select("stop", "_b", F.min("_bmin").over(before).alias("_earlier"))
+    both = ev.withColumn("conn_id", F.lit(None).cast("long")).unionByName(q)
+    w = Window.partitionBy("stop", "_b").orderBy("t", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    inside = both.withColumn("_in", F.min("legs").over(w)).where(F.col("_q") == 1)
+    best = F.least(F.col("_in"), F.col("_earlier"))
+    return (inside.join(prefix, ["stop", "_b"], "left").withColumn("_best", best)
+            .where(F.col("_best").isNotNull()).select("conn_id", "_best"))
+
+
 def earliest_arrival(connections: DataFrame, origin: str, start_sec: int, transfer_sec: int = 0,
                      max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(stop_id, earliest arrival in local epoch seconds, legs) for every stop reachable from `origin`.
@@ -118,10 +147,7 @@ def earliest_arrival(connections: DataFrame, origin: str, start_sec: int, transf
         events = reached.unionByName(origin_event).withColumn("_q", F.lit(0))
         queries = conns.select(F.col("from_stop_id").alias("stop"), (F.col("dep") - transfer_sec).alias("t"),
                                F.lit(None).cast("long").alias("legs"), F.lit(1).alias("_q"), "conn_id")
-        both = events.withColumn("conn_id", F.lit(None).cast("long")).unionByName(queries)
-        w = Window.partitionBy("stop").orderBy("t", "_q").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        boarded = (both.withColumn("_best", F.min("legs").over(w)).where((F.col("_q") == 1) & F.col("_best").isNotNull())
-                   .select("conn_id", (F.col("_best") + 1).alias("_board")))
+        boarded = _fewest_legs_before(events, queries).select("conn_id", (F.col("_best") + 1).alias("_board"))
         ride = Window.partitionBy(*chain_key).orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         rolled = (conns.join(boarded, "conn_id", "left")
                   .withColumn("_via", F.min(F.col("_board") - F.col("pos")).over(ride) + F.col("pos"))
