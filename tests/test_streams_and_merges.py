@@ -129,3 +129,23 @@ def test_trip_pairing_stream_emits_settled_runs_once(spark, data_dir, scratch_di
     # visit that re-pairs its trip afterwards leaves an emitted run the batch pairing no longer has.
     assert missing == 0
     assert extra <= 0.25 * expected.count()
+
+
+def test_alerts_are_emitted_once(spark, data_dir, scratch_dir):
+    from pyspark.sql import functions as F
+    tables = os.path.join(data_dir, "odd")
+    key = ["route_id", "window_start"]
+    seen = ChangeLog(spark, os.path.join(scratch_dir, "visits"), key)
+    late = ChangeLog(spark, os.path.join(scratch_dir, "late"), key)
+    emitted = ChangeLog(spark, os.path.join(scratch_dir, "alerts"), key)
+    dev = F.col("schedule_deviation")
+    for _ in range(2):
+        src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
+        ps.run_to_end(ps.distinct_visit_count_stream(src, dev.isNotNull(), seen, os.path.join(scratch_dir, "ck1")))
+        src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
+        ps.run_to_end(ps.distinct_visit_count_stream(src, dev > ps.LATE_SEC, late, os.path.join(scratch_dir, "ck2")))
+        alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA), late.current(ps.ALERT_COUNT_SCHEMA))
+        ps.record_new_alerts(spark, alerts, emitted, len(emitted.committed_batches()))
+    log = spark.read.parquet(*emitted.committed_batches())
+    assert log.count() == alerts.count() == log.select(*key).distinct().count()
+    assert_same_rows(alerts, duck(tables), statements.statement("stream_late_alerts"))

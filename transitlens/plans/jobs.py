@@ -435,7 +435,10 @@ def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     ps.run_to_end(ps.distinct_visit_count_stream(src, dev.isNotNull(), seen, f"{ck}/visits"))
     src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
     ps.run_to_end(ps.distinct_visit_count_stream(src, dev > ps.LATE_SEC, late, f"{ck}/late"))
-    return ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA), late.current(ps.ALERT_COUNT_SCHEMA))
+    alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA), late.current(ps.ALERT_COUNT_SCHEMA))
+    emitted = ChangeLog(spark, f"{out}/alerts", key)
+    ps.record_new_alerts(spark, alerts, emitted, len(emitted.committed_batches()))
+    return alerts
 
 
 def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:

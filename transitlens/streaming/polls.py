@@ -116,8 +116,9 @@ def late_alerts(visit_counts: DataFrame, late_counts: DataFrame, min_visits: int
 
 
 def record_new_alerts(spark: SparkSession, alerts: DataFrame, emitted: ChangeLog, batch_id: int) -> None:
-    """Append the alerts not emitted before, each (route, window) once."""
-    seen = emitted.all_rows(alerts.schema.add(BATCH, T.LongType())).select("route_id", "window_start")
+    """Append the alerts not emitted before to the alert log, so each (route, window) is emitted once."""
+    schema = T.StructType(alerts.schema.fields + [T.StructField(BATCH, T.LongType())])
+    seen = emitted.all_rows(schema).select("route_id", "window_start")
     fresh = alerts.join(seen, ["route_id", "window_start"], "left_anti")
     emitted.writer()(fresh, batch_id)
 
