@@ -305,7 +305,8 @@ def route_scorecard(polls: DataFrame, trips: DataFrame, route_labels: DataFrame,
     names = small_side(route_names(route_labels))
     out = cov.join(runs, "route_id", "left").join(names, "route_id", "left")
     return out.select("route_id", "route", "polls", (F.col("_covered") / F.col("polls")).alias("coverage"),
-                      "trips", "on_time_share", "mean_actual_min")
+                      F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
+                      "on_time_share", "mean_actual_min")
 
 
 def prediction_errors(polls: DataFrame) -> DataFrame:

@@ -1,5 +1,5 @@
 -- needs: visits_base, trips_base
-SELECT p.route_id, n.route, p.polls, p.coverage, t.trips, t.on_time_share, t.mean_actual_min
+SELECT p.route_id, n.route, p.polls, p.coverage, coalesce(t.trips, 0) AS trips, t.on_time_share, t.mean_actual_min
 FROM (SELECT route_id, count(*) AS polls,
              CAST(count(*) FILTER (WHERE predicted_arrival_time IS NOT NULL AND predicted_arrival_time <> 0) AS DOUBLE)
                  / count(*) AS coverage
