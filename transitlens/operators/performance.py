@@ -359,3 +359,14 @@ def stop_dwell_times(visits: DataFrame) -> DataFrame:
         F.avg("_s").alias("mean_scheduled_dwell_sec"),
         F.avg("_a").alias("mean_actual_dwell_sec"),
         _share(F.col("_a") > F.col("_s"), F.col("_a")).alias("overrun_share"))
+
+
+def daily_on_time_trend(trips: DataFrame, early_sec: int = EARLY_SEC, late_sec: int = LATE_SEC) -> DataFrame:
+    """On-time share of each route direction per service date (the date of the scheduled start)."""
+    dev = F.col("dropoff_deviation_sec")
+    t = trips.where(dev.isNotNull()).withColumn("service_date", F.to_date("scheduled_start"))
+    agg = t.groupBy("route_id", "route_direction", "service_date").agg(
+        F.count(F.lit(1)).alias("trips"),
+        _count_if(dev.between(-early_sec, late_sec)).alias("on_time"),
+        F.avg(dev).alias("mean_dropoff_deviation_sec"))
+    return agg.withColumn("on_time_share", F.col("on_time") / F.col("trips"))

@@ -555,3 +555,8 @@ def stream_trip_pairing(spark: SparkSession, tables: str) -> DataFrame:
 def stop_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
     """Scheduled versus actual dwell time at each route stop."""
     return performance.stop_dwell_times(_visits(spark, tables))
+
+
+def daily_on_time_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """On-time share of each route direction per service date, to show reliability over time."""
+    return performance.daily_on_time_trend(trips.route_trips(_visits(spark, tables)))
