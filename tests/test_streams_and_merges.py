@@ -149,3 +149,25 @@ def test_alerts_are_emitted_once(spark, data_dir, scratch_dir):
     log = spark.read.parquet(*emitted.committed_batches())
     assert log.count() == alerts.count() == log.select(*key).distinct().count()
     assert_same_rows(alerts, duck(tables), statements.statement("stream_late_alerts"))
+
+
+def test_change_log_compaction_keeps_the_current_table(spark, scratch_dir):
+    schema = "k string, v long"
+    log = ChangeLog(spark, os.path.join(scratch_dir, "state"), ["k"])
+    write = log.writer()
+    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert not log.compact(schema, min_batches=3)
+    assert log.compact(schema, min_batches=2)
+    # A second compaction with nothing new writes nothing; a replayed batch is skipped.
+    assert not log.compact(schema, min_batches=1)
+    write(spark.createDataFrame([("a", 99)], schema), 1)
+    write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    assert log.latest_snapshot()[0] == 1
+    # Reads take the snapshot and the one batch after it.
+    assert spark.read.parquet(log.latest_snapshot()[1]).count() == 2
+    want = {("a", 2), ("b", 3), ("c", 1)}
+    assert {tuple(r) for r in log.current(schema).select("k", "v").collect()} == want
+    assert log.compact(schema, min_batches=1)
+    assert log.latest_snapshot()[0] == 2
+    assert {tuple(r) for r in log.current(schema).select("k", "v").collect()} == want

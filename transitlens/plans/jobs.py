@@ -21,6 +21,9 @@ from transitlens.plans import storage
 from transitlens.sources import export, responses, stop_lists
 from transitlens.sources.tables import POLL_FIELDS, FeedTables
 
+# A stream's keyed change log is snapshotted once this many batches follow its last snapshot.
+COMPACT_AFTER_BATCHES = 20
+
 
 def _visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     t = FeedTables(spark, tables)
@@ -419,7 +422,7 @@ def stream_route_delay_windows(spark: SparkSession, tables: str) -> DataFrame:
     out, ck = _stream_folders(spark, "stream_route_delay_windows")
     log = ChangeLog(spark, f"{out}/windows", ps.DELAY_WINDOW_KEY)
     ps.run_to_end(ps.delay_windows_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), log, f"{ck}/windows"))
-    return log.current(ps.DELAY_WINDOW_SCHEMA)
+    return log.current(ps.DELAY_WINDOW_SCHEMA, COMPACT_AFTER_BATCHES)
 
 
 def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
@@ -435,7 +438,8 @@ def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     ps.run_to_end(ps.distinct_visit_count_stream(src, dev.isNotNull(), seen, f"{ck}/visits"))
     src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
     ps.run_to_end(ps.distinct_visit_count_stream(src, dev > ps.LATE_SEC, late, f"{ck}/late"))
-    alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA), late.current(ps.ALERT_COUNT_SCHEMA))
+    alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA, COMPACT_AFTER_BATCHES),
+                            late.current(ps.ALERT_COUNT_SCHEMA, COMPACT_AFTER_BATCHES))
     emitted = ChangeLog(spark, f"{out}/alerts", key)
     ps.record_new_alerts(spark, alerts, emitted, len(emitted.committed_batches()))
     return alerts
@@ -457,8 +461,9 @@ def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
     ps.run_to_end(ps.quality_counts_stream(src(), counts, f"{ck}/counts"))
     ps.run_to_end(ps.distinct_count_stream(src(), ps.VISIT_FIELDS, visit_n, f"{ck}/visits"))
     ps.run_to_end(ps.distinct_count_stream(src(), POLL_FIELDS, rows_n, f"{ck}/rows"))
-    return ps.quality_table(counts.current(ps.QUALITY_COUNTS_SCHEMA), visit_n.current(ps.DISTINCT_SCHEMA),
-                            rows_n.current(ps.DISTINCT_SCHEMA))
+    return ps.quality_table(counts.current(ps.QUALITY_COUNTS_SCHEMA, COMPACT_AFTER_BATCHES),
+                            visit_n.current(ps.DISTINCT_SCHEMA, COMPACT_AFTER_BATCHES),
+                            rows_n.current(ps.DISTINCT_SCHEMA, COMPACT_AFTER_BATCHES))
 
 
 def stream_stop_visits(spark: SparkSession, tables: str) -> DataFrame:
@@ -473,7 +478,7 @@ def stream_stop_visits(spark: SparkSession, tables: str) -> DataFrame:
     schema = _visits(spark, tables).select(*visits.VISIT_COLUMNS).schema
     from pyspark.sql import types as T
     schema = schema.add("scheduled_arrival_time", T.LongType()).add("batch_id", T.LongType())
-    return log.current(schema).select(*visits.VISIT_COLUMNS)
+    return log.current(schema, COMPACT_AFTER_BATCHES).select(*visits.VISIT_COLUMNS)
 
 
 def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:

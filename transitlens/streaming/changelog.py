@@ -7,6 +7,12 @@ committed folder and is skipped), and `ChangeLog.current` reads, for every
 key, the row of the highest batch: the table as of the last batch.  Nothing
 is ever overwritten or deleted, so a restart from the stream checkpoint can
 neither lose nor double count.
+
+A long-running stream piles up batches.  `ChangeLog.compact` writes the
+current table (each row with its batch id) as a snapshot named after the
+last batch it covers, again written once; readers then take the newest
+snapshot plus the batches after it, so what a read scans is bounded by the
+number of keys and the batches since the last compaction.
 """
 
 from __future__ import annotations
@@ -19,6 +25,8 @@ from pyspark.sql import functions as F
 from transitlens.plans import storage
 
 BATCH = "batch_id"
+BATCH_PREFIX = "batch="
+SNAPSHOT_PREFIX = "snapshot="
 
 
 class ChangeLog:
@@ -28,7 +36,7 @@ class ChangeLog:
         self.key = list(key)
 
     def batch_folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:012d}"
+        return f"{self.path}/{BATCH_PREFIX}{batch_id:012d}"
 
     def writer(self, transform: Callable[[DataFrame], DataFrame] | None = None):
         """A foreachBatch function appending each batch's rows once."""
@@ -38,23 +46,56 @@ class ChangeLog:
                                self.batch_folder(batch_id))
         return write
 
-    def committed_batches(self) -> list[str]:
+    def _committed(self, prefix: str) -> list[tuple[int, str]]:
+        """(batch id, committed folder) of the batches or snapshots, in batch order."""
         out = []
         for name in storage.list_children(self.spark, self.path):
-            if name.startswith("batch="):
+            if name.startswith(prefix):
                 done = storage.committed_attempt(self.spark, f"{self.path}/{name}")
                 if done is not None:
-                    out.append(done)
-        return out
+                    out.append((int(name[len(prefix):]), done))
+        return sorted(out)
+
+    def committed_batches(self, after: int = -1) -> list[str]:
+        """Committed folders of the batches with an id above `after` (all by default)."""
+        return [path for batch_id, path in self._committed(BATCH_PREFIX) if batch_id > after]
+
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """(last batch covered, folder) of the newest committed snapshot, or None."""
+        snapshots = self._committed(SNAPSHOT_PREFIX)
+        return snapshots[-1] if snapshots else None
 
     def all_rows(self, schema) -> DataFrame:
-        paths = self.committed_batches()
+        """The newest snapshot and every batch after it, with their batch ids."""
+        snap = self.latest_snapshot()
+        after = snap[0] if snap else -1
+        paths = ([snap[1]] if snap else []) + self.committed_batches(after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
 
-    def current(self, schema) -> DataFrame:
-        """Latest row of every key."""
-        rows = self.all_rows(schema)
+    def _latest(self, rows: DataFrame) -> DataFrame:
         w = Window.partitionBy(*[F.col(k) for k in self.key]).orderBy(F.col(BATCH).desc())
-        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", BATCH)
+        return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+    def current(self, schema, compact_after: int | None = None) -> DataFrame:
+        """Latest row of every key; first compacts when `compact_after` batches have piled up."""
+        if compact_after is not None:
+            self.compact(schema, compact_after)
+        return self._latest(self.all_rows(schema)).drop(BATCH)
+
+    def compact(self, schema, min_batches: int = 1) -> bool:
+        """Snapshot the current table once at least `min_batches` batches follow the newest snapshot.
+
+        For logs of keyed state (one live row per key); an append-only log
+        whose key repeats must not be compacted.  Returns whether a snapshot
+        was written.  Batches stay in place; they are only no longer read.
+        """
+        snap = self.latest_snapshot()
+        after = snap[0] if snap else -1
+        pending = [b for b, _ in self._committed(BATCH_PREFIX) if b > after]
+        if len(pending) < min_batches or not pending:
+            return False
+        rows = self._latest(self.all_rows(schema))
+        storage.write_once(self.spark, rows, f"{self.path}/{SNAPSHOT_PREFIX}{pending[-1]:012d}")
+        return True
