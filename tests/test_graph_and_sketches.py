@@ -7,6 +7,7 @@ import os
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import local_ms, lookups, polls
@@ -144,3 +145,60 @@ def test_headsign_variants_brute_force(spark):
         expected[norm] = (len(counts), len(raw), common)
     assert got == expected
     assert got["mossgate"][0] == 4
+
+
+def _fixpoint_reachability(con):
+    """Earliest arrival and fewest legs by repeated relaxation over connections built from the SQL visits."""
+    import bisect
+    conns = con.execute("""
+        SELECT a.stop_id, b.stop_id, epoch(a.predicted_arrival)::BIGINT, epoch(b.predicted_arrival)::BIGINT
+        FROM v a JOIN v b ON a.route_id = b.route_id AND a.trip_id = b.trip_id AND a.trip_headsign = b.trip_headsign
+         AND b.stop_sequence = a.stop_sequence + 1
+         AND epoch(b.scheduled_arrival) - epoch(a.scheduled_arrival) BETWEEN 0 AND 3600
+        WHERE a.predicted_arrival IS NOT NULL AND b.predicted_arrival IS NOT NULL""").fetchall()
+    origin = con.execute("SELECT stop_id FROM v GROUP BY 1 ORDER BY count(*) DESC, stop_id LIMIT 1").fetchone()[0]
+    start = con.execute(f"SELECT min(epoch(scheduled_arrival))::BIGINT FROM v WHERE stop_id = '{origin}'").fetchone()[0]
+    legs = [None] * len(conns)
+    changed = True
+    while changed:
+        events = {origin: [(start, 0)]}
+        for i, (_, to, _, arr) in enumerate(conns):
+            if legs[i] is not None:
+                events.setdefault(to, []).append((arr, legs[i]))
+        fewest = {}
+        for s, lst in events.items():
+            lst.sort()
+            running, m = [], math.inf
+            for _, n in lst:
+                m = min(m, n)
+                running.append(m)
+            fewest[s] = ([t for t, _ in lst], running)
+        changed = False
+        for i, (frm, _, dep, _) in enumerate(conns):
+            if frm in fewest:
+                times, running = fewest[frm]
+                k = bisect.bisect_right(times, dep)
+                if k and (legs[i] is None or running[k - 1] + 1 < legs[i]):
+                    legs[i] = running[k - 1] + 1
+                    changed = True
+    out = {origin: (start, 0)}
+    for i, (_, to, _, arr) in enumerate(conns):
+        if legs[i] is not None and to != origin and (to not in out or (arr, legs[i]) < out[to]):
+            out[to] = (arr, legs[i])
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reachability_job_matches_relaxation(spark, data_dir, folder):
+    import datetime as dt
+
+    from tests.compare import duck
+    from transitlens.plans import jobs, statements
+    tables = os.path.join(data_dir, folder)
+    con = duck(tables)
+    con.execute(f"CREATE TABLE v AS {statements.statement('stop_visits')}")
+    want = _fixpoint_reachability(con)
+    epoch = dt.datetime(1970, 1, 1)
+    got = {r.stop_id: (int((r.earliest_arrival - epoch).total_seconds()), r.legs)
+           for r in jobs.earliest_arrival_reachability(spark, tables).collect()}
+    assert got == want

@@ -162,9 +162,9 @@ def earliest_arrival(connections: DataFrame, origin: str, start_sec: int, transf
     else:
         raise RuntimeError("earliest arrival did not converge")
     done = conns.join(legs, "conn_id").select(F.col("to_stop_id").alias("stop_id"), "arr", "legs")
-    w = Window.partitionBy("stop_id")
-    best = (done.withColumn("_first", F.min("arr").over(w)).where(F.col("arr") == F.col("_first"))
-            .groupBy("stop_id").agg(F.min("arr").alias("arrival_sec"), F.min("legs").alias("legs"))
+    # Earliest arrival, then fewest legs: the least (arr, legs) pair, combined map-side before the shuffle.
+    best = (done.groupBy("stop_id").agg(F.min(F.struct("arr", "legs")).alias("_b"))
+            .select("stop_id", F.col("_b.arr").alias("arrival_sec"), F.col("_b.legs").alias("legs"))
             .where(F.col("stop_id") != origin))
     start_row = conns.sparkSession.createDataFrame([(origin, int(start_sec), 0)],
                                                    "stop_id string, arrival_sec long, legs long")
