@@ -7,6 +7,8 @@ to be processed in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -165,7 +167,7 @@ def trip_completeness(visits: DataFrame) -> DataFrame:
                       "with_prediction")
 
 
-def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
+def nearest_rank_percentiles(values: DataFrame, group: str | Sequence[str], value: str,
                              percents: tuple[int, ...] = (50, 90, 95)) -> DataFrame:
     """Exact nearest-rank percentiles per group: the least v with >= p% of values <= v.
 
@@ -174,16 +176,17 @@ def nearest_rank_percentiles(values: DataFrame, group: str, value: str,
     over raw rows; the result is exact and the work per group stays bounded
     by the number of distinct values.
     """
+    keys = [group] if isinstance(group, str) else list(group)
     v = values.where(F.col(value).isNotNull())
-    counts = v.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_all = Window.partitionBy(group)
-    cum = counts.select(group, value, F.sum("_c").over(w_run).alias("_cum"), F.sum("_c").over(w_all).alias("_n"))
+    counts = v.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    w_run = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_all = Window.partitionBy(*keys)
+    cum = counts.select(*keys, value, F.sum("_c").over(w_run).alias("_cum"), F.sum("_c").over(w_all).alias("_n"))
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for p in percents:
         rank = F.floor((F.col("_n") * p + 99) / 100)
         aggs.append(F.min(F.when(F.col("_cum") >= rank, F.col(value))).alias(f"p{p}"))
-    out = cum.groupBy(group).agg(F.max("_n").alias("visits"), *aggs).drop("_rows")
+    out = cum.groupBy(*keys).agg(F.max("_n").alias("visits"), *aggs).drop("_rows")
     return out
 
 
@@ -192,6 +195,32 @@ def route_delay_percentiles(visits: DataFrame) -> DataFrame:
         "route_id", "visits", F.col("p50").cast("int"), F.col("p90").cast("int"), F.col("p95").cast("int"))
 
 
+BUFFER_KEY = ("route_id", "route_direction", "day_type", "start_slot_tod")
+
+
+def buffer_time_index(trips: DataFrame) -> DataFrame:
+    """How much extra time a rider must allow, per route direction, day type and half hour of scheduled start.
+
+    Over runs with an actual run time: the mean scheduled and actual minutes,
+    the exact nearest-rank 95th percentile of actual minutes, the buffer time
+    index (95th percentile minus mean, over the mean) and the planning time
+    index (95th percentile over the mean scheduled minutes).  An index is null
+    when its denominator is not positive.
+    """
+    runs = trips.where(F.col("actual_min").isNotNull()).withColumn(
+        "start_slot_tod", (F.floor(clock.time_of_day(F.col("scheduled_start")) / 1800) * 1800).cast("int"))
+    p95 = nearest_rank_percentiles(runs, BUFFER_KEY, "actual_min", (95,))
+    means = runs.groupBy(*BUFFER_KEY).agg(F.avg("scheduled_min").alias("scheduled_mean_min"),
+                                          F.avg("actual_min").alias("actual_mean_min"))
+    out = p95.join(means, list(BUFFER_KEY))
+    mean, sched, p = F.col("actual_mean_min"), F.col("scheduled_mean_min"), F.col("p95")
+    return out.select(
+        *BUFFER_KEY, F.col("visits").alias("runs"), "scheduled_mean_min", "actual_mean_min",
+        p.alias("p95_actual_min"),
+        F.when(mean > 0, (p - mean) / mean).alias("buffer_time_index"),
+        F.when(sched > 0, p / sched).alias("planning_time_index"))
+
+
 def headway_pairs(visits: DataFrame) -> DataFrame:
     """Consecutive visits of a route stop and headsign on a service day, with both headways.
 

@@ -192,6 +192,11 @@ def route_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
     return performance.route_delay_percentiles(_visits(spark, tables))
 
 
+def buffer_time_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Extra time to allow (95th percentile against mean run time) per route direction, day type and start slot."""
+    return performance.buffer_time_index(trips.route_trips(_visits(spark, tables)))
+
+
 def headway_regularity(spark: SparkSession, tables: str) -> DataFrame:
     """Scheduled versus actual headways at each route stop."""
     return performance.headway_regularity(_visits(spark, tables))
