@@ -20,9 +20,7 @@ from transitlens.operators.lookups import small_side
 from transitlens.plans import storage
 from transitlens.sources import export, responses, stop_lists
 from transitlens.sources.tables import POLL_FIELDS, FeedTables
-
-# A stream's keyed change log is snapshotted once this many batches follow its last snapshot.
-COMPACT_AFTER_BATCHES = 20
+from transitlens.streaming.changelog import COMPACT_AFTER_BATCHES
 
 
 def _visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:

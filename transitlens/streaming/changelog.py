@@ -27,6 +27,8 @@ from transitlens.plans import storage
 BATCH = "batch_id"
 BATCH_PREFIX = "batch="
 SNAPSHOT_PREFIX = "snapshot="
+# A keyed log is snapshotted once this many batches follow its last snapshot.
+COMPACT_AFTER_BATCHES = 20
 
 
 class ChangeLog:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from transitlens.functions import clock
 from transitlens.operators import visits
 from transitlens.sources.tables import POLL_FIELDS, POLL_SCHEMA
-from transitlens.streaming.changelog import BATCH, ChangeLog
+from transitlens.streaming.changelog import BATCH, COMPACT_AFTER_BATCHES, ChangeLog
 
 LATENESS = "10 days"
 WINDOW_SEC = 900
@@ -242,7 +242,7 @@ def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog,
         schema = spark.read.parquet(endpoints.committed_batches()[0]).schema if endpoints.committed_batches() else None
         if schema is None:
             return
-        current = endpoints.current(schema)
+        current = endpoints.current(schema, COMPACT_AFTER_BATCHES)
         groups = ["route_id", "trip_headsign", "direction", "trip_id"]
         touched = ends.select(*groups).distinct()
         cond = [current[g].eqNullSafe(touched[g]) for g in groups]
