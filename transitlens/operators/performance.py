@@ -242,6 +242,28 @@ def headway_pairs(visits: DataFrame) -> DataFrame:
         F.timestamp_diff("SECOND", F.col("predicted_arrival"), F.col("_n.predicted_arrival")).alias("actual_headway_sec"))
 
 
+def excess_wait_time(visits: DataFrame) -> DataFrame:
+    """Rider wait from actual gaps against scheduled gaps, per route stop, headsign and local hour.
+
+    For riders arriving at random, the mean wait over gaps h is
+    sum(h^2) / (2 sum(h)), so uneven gaps lengthen waits even when buses
+    keep their average frequency.  Over consecutive pairs with a positive
+    scheduled gap (hour of the first bus's scheduled arrival), a bus
+    arriving before the one ahead of it counts as a zero gap.  The actual
+    wait is null when every actual gap is zero.
+    """
+    s = F.col("scheduled_headway_sec").cast("double")
+    a = F.greatest(F.col("actual_headway_sec"), F.lit(0)).cast("double")
+    pairs = headway_pairs(visits).where(F.col("scheduled_headway_sec") > 0).select(
+        "route_id", "stop_id", "trip_headsign", F.hour("first_scheduled_arrival").alias("hour"),
+        s.alias("_s"), a.alias("_a"))
+    agg = pairs.groupBy("route_id", "stop_id", "trip_headsign", "hour").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (F.sum(F.col("_s") * F.col("_s")) / (2 * F.sum("_s"))).alias("scheduled_wait_sec"),
+        F.try_divide(F.sum(F.col("_a") * F.col("_a")), 2 * F.sum("_a")).alias("actual_wait_sec"))
+    return agg.withColumn("excess_wait_sec", F.col("actual_wait_sec") - F.col("scheduled_wait_sec"))
+
+
 def headway_regularity(visits: DataFrame) -> DataFrame:
     """Mean scheduled and actual headway and the spread of actual headways per route stop."""
     return headway_pairs(visits).groupBy("route_id", "stop_id", "trip_headsign").agg(

@@ -195,6 +195,11 @@ def buffer_time_index(spark: SparkSession, tables: str) -> DataFrame:
     return performance.buffer_time_index(trips.route_trips(_visits(spark, tables)))
 
 
+def excess_wait_time(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean rider wait from actual against scheduled gaps per route stop, headsign and hour."""
+    return performance.excess_wait_time(_visits(spark, tables))
+
+
 def headway_regularity(spark: SparkSession, tables: str) -> DataFrame:
     """Scheduled versus actual headways at each route stop."""
     return performance.headway_regularity(_visits(spark, tables))
