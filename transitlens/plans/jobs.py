@@ -442,10 +442,11 @@ def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     seen = ChangeLog(spark, f"{out}/visits", key)
     late = ChangeLog(spark, f"{out}/late_visits", key)
     dev = F.col("schedule_deviation")
-    src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
-    ps.run_to_end(ps.distinct_visit_count_stream(src, dev.isNotNull(), seen, f"{ck}/visits"))
-    src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
-    ps.run_to_end(ps.distinct_visit_count_stream(src, dev > ps.LATE_SEC, late, f"{ck}/late"))
+    def src():
+        return ps.poll_stream(spark, tables, "arrival_polls.parquet")
+
+    ps.run_to_end(ps.distinct_visit_count_stream(src(), dev.isNotNull(), seen, f"{ck}/visits"),
+                  ps.distinct_visit_count_stream(src(), dev > ps.LATE_SEC, late, f"{ck}/late"))
     alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA, COMPACT_AFTER_BATCHES),
                             late.current(ps.ALERT_COUNT_SCHEMA, COMPACT_AFTER_BATCHES))
     emitted = ChangeLog(spark, f"{out}/alerts", key)
@@ -466,9 +467,9 @@ def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
     def src():
         return ps.poll_stream(spark, tables, "arrival_polls.parquet")
 
-    ps.run_to_end(ps.quality_counts_stream(src(), counts, f"{ck}/counts"))
-    ps.run_to_end(ps.distinct_count_stream(src(), ps.VISIT_FIELDS, visit_n, f"{ck}/visits"))
-    ps.run_to_end(ps.distinct_count_stream(src(), POLL_FIELDS, rows_n, f"{ck}/rows"))
+    ps.run_to_end(ps.quality_counts_stream(src(), counts, f"{ck}/counts"),
+                  ps.distinct_count_stream(src(), ps.VISIT_FIELDS, visit_n, f"{ck}/visits"),
+                  ps.distinct_count_stream(src(), POLL_FIELDS, rows_n, f"{ck}/rows"))
     return ps.quality_table(counts.current(ps.QUALITY_COUNTS_SCHEMA, COMPACT_AFTER_BATCHES),
                             visit_n.current(ps.DISTINCT_SCHEMA, COMPACT_AFTER_BATCHES),
                             rows_n.current(ps.DISTINCT_SCHEMA, COMPACT_AFTER_BATCHES))

@@ -43,11 +43,13 @@ def _event_time(ms_col: str) -> F.Column:
     return F.timestamp_seconds(clock.local_seconds(ms_col))
 
 
-def run_to_end(query) -> None:
-    """Wait for an available-now query to finish and surface its error, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(*queries) -> None:
+    """Wait for available-now queries (started together, so they share the executors) and surface any error."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise query.exception()
 
 
 # ---------------------------------------------------------------- distinct polls
