@@ -111,3 +111,32 @@ def test_positions_equal_a_route_wide_row_number(spark, data_dir):
     order = [F.col(c).asc_nulls_first() for c in visits.POSITION_ORDER]
     check = ends.withColumn("_rn", F.row_number().over(Window.partitionBy("route_id").orderBy(*order)))
     assert check.where(F.col("_rn") != F.col("position")).count() == 0
+
+
+def test_excess_wait_time_cases(spark):
+    from transitlens.operators import performance
+
+    def bus(trip, sched, actual, stop="s1"):
+        s = local_ms(f"2025-09-08 {sched}:00")
+        return dict(trip_id=trip, stop_id=stop, scheduled_arrival_time=s, observed_at=s,
+                    predicted_arrival_time=local_ms(f"2025-09-08 {actual}:00"))
+
+    rows = [
+        # s1, 08:xx: scheduled every 10 min; the third bus overtakes the second (a zero gap).
+        bus("a", "08:00", "08:00"), bus("b", "08:10", "08:18"), bus("c", "08:20", "08:16"), bus("d", "08:30", "08:30"),
+        # s2, 09:xx: two buses at the same predicted time, so every actual gap is zero.
+        bus("e", "09:00", "09:05", "s2"), bus("f", "09:10", "09:05", "s2"),
+        # s3, 10:xx: two buses at the same scheduled time (no positive scheduled gap) are left out.
+        bus("g", "10:00", "10:00", "s3"), bus("h", "10:00", "10:03", "s3"),
+    ]
+    places, labels, terminals = lookups(spark)
+    v = visits.stop_visits(polls(spark, rows), places, labels, terminals)
+    got = {(r.stop_id, r.hour): r for r in performance.excess_wait_time(v).collect()}
+    assert sorted(got) == [("s1", 8), ("s2", 9)]
+    a = got[("s1", 8)]
+    gaps = [18 * 60, 0, 14 * 60]
+    assert a.pairs == 3 and a.scheduled_wait_sec == 300.0
+    assert abs(a.actual_wait_sec - sum(g * g for g in gaps) / (2 * sum(gaps))) < 1e-9
+    assert abs(a.excess_wait_sec - (a.actual_wait_sec - 300.0)) < 1e-9
+    b = got[("s2", 9)]
+    assert b.pairs == 1 and b.scheduled_wait_sec == 300.0 and b.actual_wait_sec is None and b.excess_wait_sec is None
