@@ -132,7 +132,7 @@ def farthest_pair_m(points: DataFrame, key: str = "stop_id", piece_points: int =
     dot = x * cx + y * cy + z * cz
     projected = pts.join(small_side(centres), key).select(
         key, "latitude", "longitude",
-        (F.xxhash64("latitude", "longitude") % F.greatest(F.lit(1), F.ceil(F.col("_n") / piece_points))).alias("_piece"),
+        F.pmod(F.xxhash64("latitude", "longitude"), F.greatest(F.lit(1), F.ceil(F.col("_n") / piece_points))).alias("_piece"),
         dot.alias("centre_cos"),
         ((x * ex + y * ey) / dot).alias("u"),
         ((x * nx + y * ny + z * nz) / dot).alias("v"))
