@@ -19,7 +19,7 @@ QUERIES = [
     "ingest_arrival_responses", "response_failure_rates", "vehicle_trip_assignments",
     "arrivals_for_listed_stops", "feed_row_counts", "ingest_route_stop_lists", "ingest_agency_stop_ids",
     "export_profile_csv", "export_trips_csv", "prediction_error_by_lead_time", "stop_dwell_times", "daily_on_time_trend",
-    "buffer_time_index", "excess_wait_time",
+    "buffer_time_index", "excess_wait_time", "headway_adherence",
 ]
 
 

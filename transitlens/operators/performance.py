@@ -264,6 +264,28 @@ def excess_wait_time(visits: DataFrame) -> DataFrame:
     return agg.withColumn("excess_wait_sec", F.col("actual_wait_sec") - F.col("scheduled_wait_sec"))
 
 
+def headway_adherence(visits: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Share of consecutive-bus gaps within `tolerance` of the scheduled gap, per route stop and headsign.
+
+    Over pairs with a positive scheduled gap: `adherent_share` counts actual
+    gaps within scheduled x (1 -/+ tolerance), inclusive, `bunched_share`
+    those shorter and `gapped_share` those longer.
+    """
+    sched = F.col("scheduled_headway_sec").cast("double")
+    actual = F.col("actual_headway_sec")
+    low, high = sched * (1 - tolerance), sched * (1 + tolerance)
+    pairs = headway_pairs(visits).where(F.col("scheduled_headway_sec") > 0)
+    agg = pairs.groupBy("route_id", "stop_id", "trip_headsign").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        _count_if(actual.between(low, high)).alias("_ok"),
+        _count_if(actual < low).alias("_bunched"),
+        _count_if(actual > high).alias("_gapped"))
+    n = F.col("pairs")
+    return agg.select("route_id", "stop_id", "trip_headsign", "pairs",
+                      (F.col("_ok") / n).alias("adherent_share"), (F.col("_bunched") / n).alias("bunched_share"),
+                      (F.col("_gapped") / n).alias("gapped_share"))
+
+
 def headway_regularity(visits: DataFrame) -> DataFrame:
     """Mean scheduled and actual headway and the spread of actual headways per route stop."""
     return headway_pairs(visits).groupBy("route_id", "stop_id", "trip_headsign").agg(

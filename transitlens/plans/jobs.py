@@ -200,6 +200,11 @@ def excess_wait_time(spark: SparkSession, tables: str) -> DataFrame:
     return performance.excess_wait_time(_visits(spark, tables))
 
 
+def headway_adherence(spark: SparkSession, tables: str) -> DataFrame:
+    """Share of gaps between consecutive buses within half the scheduled gap, and the bunched and gapped shares."""
+    return performance.headway_adherence(_visits(spark, tables))
+
+
 def headway_regularity(spark: SparkSession, tables: str) -> DataFrame:
     """Scheduled versus actual headways at each route stop."""
     return performance.headway_regularity(_visits(spark, tables))
