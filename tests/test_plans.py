@@ -14,7 +14,8 @@ FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "
 JOBS = ["endpoint_visits", "route_trips", "travel_time_profile", "service_grid", "trip_slot_assignment",
         "on_time_performance", "headway_regularity", "segment_travel_times", "route_delay_percentiles",
         "feed_quality_report", "prediction_error_by_lead_time", "stop_list_reconciliation", "realtime_coverage",
-        "response_failure_rates", "route_scorecard"]
+        "response_failure_rates", "route_scorecard", "buffer_time_index", "excess_wait_time", "headway_adherence",
+        "daily_on_time_trend", "stop_dwell_times"]
 
 
 def _plan(df) -> str:
