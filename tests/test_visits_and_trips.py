@@ -140,3 +140,20 @@ def test_excess_wait_time_cases(spark):
     assert abs(a.excess_wait_sec - (a.actual_wait_sec - 300.0)) < 1e-9
     b = got[("s2", 9)]
     assert b.pairs == 1 and b.scheduled_wait_sec == 300.0 and b.actual_wait_sec is None and b.excess_wait_sec is None
+
+
+def test_headway_adherence_bounds_are_inclusive(spark):
+    from transitlens.operators import performance
+
+    def bus(trip, sched, actual):
+        s = local_ms(f"2025-09-08 {sched}:00")
+        return dict(trip_id=trip, scheduled_arrival_time=s, observed_at=s,
+                    predicted_arrival_time=local_ms(f"2025-09-08 {actual}:00"))
+
+    # Scheduled every 10 minutes; actual gaps 5 (exactly half), 4, 15 (exactly one and a half) and 16 minutes.
+    rows = [bus("a", "08:00", "08:00"), bus("b", "08:10", "08:05"), bus("c", "08:20", "08:09"),
+            bus("d", "08:30", "08:24"), bus("e", "08:40", "08:40")]
+    places, labels, terminals = lookups(spark)
+    v = visits.stop_visits(polls(spark, rows), places, labels, terminals)
+    (r,) = performance.headway_adherence(v).collect()
+    assert (r.pairs, r.adherent_share, r.bunched_share, r.gapped_share) == (4, 0.5, 0.25, 0.25)
