@@ -68,15 +68,19 @@ def heavy_hitters(df: DataFrame, column: str, k: int = 20) -> DataFrame:
     summaries (at most k + 1 rows per partition) are merged by adding the
     counters of each item and cutting at the (k+1)-th largest sum; the
     estimate adds back all partition decrements, so it never undercounts.
-    The merge runs over the small table of summaries only.
+    The merge runs over the small table of summaries only, and the ranking
+    over its k + 1 largest counters.
     """
     items = df.where(F.col(column).isNotNull()).select(F.col(column).cast("string").alias("item"))
     summaries = items.mapInPandas(lambda it: _misra_gries(it, k), "item string, count long, is_decrement boolean")
     merged = summaries.groupBy("is_decrement", "item").agg(F.sum("count").alias("merged"))
+    order = [F.col("merged").desc(), F.col("item").asc()]
+    # The single decrement row, then the k + 1 largest merged counters: one top-(k + 2) over the summaries.
+    small = merged.orderBy(F.col("is_decrement").desc(), *order).limit(k + 2)
     everything = Window.partitionBy()
-    merged = merged.withColumn("_dec", F.sum(F.when(F.col("is_decrement"), F.col("merged"))).over(everything))
-    cand = merged.where(~F.col("is_decrement"))
-    cand = cand.withColumn("_rank", F.row_number().over(Window.orderBy(F.col("merged").desc(), F.col("item").asc())))
+    small = small.withColumn("_dec", F.sum(F.when(F.col("is_decrement"), F.col("merged"))).over(everything))
+    cand = small.where(~F.col("is_decrement"))
+    cand = cand.withColumn("_rank", F.row_number().over(Window.orderBy(*order)))
     cand = cand.withColumn("_cut", F.max(F.when(F.col("_rank") == k + 1, F.col("merged"))).over(everything))
     kept = cand.where((F.col("_rank") <= k) & (F.col("merged") > F.coalesce(F.col("_cut"), F.lit(0))))
     return kept.select(F.col("item").alias(column),
