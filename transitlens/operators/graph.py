@@ -37,6 +37,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return to_min.unionByName(self_to_min).distinct()
 
 
+def _differs(old: DataFrame, new: DataFrame) -> bool:
+    """Whether two distinct edge sets differ: an edge in both has tag sum 3 (one aggregate, combined map-side)."""
+    tagged = old.select("a", "b", F.lit(1).alias("_s")).unionByName(new.select("a", "b", F.lit(2).alias("_s")))
+    return tagged.groupBy("a", "b").agg(F.sum("_s").alias("_s")).where(F.col("_s") != 3).limit(1).count() > 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(node, component, component_size): component is the least node of its connected component.
 
@@ -50,9 +56,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     current = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        changed = _differs(current, nxt)
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("components did not converge")
