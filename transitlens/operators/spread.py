@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions import geo
 from transitlens.operators.lookups import small_side
+from transitlens.plans.storage import shared_root
 
 # Ship this module's Python code with the tasks that run it, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -139,8 +140,10 @@ def farthest_pair_m(points: DataFrame, key: str = "stop_id", piece_points: int =
     piece_schema = (f"{key} string, latitude double, longitude double, _piece long, centre_cos double, "
                     "u double, v double, far boolean")
     vertices = projected.groupBy(key, "_piece").applyInPandas(_hull_piece, piece_schema)
+    # One small row per key, read by both branches below: checkpointed so the hulls are computed once.
+    shared_root(points.sparkSession)
     spread = (vertices.groupBy(key)
-              .applyInPandas(_group_spread(key), f"{key} string, max_offset_m double, exact boolean"))
+              .applyInPandas(_group_spread(key), f"{key} string, max_offset_m double, exact boolean")).checkpoint()
     exact = spread.where(F.col("exact")).select(key, "max_offset_m")
     wide = spread.where(~F.col("exact")).select(key)
     # Keys spanning a quarter circle or more: compare their distinct points directly.
