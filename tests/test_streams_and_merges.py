@@ -171,3 +171,15 @@ def test_change_log_compaction_keeps_the_current_table(spark, scratch_dir):
     assert log.compact(schema, min_batches=1)
     assert log.latest_snapshot()[0] == 2
     assert {tuple(r) for r in log.current(schema).select("k", "v").collect()} == want
+
+
+def test_current_compacts_once_enough_batches_pile_up(spark, scratch_dir):
+    schema = "k string, v long"
+    log = ChangeLog(spark, os.path.join(scratch_dir, "piled"), ["k"])
+    for b in range(3):
+        log.writer()(spark.createDataFrame([("a", b), (f"k{b}", b)], schema), b)
+    want = {("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)}
+    assert {tuple(r) for r in log.current(schema, compact_after=4).collect()} == want
+    assert log.latest_snapshot() is None
+    assert {tuple(r) for r in log.current(schema, compact_after=3).collect()} == want
+    assert log.latest_snapshot()[0] == 2
