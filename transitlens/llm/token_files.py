@@ -16,10 +16,13 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,55 +36,93 @@ SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 1500, 8000
 DICTIONARY_BYTES = 65536
 #: Compressed bytes after which a block ends.
 BLOCK_BYTES = 1 << 20
-#: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+#: Pieces, and words, whose ids a worker remembers.
+REMEMBERED = 800_000
+#: A blank that follows white space.
+AFTER_SPACE = re.compile("[^\\S ] |  ")
 
 BLOCKS = ("part int, block long, dictionary string, bytes_per_id int, doc_ids array<long>, offsets array<long>, "
           "n_tokens array<long>, payload binary")
 _encoders: dict[str, Encoder] = {}
 
 
+#: Byte-level models spell bytes as characters: these as themselves, all others from U+0100 on.
+_PRINTED = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_SPELLING = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+_BLANK, _NEWLINE = chr(_SPELLING[32]), chr(_SPELLING[10])
+
+
 class Encoder:
     """Ids of whole texts by a tokenizer file, as little-endian unsigned integers.
 
     A byte-level tokenizer never joins a blank with what stands before it, so a text
-    can be cut before its single blanks and each different piece encoded once.
+    can be cut before its single blanks and each different piece encoded once. Pieces
+    of Latin letters, digits and signs are cut into the tokenizer's words, and its
+    model is asked once for each of those; other pieces go through the tokenizer whole.
     """
 
+    WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+    PLAIN = re.compile(r"[\n!-~\u00c0-\u024f]+").fullmatch
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(self.tokenizer.to_str())
-        split = spec["pre_tokenizer"] or {}
+        split, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
         self.separable = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                           and not split.get("add_prefix_space") and not spec["normalizer"]
-                          and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in spec["added_tokens"]))
+                          and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added))
+        self.added = [t["content"] for t in added]
         self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, self.dtype).tobytes() for x in found]
 
+    def _word(self, word: str) -> bytes:
+        if word.isascii():  # the quick way for most
+            spelled = word.replace(" ", _BLANK).replace("\n", _NEWLINE)
+        else:
+            spelled = word.encode().decode("latin-1").translate(_SPELLING)
+        tokens = self.model.tokenize(spelled)
+        ids = self.words[word] = array(self.dtype.char, [t.id for t in tokens]).tobytes()
+        return ids
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remember the ids of pieces that follow a blank."""
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        other, words = [], self.words
+        for piece in pieces:
+            if self.PLAIN(piece):
+                self.known[piece] = b"".join([words.get(w) or self._word(w) for w in self.WORDS.findall(f" {piece}")])
+            else:
+                other.append(piece)
+        self.known.update(zip(other, self._encode([f" {p}" for p in other])))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
-        pieces: list[list[str] | None] = []
-        for text in texts:
+        cut, whole = [], []
+        for i, text in enumerate(texts):
             # A blank after white space, or at the start, may belong to a longer run.
-            pieces.append(text.split(" ") if self.separable and text and not re.search(r"(?:\s|^) ", text) else None)
-        whole = [i for i, p in enumerate(pieces) if p is None and texts[i]]
+            if (self.separable and text and not text.startswith(" ") and not AFTER_SPACE.search(text)
+                    and not any(t in text for t in self.added)):
+                cut.append((i, text.split(" ")))
+            elif text:
+                whole.append(i)
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
-        cut = [i for i, p in enumerate(pieces) if p is not None]
+        needed = set().union(*(pieces for _, pieces in cut))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*(pieces[i][1:] for i in cut)).difference(self.known)) if cut else []
-        self.known.update(zip(new, self._encode([f" {p}" for p in new])))
-        known = self.known
-        for i, first in zip(cut, self._encode([pieces[i][0] for i in cut])):
-            out[i] = first + b"".join([known[p] for p in pieces[i][1:]])
+        self._learn(needed.difference(self.known))
+        for (i, pieces), first in zip(cut, self._encode([pieces[0] for _, pieces in cut])):
+            out[i] = first + b"".join(map(self.known.__getitem__, islice(pieces, 1, None)))
         return out
 
 
