@@ -21,10 +21,10 @@ from transitlens.llm.tables import read
 
 PIVOTS = 256
 #: Nearest pivots that represent a vector.
-PLACES = 24
+PLACES = 128
 BLOCK_ROWS = 8192
 #: Share of a block's rows that are ranked again, and their least number.
-RANKED_SHARE, LEAST_RANKED = 0.12, 400
+RANKED_SHARE, LEAST_RANKED = 0.15, 1000
 
 
 def usable(vectors: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 One model is learnt from texts labelled toxic, one from ordinary ones. Both see up to four
 characters before each, from the start of the word on. Where a class has seen too little,
 both fall back on the same counts: how many different characters stand before a sequence
-anywhere in the corpus. A text's score compares its log-likelihoods in the two models,
-each per character, and is turned into a probability on the labelled texts.
+anywhere in the corpus. The log-likelihoods of each word in the two models are compared;
+what clearly speaks for the toxic one is summed up over the text and divided by its number
+of words. A part of the labelled texts, from which the models don't learn, turns that into a
+probability.
 
 The difference that each sequence of characters makes is kept in a table of fixed size, so
 what is sent to the tasks doesn't grow with the corpus.
@@ -26,8 +28,10 @@ ORDER = 5
 DISCOUNT = 0.75
 #: Entries of the table that tasks hold (4 bytes each).
 TABLE = 1 << 22
-#: Most that one word can add or take away, as a random string tells nothing.
-WORD_LIMIT = 20.0
+#: Log-likelihood difference of a word that may be chance, and the most that one word can add to it.
+CHANCE, WORD_LIMIT = 2.0, 20.0
+#: One in so many labelled texts is kept for the probability.
+FIT_SHARE = 5
 #: Bins over the scores, to which the probability is fitted.
 BINS = 400
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -110,16 +114,22 @@ def learn(texts: DataFrame, size: int = TABLE) -> np.ndarray:
         before[n] = longer.groupBy(_rest(F.col("sequence"), n).alias("sequence")).agg(F.count("*").alias("n"))
         longer = before[n].select("sequence")
     shared = before[1].withColumn("p", F.col("n") / F.sum("n").over(Window.partitionBy()))  # one row for each byte
-    every = shared.select(F.lit(1).alias("length"), "sequence", "p")
-    for n in range(2, ORDER):
-        lower = shared.select(F.col("sequence").alias("rest"), F.col("p").alias("lower"))
-        shared = before[n].withColumn("rest", _rest(F.col("sequence"), n - 1)).join(lower, "rest")
-        shared = shared.select("sequence", _backed_off("n", F.col("lower")).alias("p")).checkpoint()
-        every = every.union(shared.select(F.lit(n).alias("length"), "sequence", "p"))
+    lower = lambda table, n: table.select(F.lit(n).alias("shorter"), F.col("sequence").alias("rest"), F.col("p").alias("p_toxic"), F.col("p").alias("p_ordinary"))
+    every = lower(shared, 1)
+    for n in range(2, ORDER - 1):
+        shared = before[n].withColumn("rest", _rest(F.col("sequence"), n - 1)).join(lower(shared, n - 1), "rest")
+        shared = shared.select("sequence", _backed_off("n", F.col("p_toxic")).alias("p")).checkpoint()
+        every = every.union(lower(shared, n))
+    # Each class has counts of its own for the two longest kinds of sequences.
+    by_class = [_backed_off(c, F.col(f"p_{c}")).alias(f"p_{c}") for c in ("toxic", "ordinary")]
+    inner = counts.where(F.col("length") == ORDER).groupBy(_rest(F.col("sequence"), ORDER - 1).alias("sequence")).agg(
+        F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+    inner = inner.withColumn("rest", _rest(F.col("sequence"), ORDER - 2)).join(lower(shared, ORDER - 2), "rest")
+    every = every.union(inner.select(F.lit(ORDER - 1), F.col("sequence").alias("rest"), *by_class))
     rest = F.coalesce(*(F.when(F.col("length") == n, _rest(F.col("sequence"), n - 1)) for n in range(2, ORDER + 1)))
-    both = counts.withColumns({"rest": rest, "shorter": F.col("length") - 1}).join(
-        every.select(F.col("sequence").alias("rest"), F.col("length").alias("shorter"), F.col("p").alias("lower")), ["rest", "shorter"])
-    difference = F.log(_backed_off("toxic", F.col("lower"))) - F.log(_backed_off("ordinary", F.col("lower")))
+    both = counts.withColumns({"rest": rest, "shorter": F.col("length") - 1}).join(every, ["rest", "shorter"]).select(
+        "sequence", "toxic", "ordinary", *by_class)
+    difference = F.log("p_toxic") - F.log("p_ordinary")
     weight = F.col("toxic") + F.col("ordinary") + 1
     entries = both.select("sequence", weight.alias("weight"), difference.alias("difference")).mapInArrow(
         _entries(size), "entry int, weight double, weighted double")
@@ -141,47 +151,43 @@ def _entries(size: int):
 
 
 def compare(texts: DataFrame, table: np.ndarray) -> DataFrame:
-    """(doc_id, toxic, difference) for each row of `texts`: log-likelihoods per character, toxic minus ordinary."""
+    """(doc_id, toxic, evidence) for each row of `texts`: the logarithm of what speaks for the toxic model, per word."""
     sent = texts.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         for batch in batches:
-            differences = []
+            evidence = []
             for part in words.words(batch.column(2), words.ALPHANUMERIC):
-                total = np.zeros(len(part.first))
+                total = np.zeros(len(part.first) - 1)
                 if len(part.hashes):
                     packed, first = sequences(part)
                     word = np.add.reduceat(table[words.mix(packed) % np.uint64(len(table))], first)
-                    np.cumsum(np.clip(word, -WORD_LIMIT, WORD_LIMIT), out=(sums := np.zeros(len(word) + 1))[1:])
-                    characters = np.append(first, len(packed))[part.first]
-                    total[:-1] = np.diff(sums[part.first]) / np.maximum(1, np.diff(characters))
-                differences.append(total[:-1])
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0), *differences]))],
-                                             ["doc_id", "toxic", "difference"])
+                    np.cumsum(np.clip(word - CHANCE, 0, WORD_LIMIT), out=(sums := np.zeros(len(word) + 1))[1:])
+                    total = np.diff(sums[part.first]) / np.maximum(1, np.diff(part.first))
+                evidence.append(np.log(total + 1e-3))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0), *evidence]))],
+                                             ["doc_id", "toxic", "evidence"])
 
     return texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
-        score, "doc_id long, toxic int, difference double")
+        score, "doc_id long, toxic int, evidence double")
 
 
 def fit_probability(compared: DataFrame) -> tuple[float, float]:
-    """Slope and offset of the logistic curve through the labelled rows, each class weighing the same."""
+    """Slope and offset of the logistic curve through the labelled rows of `compared`."""
     known = compared.where("toxic is not null")
-    low, high = known.agg(F.min("difference"), F.max("difference")).first()
+    low, high = known.agg(F.min("evidence"), F.max("evidence")).first()
     if low is None or low == high:
-        return 1.0, 0.0
-    at = F.least(F.floor((F.col("difference") - low) / (high - low) * BINS), F.lit(BINS - 1))
-    rows = known.groupBy(at.alias("bin"), "toxic").agg(F.count("*").alias("n"), F.avg("difference").alias("x")).collect()
+        return 1.0, -1.0
+    at = F.least(F.floor((F.col("evidence") - low) / (high - low) * BINS), F.lit(BINS - 1))
+    rows = known.groupBy(at.alias("bin"), "toxic").agg(F.count("*").alias("n"), F.avg("evidence").alias("x")).collect()
     x, y, n = (np.array([r[c] for r in rows], float) for c in ("x", "toxic", "n"))
-    if len(set(y)) < 2:
-        return 1.0, 0.0
-    n /= np.where(y == 1, n[y == 1].sum(), n[y == 0].sum())
     centre, scale = np.average(x, weights=n), np.sqrt(np.cov(x, aweights=n, ddof=0)) or 1.0
     design, beta = np.stack([(x - centre) / scale, np.ones_like(x)], 1), np.zeros(2)
     for _ in range(50):  # Newton steps, with a small penalty that keeps the slope finite
         p = 1 / (1 + np.exp(-design @ beta))
-        hessian = design.T @ (design * (n * p * (1 - p))[:, None]) + 1e-3 * np.eye(2)
-        beta += np.linalg.solve(hessian, design.T @ (n * (y - p)) - 1e-3 * beta)
+        hessian = design.T @ (design * (n * p * (1 - p))[:, None]) + 0.1 * np.eye(2)
+        beta += np.linalg.solve(hessian, design.T @ (n * (y - p)) - 0.1 * beta)
     return beta[0] / scale, beta[1] - beta[0] * centre / scale
 
 
@@ -197,9 +203,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFram
     known = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     learnt = F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", "text").join(broadcast_up_to(known), "doc_id", "left").withColumn("toxic", F.when(learnt, F.col("toxic")))
-    compared = compare(texts, learn(texts)).checkpoint()
-    slope, offset = fit_probability(compared)
-    score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("difference") + F.lit(offset))))
+    fits = F.pmod(F.xxhash64("doc_id"), F.lit(FIT_SHARE)) == 0
+    compared = compare(texts, learn(texts.withColumn("toxic", F.when(~fits, F.col("toxic"))))).checkpoint()
+    slope, offset = fit_probability(compared.where(fits))
+    score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))
     return compared.select("doc_id", (~learnt).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
 
 
