@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import tempfile
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from tests.compare import assert_same_rows, duck
 from transitlens.plans import jobs, merge, statements, refresh, storage
@@ -75,23 +79,23 @@ def test_merge_twice_changes_nothing(spark, data_dir, scratch_dir):
 
 def test_refresh_resumes_after_a_stop(spark, data_dir, scratch_dir, monkeypatch):
     tables = os.path.join(data_dir, "sf0.001")
-    out = os.path.join(scratch_dir, "refresh")
+    out = refresh.run_folder(spark, tables, scratch_dir, None)
 
     def stopped(*args, **kwargs):
         raise RuntimeError("stopped for the test")
 
     monkeypatch.setattr(refresh.departures, "suggest_departures", stopped)
     try:
-        refresh.run(spark, tables, out)
+        refresh.run(spark, tables, scratch_dir)
     except Exception as e:
         assert "stopped for the test" in str(e)
     assert storage.committed_attempt(spark, f"{out}/trips") is not None
     assert storage.committed_attempt(spark, f"{out}/suggestions") is None
     monkeypatch.undo()
-    resumed = refresh.run(spark, tables, out)
+    resumed = refresh.run(spark, tables, scratch_dir)
     assert_same_rows(resumed, duck(tables), statements.statement("reliability_refresh"))
     attempts = {s: storage.committed_attempt(spark, f"{out}/{s}") for s in refresh.STAGES}
-    again = refresh.run(spark, tables, out)
+    again = refresh.run(spark, tables, scratch_dir)
     assert {s: storage.committed_attempt(spark, f"{out}/{s}") for s in refresh.STAGES} == attempts
     assert again.count() == resumed.count()
 
@@ -113,42 +117,102 @@ def test_trip_pairing_stream_emits_settled_runs_once(spark, data_dir, scratch_di
     schema = trips.route_trips(jobs._visits(spark, tables)).select(*trips.TRIP_COLUMNS).schema.add("batch_id", "long")
     emitted = runs.all_rows(schema).select(*trips.TRIP_COLUMNS)
     assert emitted.count() == emitted.dropDuplicates(list(ps.RUN_KEY)).count()
-    v = jobs._visits(spark, tables)
-    stops = v.where(ps.settled(F.col("number_of_stops_away"), F.col("distance_from_stop"))).select(
-        F.col("route_id").alias("_r"), F.col("trip_id").alias("_trip"), F.col("trip_headsign").alias("_h"),
-        F.col("stop_id").alias("_s"), F.col("scheduled_arrival").alias("_t"))
-    batch = trips.route_trips(v)
-    same = ((F.col("route_id") == F.col("_r")) & (F.col("trip_id") == F.col("_trip"))
-            & (F.col("trip_headsign") == F.col("_h")) & (F.col("end_stop_id") == F.col("_s"))
-            & (F.col("scheduled_end") == F.col("_t")))
-    expected = batch.join(stops, same, "left_semi")
+    # Every run is emitted whose Stop visit a poll saw passed, or whose expected end lies over half an hour back.
+    polls = spark.read.parquet(os.path.join(tables, "arrival_polls.parquet"))
+    feed_end = polls.agg((F.max("observed_at") / 1000 - 7 * 3600)).first()[0]
+    end = F.unix_seconds(F.greatest("scheduled_end", "actual_end").cast("string").cast("timestamp"))
+    batch = trips.route_trips(jobs._visits(spark, tables))
+    utc = spark.sql("select unix_seconds(timestamp'2025-09-08 00:00:00') - 1757289600").first()[0]
+    over = batch.where(end - utc + ps.GRACE_SEC <= feed_end)
     key = list(ps.RUN_KEY)
-    extra = emitted.select(*key).exceptAll(expected.select(*key)).count()
-    missing = expected.select(*key).exceptAll(emitted.select(*key)).count()
-    # Every run whose Stop is settled is emitted.  A run is emitted once and never taken back, so a late
-    # visit that re-pairs its trip afterwards leaves an emitted run the batch pairing no longer has.
-    assert missing == 0
-    assert extra <= 0.25 * expected.count()
+    assert over.count() >= 0.9 * batch.count()
+    assert over.select(*key).exceptAll(emitted.select(*key)).count() == 0
+    # A run is never taken back, so a late visit that re-pairs its trip afterwards leaves the earlier run behind.
+    assert emitted.select(*key).exceptAll(batch.select(*key)).count() <= 0.25 * batch.count()
 
 
-def test_alerts_are_emitted_once(spark, data_dir, scratch_dir):
-    from pyspark.sql import functions as F
+def test_alerts_are_raised_per_batch_and_once(spark, data_dir, scratch_dir):
     tables = os.path.join(data_dir, "odd")
-    key = ["route_id", "window_start"]
-    seen = ChangeLog(spark, os.path.join(scratch_dir, "visits"), key)
-    late = ChangeLog(spark, os.path.join(scratch_dir, "late"), key)
-    emitted = ChangeLog(spark, os.path.join(scratch_dir, "alerts"), key)
-    dev = F.col("schedule_deviation")
-    for _ in range(2):
-        src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
-        ps.run_to_end(ps.distinct_visit_count_stream(src, dev.isNotNull(), seen, os.path.join(scratch_dir, "ck1")))
-        src = ps.poll_stream(spark, tables, "arrival_polls.parquet")
-        ps.run_to_end(ps.distinct_visit_count_stream(src, dev > ps.LATE_SEC, late, os.path.join(scratch_dir, "ck2")))
-        alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA), late.current(ps.ALERT_COUNT_SCHEMA))
-        ps.record_new_alerts(spark, alerts, emitted, len(emitted.committed_batches()))
-    log = spark.read.parquet(*emitted.committed_batches())
-    assert log.count() == alerts.count() == log.select(*key).distinct().count()
+    landing = os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    seen = ChangeLog(spark, os.path.join(scratch_dir, "visits"), ps.WINDOW_VISIT_KEY)
+    emitted = ChangeLog(spark, os.path.join(scratch_dir, "alerts"), ps.DELAY_WINDOW_KEY)
+    raised = []
+    for files in (1, 3):  # a restart from the checkpoint
+        _land(os.path.join(tables, "arrival_polls.parquet"), landing, 3, first=files, reverse=False)
+        ps.run_to_end(ps.late_alerts_stream(ps.poll_stream(spark, landing, max_files_per_trigger=1), seen, emitted,
+                                            os.path.join(scratch_dir, "ck")))
+        raised.append(spark.read.parquet(*emitted.committed_batches()))
+    alerts = ps.late_alerts(seen.current(ps.WINDOW_VISIT_SCHEMA))
     assert_same_rows(alerts, duck(tables), statements.statement("stream_late_alerts"))
+    key = list(ps.DELAY_WINDOW_KEY)
+    assert 0 < raised[0].count() < raised[1].count() == raised[1].select(*key).distinct().count()
+    assert alerts.select(*key).exceptAll(raised[1].select(*key)).count() == 0
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, data_dir):
+    """The smallest feed with the streamed tables as folders: two newer files, then one a month older."""
+    source, folder = os.path.join(data_dir, "sf0.001"), tempfile.mkdtemp(prefix="transitlens-parts-")
+    for name in os.listdir(source):
+        if name not in ("arrival_polls.parquet", "arrival_responses.parquet"):
+            os.symlink(os.path.join(source, name), os.path.join(folder, name))
+    month = 30 * 86400
+    polls, responses = (pq.read_table(os.path.join(source, f"{n}.parquet")) for n in ("arrival_polls", "arrival_responses"))
+    older = {c: pc.subtract(polls[c], month * 1000) for c in ("observed_at", "scheduled_arrival_time", "scheduled_departure_time")}
+    old_polls = polls
+    for c, values in older.items():
+        old_polls = old_polls.set_column(polls.schema.get_field_index(c), c, values)
+    at = responses.schema.get_field_index("requested_at")
+    old_responses = responses.set_column(at, responses.schema.field(at), pc.subtract(responses["requested_at"], dt.timedelta(seconds=month)).cast(responses.schema.field(at).type))
+    old_responses = old_responses.set_column(0, "response_id", pc.add(responses["response_id"], 1_000_000))
+    for name, new, old in (("arrival_polls", polls, old_polls), ("arrival_responses", responses, old_responses)):
+        target = os.path.join(folder, f"{name}.parquet")
+        os.makedirs(target)
+        half = new.num_rows // 2
+        for i, part in enumerate((new.slice(0, half), new.slice(half), old)):
+            pq.write_table(part, os.path.join(target, f"part-{i}.parquet"))
+            os.utime(os.path.join(target, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    return folder
+
+
+def test_streams_read_folders_and_keep_old_rows(spark, in_parts, monkeypatch):
+    one_file = ps.poll_stream
+    monkeypatch.setattr(ps, "poll_stream", lambda spark, path: one_file(spark, path, max_files_per_trigger=1))
+    quality, batch = jobs.stream_feed_quality(spark, in_parts), jobs.feed_quality_report(spark, in_parts)
+    assert batch.count() > 0 and quality.select(batch.columns).exceptAll(batch).count() == batch.exceptAll(quality.select(batch.columns)).count() == 0
+    columns = ["response_id", "observed_at", "trip_id", "stop_id", "scheduled_arrival_time"]
+    records, all_records = jobs.ingest_responses_stream(spark, in_parts), jobs.ingest_arrival_responses(spark, in_parts)
+    assert records.select(columns).exceptAll(all_records.select(columns)).count() == 0
+    assert records.count() == all_records.count() > 0
+    distinct = jobs.stream_dedupe_polls(spark, in_parts)
+    assert distinct.count() == jobs.dedupe_arrival_polls(spark, in_parts).count()
+
+
+def test_refresh_follows_a_changed_feed(spark, data_dir, in_parts, scratch_dir):
+    first = refresh.run_folder(spark, in_parts, scratch_dir, None)
+    assert first == refresh.run_folder(spark, in_parts, scratch_dir, None)
+    assert first != refresh.run_folder(spark, in_parts, scratch_dir, ["1_100045"])
+    part = os.path.join(in_parts, "arrival_polls.parquet", "part-9.parquet")
+    pq.write_table(pq.read_table(os.path.join(data_dir, "sf0.001", "arrival_polls.parquet")).slice(0, 10), part)
+    assert first != refresh.run_folder(spark, in_parts, scratch_dir, None)
+
+
+def test_partitioned_writes_make_few_files(spark, scratch_dir):
+    rows = spark.range(0, 20_000, numPartitions=40).selectExpr("id", "cast(id % 7 as int) as day")
+    path = storage.write_table(rows, os.path.join(scratch_dir, "by_day"), ["day"])
+    days = [d for d in os.listdir(path) if d.startswith("day=")]
+    assert len(days) == 7
+    assert all(len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) <= 2 for d in days)
+
+
+def test_jobs_for_chosen_routes(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    every = jobs.route_trips(spark, tables)
+    route = every.groupBy("route_id").count().orderBy("count", "route_id").first().route_id
+    chosen = jobs.route_trips(spark, tables, routes=[route])
+    assert chosen.count() == every.where(every.route_id == route).count() > 0
+    assert f"EqualTo(route_id,{route})" in chosen._jdf.queryExecution().toString() or f"In(route_id, [{route}])" in chosen._jdf.queryExecution().toString()
 
 
 def test_change_log_compaction_keeps_the_current_table(spark, scratch_dir):

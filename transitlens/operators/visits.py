@@ -100,17 +100,6 @@ def stop_visits(polls: DataFrame, stop_places: DataFrame, route_labels: DataFram
     return label_visits(localize(best), route_labels, route_terminals, stop_places).select(*VISIT_COLUMNS)
 
 
-def within_route_extent(visits: DataFrame, extent: DataFrame) -> DataFrame:
-    """Visits whose latitude lies inside their route's [start_lat, end_lat], inclusive.
-
-    `extent` has one row per route (route_id, start_lat, end_lat), so this is
-    an equi-join on route with a range condition, executed as a semi join.
-    """
-    e = small_side(extent.select(F.col("route_id").alias("_r"), "start_lat", "end_lat"))
-    cond = (F.col("route_id") == F.col("_r")) & F.col("latitude").between(F.col("start_lat"), F.col("end_lat"))
-    return visits.join(e, cond, "left_semi")
-
-
 POSITION_ORDER = ("trip_headsign", "direction", "trip_id", "scheduled_arrival", "stop_sequence", "stop_id")
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions import clock
-from transitlens.operators import departures, performance, profile, quality, risk, sketches, slots, trips, visits
+from transitlens.operators import departures, performance, profile, quality, rides, risk, sketches, slots, trips, visits
 from transitlens.operators.lookups import small_side
 from transitlens.plans import storage
 from transitlens.sources import export, responses, stop_lists
-from transitlens.sources.tables import POLL_FIELDS, FeedTables
+from transitlens.sources.tables import POLL_FIELDS, FeedTables, stream_path
 from transitlens.streaming.changelog import COMPACT_AFTER_BATCHES
 
 
@@ -34,6 +34,11 @@ def _materialize(spark: SparkSession, df: DataFrame, job: str, name: str,
     return storage.read_written(spark, path, df.columns)
 
 
+def _stored_visits(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None) -> DataFrame:
+    """The stop visits written as a table, for jobs that read them more than once."""
+    return _materialize(spark, _visits(spark, tables, routes), job, "visits")
+
+
 def _trips(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None) -> DataFrame:
     return _materialize(spark, trips.route_trips(_visits(spark, tables, routes)), job, "trips")
 
@@ -48,37 +53,37 @@ def stop_visits(spark: SparkSession, tables: str, routes: Sequence[str] | None =
     return storage.read_written(spark, path, list(visits.VISIT_COLUMNS))
 
 
-def endpoint_visits(spark: SparkSession, tables: str) -> DataFrame:
+def endpoint_visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Located Start and Stop visits of each route, numbered in trip order."""
-    return visits.endpoint_visits(_visits(spark, tables))
+    return visits.endpoint_visits(_stored_visits(spark, tables, "endpoint_visits", routes))
 
 
-def route_trips(spark: SparkSession, tables: str) -> DataFrame:
+def route_trips(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Start-to-stop runs with durations, deviations and day type."""
-    return trips.route_trips(_visits(spark, tables)).select(*trips.TRIP_COLUMNS)
+    return trips.route_trips(_visits(spark, tables, routes)).select(*trips.TRIP_COLUMNS)
 
 
-def trip_slot_assignment(spark: SparkSession, tables: str) -> DataFrame:
+def trip_slot_assignment(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Each run in every half-hour week slot whose one-hour window holds its scheduled end."""
-    return slots.trip_slot_assignment(trips.route_trips(_visits(spark, tables)))
+    return slots.trip_slot_assignment(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def service_grid(spark: SparkSession, tables: str) -> DataFrame:
+def service_grid(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Every route direction with runs x day of week x day slot."""
     t = FeedTables(spark, tables)
-    return slots.service_grid(trips.route_trips(_visits(spark, tables)), t.day_slots)
+    return slots.service_grid(trips.route_trips(_visits(spark, tables, routes)), t.day_slots)
 
 
-def travel_time_profile(spark: SparkSession, tables: str) -> DataFrame:
+def travel_time_profile(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Dense smoothed mean run time by route, direction, day type and slot."""
     t = FeedTables(spark, tables)
-    return profile.travel_time_profile(trips.route_trips(_visits(spark, tables)), t.day_slots)
+    return profile.travel_time_profile(trips.route_trips(_visits(spark, tables, routes)), t.day_slots)
 
 
-def service_timetable(spark: SparkSession, tables: str) -> DataFrame:
+def service_timetable(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Distinct scheduled runs as times of day, day type from the service calendar."""
     t = FeedTables(spark, tables)
-    runs = trips.route_trips(_visits(spark, tables))
+    runs = trips.route_trips(_visits(spark, tables, routes))
     cal = t.service_days.select(F.col("service_date").alias("_date"), F.col("day_of_week").alias("_dow"))
     joined = runs.join(small_side(cal), F.to_date("scheduled_start") == F.col("_date"), "left")
     return joined.select(
@@ -91,133 +96,138 @@ def service_timetable(spark: SparkSession, tables: str) -> DataFrame:
     ).distinct()
 
 
-def _suggestions(spark: SparkSession, tables: str, job: str) -> tuple[DataFrame, DataFrame]:
+def _suggestions(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     t = FeedTables(spark, tables)
-    runs = _trips(spark, tables, job)
+    runs = _trips(spark, tables, job, routes)
     prof = profile.travel_time_profile(runs, t.day_slots)
     sugg = _materialize(spark, departures.suggest_departures(prof, runs), job, "suggestions")
     return sugg, runs
 
 
-def suggest_departures(spark: SparkSession, tables: str) -> DataFrame:
+def suggest_departures(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Latest-leaving scheduled bus per target slot, route, direction and day type."""
-    sugg, _ = _suggestions(spark, tables, "suggest_departures")
+    sugg, _ = _suggestions(spark, tables, "suggest_departures", routes)
     return sugg
 
 
-def departure_outcomes(spark: SparkSession, tables: str) -> DataFrame:
+def departure_outcomes(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Every observed arrival of every suggested bus, scored against its slot."""
-    sugg, runs = _suggestions(spark, tables, "departure_outcomes")
+    sugg, runs = _suggestions(spark, tables, "departure_outcomes", routes)
     return risk.departure_outcomes(sugg, runs)
 
 
-def lateness_risk(spark: SparkSession, tables: str) -> DataFrame:
-    """Late counts and fraction per suggestion and risk label; the risk table is written."""
-    sugg, runs = _suggestions(spark, tables, "lateness_risk")
-    out = risk.lateness_risk(sugg, runs)
+def lateness_risk(spark: SparkSession, tables: str, routes: Sequence[str] | None = None,
+                  count: str = "specified") -> DataFrame:
+    """Late counts and fraction per suggestion and risk label; the risk table is written.
+
+    `count` chooses which late arrivals a band counts (see `risk.band_conditions`).
+    """
+    sugg, runs = _suggestions(spark, tables, "lateness_risk", routes)
+    out = risk.lateness_risk(sugg, runs, count)
     path = storage.write_table(out, f"{storage.new_run_folder(spark, 'lateness_risk')}/risk")
     return storage.read_written(spark, path, list(risk.RISK_COLUMNS))
 
 
-def lateness_risk_tolerance(spark: SparkSession, tables: str) -> DataFrame:
+def lateness_risk_tolerance(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Suggested buses at least 15 or 20 minutes late, per suggestion."""
-    sugg, runs = _suggestions(spark, tables, "lateness_risk_tolerance")
+    sugg, runs = _suggestions(spark, tables, "lateness_risk_tolerance", routes)
     return risk.lateness_risk_tolerance(sugg, runs)
 
 
 # ---------------------------------------------------------------- run and visit summaries
 
 
-
-def on_time_performance(spark: SparkSession, tables: str) -> DataFrame:
+def on_time_performance(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Share of runs on time at the final terminal (60 s early to 300 s late)."""
-    return performance.on_time_performance(trips.route_trips(_visits(spark, tables)))
+    return performance.on_time_performance(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def delay_growth_by_route(spark: SparkSession, tables: str) -> DataFrame:
+def delay_growth_by_route(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Delay gained between start and stop terminal per route, direction and day type."""
-    return performance.delay_growth(trips.route_trips(_visits(spark, tables)))
+    return performance.delay_growth(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def route_direction_durations(spark: SparkSession, tables: str) -> DataFrame:
+def route_direction_durations(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Mean scheduled and actual run time and terminal deviations per route direction."""
-    return performance.route_direction_durations(trips.route_trips(_visits(spark, tables)))
+    return performance.route_direction_durations(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def terminal_usage(spark: SparkSession, tables: str) -> DataFrame:
+def terminal_usage(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """How often runs end at each terminal of a route direction."""
-    return performance.terminal_usage(trips.route_trips(_visits(spark, tables)))
+    return performance.terminal_usage(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def day_type_comparison(spark: SparkSession, tables: str) -> DataFrame:
+def day_type_comparison(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Mean run time on weekdays, Saturdays and Sundays side by side."""
-    return performance.day_type_comparison(trips.route_trips(_visits(spark, tables)))
+    return performance.day_type_comparison(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def worst_trips_top_k(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+def worst_trips_top_k(spark: SparkSession, tables: str, k: int = 10,
+                      routes: Sequence[str] | None = None) -> DataFrame:
     """The k most delayed runs of each route at the final terminal."""
-    return performance.worst_trips(trips.route_trips(_visits(spark, tables)), k)
+    return performance.worst_trips(trips.route_trips(_visits(spark, tables, routes)), k)
 
 
-def stop_delay_by_hour(spark: SparkSession, tables: str) -> DataFrame:
+def stop_delay_by_hour(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Mean and worst deviation per route stop, day type and hour."""
-    return performance.stop_delay_by_hour(_visits(spark, tables))
+    return performance.stop_delay_by_hour(_visits(spark, tables, routes))
 
 
-def slot_delay_heatmap(spark: SparkSession, tables: str) -> DataFrame:
+def slot_delay_heatmap(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Mean deviation and late share per route, weekday and half hour."""
-    return performance.slot_delay_heatmap(_visits(spark, tables))
+    return performance.slot_delay_heatmap(_visits(spark, tables, routes))
 
 
-def delay_by_stop_sequence(spark: SparkSession, tables: str) -> DataFrame:
+def delay_by_stop_sequence(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Mean deviation at each stop position of each route and headsign."""
-    return performance.delay_by_stop_sequence(_visits(spark, tables))
+    return performance.delay_by_stop_sequence(_visits(spark, tables, routes))
 
 
-def busiest_stops(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+def busiest_stops(spark: SparkSession, tables: str, k: int = 20, routes: Sequence[str] | None = None) -> DataFrame:
     """The k stops with the most observed visits."""
     t = FeedTables(spark, tables)
-    return performance.busiest_stops(_visits(spark, tables), t.stop_places, k)
+    return performance.busiest_stops(_visits(spark, tables, routes), t.stop_places, k)
 
 
-def trip_completeness(spark: SparkSession, tables: str) -> DataFrame:
+def trip_completeness(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Observed stops of each run per service day."""
-    return performance.trip_completeness(_visits(spark, tables))
+    return performance.trip_completeness(_visits(spark, tables, routes))
 
 
-def route_delay_percentiles(spark: SparkSession, tables: str) -> DataFrame:
+def route_delay_percentiles(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Exact nearest-rank median, 90th and 95th percentile of deviation per route."""
-    return performance.route_delay_percentiles(_visits(spark, tables))
+    return performance.route_delay_percentiles(_visits(spark, tables, routes))
 
 
-def buffer_time_index(spark: SparkSession, tables: str) -> DataFrame:
+def buffer_time_index(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Extra time to allow (95th percentile against mean run time) per route direction, day type and start slot."""
-    return performance.buffer_time_index(trips.route_trips(_visits(spark, tables)))
+    return performance.buffer_time_index(trips.route_trips(_visits(spark, tables, routes)))
 
 
-def excess_wait_time(spark: SparkSession, tables: str) -> DataFrame:
+def excess_wait_time(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Mean rider wait from actual against scheduled gaps per route stop, headsign and hour."""
-    return performance.excess_wait_time(_visits(spark, tables))
+    return performance.excess_wait_time(_visits(spark, tables, routes))
 
 
-def headway_adherence(spark: SparkSession, tables: str) -> DataFrame:
+def headway_adherence(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Share of gaps between consecutive buses within half the scheduled gap, and the bunched and gapped shares."""
-    return performance.headway_adherence(_visits(spark, tables))
+    return performance.headway_adherence(_visits(spark, tables, routes))
 
 
-def headway_regularity(spark: SparkSession, tables: str) -> DataFrame:
+def headway_regularity(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Scheduled versus actual headways at each route stop."""
-    return performance.headway_regularity(_visits(spark, tables))
+    return performance.headway_regularity(_visits(spark, tables, routes))
 
 
-def bus_bunching_events(spark: SparkSession, tables: str, ratio: float = performance.BUNCHING_RATIO) -> DataFrame:
+def bus_bunching_events(spark: SparkSession, tables: str, ratio: float = performance.BUNCHING_RATIO,
+                        routes: Sequence[str] | None = None) -> DataFrame:
     """Consecutive buses arriving far closer together than scheduled."""
-    return performance.bus_bunching(_visits(spark, tables), ratio)
+    return performance.bus_bunching(_visits(spark, tables, routes), ratio)
 
 
-def segment_travel_times(spark: SparkSession, tables: str) -> DataFrame:
+def segment_travel_times(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Scheduled and actual travel time between consecutive stops of each route."""
-    return performance.segment_travel_times(_visits(spark, tables))
+    return performance.segment_travel_times(_visits(spark, tables, routes))
 
 
 def realtime_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -225,10 +235,10 @@ def realtime_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return performance.realtime_coverage(FeedTables(spark, tables).arrival_polls)
 
 
-def route_scorecard(spark: SparkSession, tables: str) -> DataFrame:
+def route_scorecard(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """One summary row per route."""
     t = FeedTables(spark, tables)
-    return performance.route_scorecard(t.arrival_polls, trips.route_trips(_visits(spark, tables)), t.route_labels)
+    return performance.route_scorecard(t.arrival_polls, trips.route_trips(_visits(spark, tables, routes)), t.route_labels)
 
 
 # ---------------------------------------------------------------- feed quality
@@ -294,11 +304,13 @@ def ingest_arrival_responses(spark: SparkSession, tables: str) -> DataFrame:
     Records are written partitioned by local scheduled date, quarantined
     responses as their own table.
     """
-    recs, bad = responses.ingest_responses(FeedTables(spark, tables).arrival_responses)
     run = storage.new_run_folder(spark, "ingest_arrival_responses")
-    dated = recs.withColumn("scheduled_date", clock.local_date(clock.local_seconds("scheduled_arrival_time")))
+    # The bodies are parsed once; records and quarantine are read from the result.
+    parsed = responses.parse_bodies(responses.distinct_responses(FeedTables(spark, tables).arrival_responses))
+    parsed = storage.read_written(spark, storage.write_table(parsed, f"{run}/responses"))
+    dated = responses.arrival_records(parsed).select(*responses.POLL_RECORD_COLUMNS).withColumn("scheduled_date", clock.local_date(clock.local_seconds("scheduled_arrival_time")))
     storage.write_table(dated, f"{run}/polls", ["scheduled_date"])
-    storage.write_table(bad, f"{run}/quarantine")
+    storage.write_table(responses.quarantine(parsed), f"{run}/quarantine")
     return storage.read_written(spark, f"{run}/polls", list(responses.POLL_RECORD_COLUMNS))
 
 
@@ -346,19 +358,19 @@ def ingest_agency_stop_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- exports
 
-def export_profile_csv(spark: SparkSession, tables: str) -> DataFrame:
+def export_profile_csv(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Profile with the slot as text, written as one headed CSV sorted by route, direction, slot."""
     t = FeedTables(spark, tables)
-    prof = profile.travel_time_profile(_trips(spark, tables, "export_profile_csv"), t.day_slots)
+    prof = profile.travel_time_profile(_trips(spark, tables, "export_profile_csv", routes), t.day_slots)
     path = export.write_profile_csv(prof, f"{storage.new_run_folder(spark, 'export_profile_csv')}/profile_csv")
     return spark.read.schema(
         "route_id string, route_direction int, day_type string, slot_tod int, slot_time string, slot_hhmm int, "
         "trip_headsign string, scheduled_avg double, actual_avg double").options(**export.CSV_OPTIONS).csv(path)
 
 
-def export_trips_csv(spark: SparkSession, tables: str) -> DataFrame:
+def export_trips_csv(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """All runs written as a headed CSV ordered by direction and scheduled start."""
-    runs = _trips(spark, tables, "export_trips_csv")
+    runs = _trips(spark, tables, "export_trips_csv", routes)
     cols = ["route_id", "trip_id", "trip_headsign", "route_direction", "start_stop_id", "end_stop_id",
             "scheduled_start", "scheduled_end", "actual_start", "actual_end", "scheduled_min", "actual_min",
             "day_type"]
@@ -368,9 +380,9 @@ def export_trips_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- approximate summaries
 
-def approx_route_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_route_delay_quantiles(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Approximate median, 90th and 95th percentile of deviation per route, one pass."""
-    q = sketches.approx_quantiles(_visits(spark, tables), "route_id", "schedule_deviation")
+    q = sketches.approx_quantiles(_visits(spark, tables, routes), "route_id", "schedule_deviation")
     return q.select("route_id", "visits", *[F.col(c).cast("int").alias(c) for c in ("p50", "p90", "p95")])
 
 
@@ -424,7 +436,7 @@ def stream_dedupe_polls(spark: SparkSession, tables: str) -> DataFrame:
     """Stream the polls and pass each distinct row once into an append-only table."""
     from transitlens.streaming import polls as ps
     out, ck = _stream_folders(spark, "stream_dedupe_polls")
-    ps.run_to_end(ps.dedupe_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), out, f"{ck}/dedupe"))
+    ps.run_to_end(ps.dedupe_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), out, f"{ck}/dedupe"))
     return spark.read.parquet(out)
 
 
@@ -434,7 +446,7 @@ def stream_route_delay_windows(spark: SparkSession, tables: str) -> DataFrame:
     from transitlens.streaming.changelog import ChangeLog
     out, ck = _stream_folders(spark, "stream_route_delay_windows")
     log = ChangeLog(spark, f"{out}/windows", ps.DELAY_WINDOW_KEY)
-    ps.run_to_end(ps.delay_windows_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), log, f"{ck}/windows"))
+    ps.run_to_end(ps.delay_windows_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), log, f"{ck}/windows"))
     return log.current(ps.DELAY_WINDOW_SCHEMA, COMPACT_AFTER_BATCHES)
 
 
@@ -443,20 +455,10 @@ def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     from transitlens.streaming import polls as ps
     from transitlens.streaming.changelog import ChangeLog
     out, ck = _stream_folders(spark, "stream_late_alerts")
-    key = ["route_id", "window_start"]
-    seen = ChangeLog(spark, f"{out}/visits", key)
-    late = ChangeLog(spark, f"{out}/late_visits", key)
-    dev = F.col("schedule_deviation")
-    def src():
-        return ps.poll_stream(spark, tables, "arrival_polls.parquet")
-
-    ps.run_to_end(ps.distinct_visit_count_stream(src(), dev.isNotNull(), seen, f"{ck}/visits"),
-                  ps.distinct_visit_count_stream(src(), dev > ps.LATE_SEC, late, f"{ck}/late"))
-    alerts = ps.late_alerts(seen.current(ps.ALERT_COUNT_SCHEMA, COMPACT_AFTER_BATCHES),
-                            late.current(ps.ALERT_COUNT_SCHEMA, COMPACT_AFTER_BATCHES))
-    emitted = ChangeLog(spark, f"{out}/alerts", key)
-    ps.record_new_alerts(spark, alerts, emitted, len(emitted.committed_batches()))
-    return alerts
+    seen = ChangeLog(spark, f"{out}/visits", ps.WINDOW_VISIT_KEY)
+    emitted = ChangeLog(spark, f"{out}/alerts", ps.DELAY_WINDOW_KEY)
+    ps.run_to_end(ps.late_alerts_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), seen, emitted, f"{ck}/visits"))
+    return ps.late_alerts(seen.current(ps.WINDOW_VISIT_SCHEMA, COMPACT_AFTER_BATCHES))
 
 
 def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
@@ -470,7 +472,7 @@ def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
     rows_n = ChangeLog(spark, f"{out}/rows", key)
 
     def src():
-        return ps.poll_stream(spark, tables, "arrival_polls.parquet")
+        return ps.poll_stream(spark, stream_path(tables, "arrival_polls"))
 
     ps.run_to_end(ps.quality_counts_stream(src(), counts, f"{ck}/counts"),
                   ps.distinct_count_stream(src(), ps.VISIT_FIELDS, visit_n, f"{ck}/visits"),
@@ -487,7 +489,7 @@ def stream_stop_visits(spark: SparkSession, tables: str) -> DataFrame:
     t = FeedTables(spark, tables)
     out, ck = _stream_folders(spark, "stream_stop_visits")
     log = ChangeLog(spark, f"{out}/visits", list(visits.VISIT_KEY))
-    ps.run_to_end(ps.visits_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), log, f"{ck}/visits",
+    ps.run_to_end(ps.visits_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), log, f"{ck}/visits",
                                    t.stop_places, t.route_labels, t.route_terminals))
     schema = _visits(spark, tables).select(*visits.VISIT_COLUMNS).schema
     from pyspark.sql import types as T
@@ -502,7 +504,7 @@ def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:
     out, ck = _stream_folders(spark, "ingest_responses_stream")
     records = ChangeLog(spark, f"{out}/records", ["response_id"])
     bad = ChangeLog(spark, f"{out}/quarantine", ["response_id"])
-    rs_stream = rs.response_stream(spark, tables, "arrival_responses.parquet")
+    rs_stream = rs.response_stream(spark, stream_path(tables, "arrival_responses"))
     from transitlens.streaming.polls import run_to_end
     run_to_end(rs.ingest_stream(rs_stream, records, bad, f"{ck}/responses"))
     return rs.all_records(records)
@@ -510,17 +512,18 @@ def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the stop network
 
-def stop_network_components(spark: SparkSession, tables: str) -> DataFrame:
+def stop_network_components(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Stops grouped into connected networks linked by consecutive stops of observed runs."""
     from transitlens.operators import graph
-    seg = performance.segments(_visits(spark, tables))
+    seg = performance.segments(_stored_visits(spark, tables, "stop_network_components", routes))
     edges = seg.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")).distinct()
     cc = graph.connected_components(edges)
     return cc.select(F.col("node").alias("stop_id"), "component", "component_size")
 
 
 def earliest_arrival_reachability(spark: SparkSession, tables: str, origin: str | None = None,
-                                  start: str | None = None, transfer_sec: int = 0) -> DataFrame:
+                                  start: str | None = None, transfer_sec: int = 0,
+                                  routes: Sequence[str] | None = None) -> DataFrame:
     """Earliest observed arrival at every stop reachable from `origin` after `start`.
 
     `start` is a local timestamp text (yyyy-MM-dd HH:mm:ss).  Without them the
@@ -528,7 +531,7 @@ def earliest_arrival_reachability(spark: SparkSession, tables: str, origin: str
     first scheduled arrival, so the run covers the whole feed.
     """
     from transitlens.operators import graph
-    v = _visits(spark, tables)
+    v = _stored_visits(spark, tables, "earliest_arrival_reachability", routes)
     if origin is None:
         origin = (v.groupBy("stop_id").agg(F.count(F.lit(1)).alias("n"))
                   .orderBy(F.col("n").desc(), F.col("stop_id")).first()["stop_id"])
@@ -544,10 +547,10 @@ def earliest_arrival_reachability(spark: SparkSession, tables: str, origin: str
 
 # ---------------------------------------------------------------- learned models
 
-def arrival_delay_model(spark: SparkSession, tables: str) -> DataFrame:
+def arrival_delay_model(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Final-terminal delay forecast by route, direction, day type and slot, scored on the last service day."""
     from transitlens.operators import models
-    return models.arrival_delay_model(trips.route_trips(_visits(spark, tables)))
+    return models.arrival_delay_model(trips.route_trips(_visits(spark, tables, routes)))
 
 
 def prediction_bias_correction(spark: SparkSession, tables: str) -> DataFrame:
@@ -565,17 +568,61 @@ def stream_trip_pairing(spark: SparkSession, tables: str) -> DataFrame:
     out, ck = _stream_folders(spark, "stream_trip_pairing")
     ends = ChangeLog(spark, f"{out}/endpoints", list(ps.ENDPOINT_KEY))
     runs = ChangeLog(spark, f"{out}/runs", list(ps.RUN_KEY))
-    ps.run_to_end(ps.trip_pairing_stream(ps.poll_stream(spark, tables, "arrival_polls.parquet"), ends, runs,
+    ps.run_to_end(ps.trip_pairing_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), ends, runs,
                                          f"{ck}/runs", t.stop_places, t.route_labels, t.route_terminals))
     schema = trips.route_trips(_visits(spark, tables)).select(*trips.TRIP_COLUMNS).schema.add("batch_id", "long")
     return runs.all_rows(schema).select(*trips.TRIP_COLUMNS)
 
 
-def stop_dwell_times(spark: SparkSession, tables: str) -> DataFrame:
+def stop_dwell_times(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Scheduled versus actual dwell time at each route stop."""
-    return performance.stop_dwell_times(_visits(spark, tables))
+    return performance.stop_dwell_times(_visits(spark, tables, routes))
 
 
-def daily_on_time_trend(spark: SparkSession, tables: str) -> DataFrame:
+def daily_on_time_trend(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """On-time share of each route direction per service date, to show reliability over time."""
-    return performance.daily_on_time_trend(trips.route_trips(_visits(spark, tables)))
+    return performance.daily_on_time_trend(trips.route_trips(_visits(spark, tables, routes)))
+
+
+# ---------------------------------------------------------------- what riders meet
+
+def unobserved_runs(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
+    """Scheduled runs that never showed up in the feed on a day they were due."""
+    return rides.unobserved_runs(FeedTables(spark, tables).arrival_polls, routes)
+
+
+def missed_transfers(spark: SparkSession, tables: str, max_wait_sec: int = 900) -> DataFrame:
+    """How often a change between two routes fails because the first bus came late."""
+    return rides.missed_transfers(_stored_visits(spark, tables, "missed_transfers"), max_wait_sec)
+
+
+def route_alternatives(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
+    """Routes linking the same two stops, ranked by reliable ride time."""
+    v = _stored_visits(spark, tables, "route_alternatives", routes)
+    return rides.route_alternatives(v, FeedTables(spark, tables).route_labels)
+
+
+def run_positions_by_minute(spark: SparkSession, tables: str, routes: Sequence[str] | None = None,
+                            max_gap_sec: int = 600) -> DataFrame:
+    """Where each bus was along its trip at every full minute."""
+    return rides.run_positions_by_minute(FeedTables(spark, tables).arrival_polls, routes, max_gap_sec)
+
+
+def backtest_suggestions(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
+    """Suggested buses from all earlier days, checked against the runs of the last service day."""
+    return rides.backtest_suggestions(_trips(spark, tables, "backtest_suggestions", routes), FeedTables(spark, tables).day_slots)
+
+
+def current_arrivals_for_saved_stops(spark: SparkSession, tables: str, stops_csv: str | None = None) -> DataFrame:
+    """Arrivals in the latest readable response of every stop named in a saved stop-list CSV.
+
+    Without `stops_csv` the stored route stop lists are exported and read. The
+    arrivals are also saved as a headed CSV.
+    """
+    t, run = FeedTables(spark, tables), storage.new_run_folder(spark, "current_arrivals_for_saved_stops")
+    if stops_csv is None:
+        stops_csv = stop_lists.write_stops_csv(stop_lists.route_stops(t.route_stop_lists), f"{run}/stops_csv")
+    arrivals = responses.current_arrivals(t.arrival_responses, stop_lists.read_stops_csv(spark, stops_csv))
+    arrivals = storage.read_written(spark, storage.write_table(arrivals, f"{run}/arrivals"))
+    arrivals.write.mode("overwrite").options(**export.CSV_OPTIONS).csv(f"{run}/arrivals_csv")
+    return arrivals

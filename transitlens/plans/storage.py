@@ -57,6 +57,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def file_versions(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, size, time of change) of a file, or of every file under a folder."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next()
+        found.append((str(f.getPath().toString()), int(f.getLen()), int(f.getModificationTime())))
+    return found
+
+
 def committed_attempt(spark: SparkSession, table_dir: str) -> str | None:
     """The first committed attempt folder of a table, or None."""
     for name in list_children(spark, table_dir):
@@ -66,7 +76,13 @@ def committed_attempt(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> str:
-    """Write `df` to a new folder (failing if it exists) and return the path."""
+    """Write `df` to a new folder (failing if it exists) and return the path.
+
+    Rows of one partition value are brought together first, so that a value gets a few
+    files and not one from every task; adaptive execution splits the large ones.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         w = w.partitionBy(*partition_by)

@@ -23,10 +23,10 @@ def write_profile_csv(profile: DataFrame, path: str) -> str:
     """One headed CSV file sorted by route, direction and slot.
 
     The profile has at most 144 rows per headsign of each route direction,
-    so it is bounded by the network, not by the feed; it is sorted across
-    the cluster and written by one task to give a single file.
+    so it is bounded by the network, not by the feed; one task sorts it and
+    writes it as a single file.
     """
-    out = profile_for_export(profile).orderBy("route_id", "route_direction", "slot_tod").coalesce(1)
+    out = profile_for_export(profile).repartition(1).sortWithinPartitions("route_id", "route_direction", "slot_tod")
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 

@@ -62,6 +62,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A path for file streams that finds the table whether it is one file or a folder of parts.
+
+    A stream takes a plain path for a folder; a pattern is resolved to whatever has the name.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one stored table under `root` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -48,11 +48,11 @@ class ChangeLog:
                                self.batch_folder(batch_id))
         return write
 
-    def _committed(self, prefix: str) -> list[tuple[int, str]]:
-        """(batch id, committed folder) of the batches or snapshots, in batch order."""
+    def _committed(self, prefix: str, after: int = -1) -> list[tuple[int, str]]:
+        """(batch id, committed folder) of the batches or snapshots with an id above `after`, in batch order."""
         out = []
         for name in storage.list_children(self.spark, self.path):
-            if name.startswith(prefix):
+            if name.startswith(prefix) and int(name[len(prefix):]) > after:
                 done = storage.committed_attempt(self.spark, f"{self.path}/{name}")
                 if done is not None:
                     out.append((int(name[len(prefix):]), done))
@@ -60,12 +60,16 @@ class ChangeLog:
 
     def committed_batches(self, after: int = -1) -> list[str]:
         """Committed folders of the batches with an id above `after` (all by default)."""
-        return [path for batch_id, path in self._committed(BATCH_PREFIX) if batch_id > after]
+        return [path for _, path in self._committed(BATCH_PREFIX, after)]
 
     def latest_snapshot(self) -> tuple[int, str] | None:
         """(last batch covered, folder) of the newest committed snapshot, or None."""
-        snapshots = self._committed(SNAPSHOT_PREFIX)
-        return snapshots[-1] if snapshots else None
+        names = [n for n in storage.list_children(self.spark, self.path) if n.startswith(SNAPSHOT_PREFIX)]
+        for name in reversed(names):
+            done = storage.committed_attempt(self.spark, f"{self.path}/{name}")
+            if done is not None:
+                return int(name[len(SNAPSHOT_PREFIX):]), done
+        return None
 
     def all_rows(self, schema) -> DataFrame:
         """The newest snapshot and every batch after it, with their batch ids."""
@@ -95,7 +99,7 @@ class ChangeLog:
         """
         snap = self.latest_snapshot()
         after = snap[0] if snap else -1
-        pending = [b for b, _ in self._committed(BATCH_PREFIX) if b > after]
+        pending = [b for b, _ in self._committed(BATCH_PREFIX, after)]
         if len(pending) < min_batches or not pending:
             return False
         rows = self._latest(self.all_rows(schema))

@@ -3,9 +3,9 @@
 Each job reads the folder as a file stream with the declared poll schema,
 keeps its state in Spark's state store under a checkpoint folder (so a
 restart resumes exactly where it stopped) and writes its results as an
-exactly-once change log (`changelog.ChangeLog`).  Polls can arrive up to ten
-days late: the event time is the poll time (or the scheduled time for
-visits), and the watermark lets state for older keys be dropped.
+exactly-once change log (`changelog.ChangeLog`).  Where polls can arrive up to
+ten days late, a watermark on the event time lets state for older keys be
+dropped; where they can arrive at any time, the state is kept.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from transitlens.sources.tables import POLL_FIELDS, POLL_SCHEMA
 from transitlens.streaming.changelog import BATCH, COMPACT_AFTER_BATCHES, ChangeLog
 
 LATENESS = "10 days"
+# Scheduled times run ahead of the polls that report them, so visits get two days more.
+VISIT_LATENESS = "12 days"
 WINDOW_SEC = 900
 LATE_SEC = 300
 MIN_VISITS = 5
@@ -90,31 +92,43 @@ def delay_windows_stream(polls: DataFrame, log: ChangeLog, checkpoint: str):
 # ---------------------------------------------------------------- late alerts
 
 VISIT_FIELDS = ("stop_id", "trip_headsign", "scheduled_arrival_time")
-ALERT_COUNT_SCHEMA = T.StructType([
+WINDOW_VISIT_KEY = (*DELAY_WINDOW_KEY, *VISIT_FIELDS)
+WINDOW_VISIT_SCHEMA = T.StructType([
     T.StructField("route_id", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("n", T.LongType()), T.StructField(BATCH, T.LongType())])
-
-
-def distinct_visit_count_stream(polls: DataFrame, condition: F.Column, log: ChangeLog, checkpoint: str):
-    """Distinct visits per route and quarter hour among polls meeting `condition`."""
-    p = (polls.where(condition).withColumn("_event", _event_time("observed_at")).withWatermark("_event", LATENESS)
-         .withColumn("window_start", window_start())
-         .withColumn("_bucket", F.window("_event", "15 minutes")))
-    # The event-time window is part of the key, so state of windows older than the watermark is dropped.
-    once = p.dropDuplicates(["route_id", "window_start", "_bucket", *VISIT_FIELDS])
-    counts = once.groupBy("route_id", "window_start", "_bucket").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.drop("_bucket").writeStream.outputMode("update").foreachBatch(log.writer())
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    T.StructField("stop_id", T.StringType()), T.StructField("trip_headsign", T.StringType()),
+    T.StructField("scheduled_arrival_time", T.LongType()), T.StructField("worst", T.IntegerType()),
+    T.StructField(BATCH, T.LongType())])
 
 
-def late_alerts(visit_counts: DataFrame, late_counts: DataFrame, min_visits: int = MIN_VISITS,
+def late_alerts(window_visits: DataFrame, late_sec: int = LATE_SEC, min_visits: int = MIN_VISITS,
                 share: float = LATE_SHARE) -> DataFrame:
     """Windows with at least `min_visits` visits with a deviation and a late share of at least `share`."""
-    v = visit_counts.withColumnRenamed("n", "visits")
-    late = late_counts.withColumnRenamed("n", "late_visits")
-    j = v.join(late, ["route_id", "window_start"], "left").fillna(0, ["late_visits"])
-    return j.where((F.col("visits") >= min_visits) & (F.col("late_visits") >= F.lit(share) * F.col("visits"))) \
-        .select("route_id", "window_start", "visits", "late_visits")
+    n = window_visits.groupBy(*DELAY_WINDOW_KEY).agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if(F.col("worst") > late_sec).alias("late_visits"))
+    return n.where((F.col("visits") >= min_visits) & (F.col("late_visits") >= F.lit(share) * F.col("visits")))
+
+
+def late_alerts_stream(polls: DataFrame, seen: ChangeLog, emitted: ChangeLog, checkpoint: str):
+    """Keep the worst deviation of each visit in each window; raise alerts in the batch that causes them.
+
+    Each batch checks only the windows it touched. An alert is emitted once,
+    even if later polls lower the window's late share again.
+    """
+    p = (polls.where(F.col("schedule_deviation").isNotNull()).withColumn("_event", _event_time("observed_at"))
+         .withWatermark("_event", LATENESS).withColumn("window_start", window_start()))
+    # The event-time window is part of the key, so state of windows older than the watermark is dropped.
+    worst = p.groupBy(*WINDOW_VISIT_KEY, F.window("_event", "15 minutes")).agg(F.max("schedule_deviation").alias("worst"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.drop("window").persist()
+        seen.writer()(changed, batch_id)
+        touched = changed.select(*DELAY_WINDOW_KEY).distinct()
+        current = seen.current(WINDOW_VISIT_SCHEMA, COMPACT_AFTER_BATCHES).join(touched, list(DELAY_WINDOW_KEY), "left_semi")
+        record_new_alerts(polls.sparkSession, late_alerts(current), emitted, batch_id)
+        changed.unpersist()
+
+    return (worst.writeStream.outputMode("update").foreachBatch(on_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def record_new_alerts(spark: SparkSession, alerts: DataFrame, emitted: ChangeLog, batch_id: int) -> None:
@@ -134,12 +148,6 @@ def _service_date() -> F.Column:
     return clock.local_date(clock.local_seconds("scheduled_arrival_time"))
 
 
-def _quality_event(polls: DataFrame) -> DataFrame:
-    return (polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", LATENESS)
-            .withColumn("service_date", _service_date())
-            .withColumn("_day", F.window("_event", "1 day")))
-
-
 def quality_counts_stream(polls: DataFrame, log: ChangeLog, checkpoint: str):
     """Row counts of feed quality per route and service date (all rows, repeats counted)."""
     pred = F.col("predicted_arrival_time")
@@ -147,19 +155,19 @@ def quality_counts_stream(polls: DataFrame, log: ChangeLog, checkpoint: str):
     def cnt(c):
         return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
 
-    agg = _quality_event(polls).groupBy("route_id", "service_date", "_day").agg(
+    agg = polls.withColumn("service_date", _service_date()).groupBy("route_id", "service_date").agg(
         F.count(F.lit(1)).alias("polls"), cnt(pred == 0).alias("zero_predictions"),
         cnt(pred.isNull()).alias("null_predictions"), cnt(F.col("trip_headsign").isNull()).alias("null_headsigns"),
         cnt(F.col("number_of_stops_away").isNull()).alias("null_stops_away"))
-    return (agg.drop("_day").writeStream.outputMode("update").foreachBatch(log.writer())
+    return (agg.writeStream.outputMode("update").foreachBatch(log.writer())
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def distinct_count_stream(polls: DataFrame, fields, log: ChangeLog, checkpoint: str):
     """Distinct values of `fields` per route and service date."""
-    p = _quality_event(polls).dropDuplicates(["route_id", "service_date", "_day", *fields])
-    agg = p.groupBy("route_id", "service_date", "_day").agg(F.count(F.lit(1)).alias("n"))
-    return (agg.drop("_day").writeStream.outputMode("update").foreachBatch(log.writer())
+    p = polls.withColumn("service_date", _service_date()).dropDuplicates(["route_id", "service_date", *fields])
+    agg = p.groupBy("route_id", "service_date").agg(F.count(F.lit(1)).alias("n"))
+    return (agg.writeStream.outputMode("update").foreachBatch(log.writer())
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -196,7 +204,7 @@ def _winner_struct() -> F.Column:
 def visits_stream(polls: DataFrame, log: ChangeLog, checkpoint: str, stop_places: DataFrame,
                   route_labels: DataFrame, route_terminals: DataFrame):
     """Closest poll of every visit, kept in state and emitted, labelled, whenever it changes."""
-    p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", LATENESS)
+    p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", VISIT_LATENESS)
     best = p.groupBy(*visits.VISIT_KEY, "_event").agg(F.min(_winner_struct()).alias("_w"))
 
     def label(batch: DataFrame) -> DataFrame:
@@ -215,55 +223,59 @@ RUN_KEY = ("route_id", "trip_id", "trip_headsign", "route_direction", "start_sto
 ENDPOINT_KEY = ("route_id", "stop_id", "trip_headsign", "scheduled_arrival_time")
 
 
-def settled(number_of_stops_away: F.Column, distance_from_stop: F.Column) -> F.Column:
-    """A visit is settled once its closest poll saw the bus past the stop."""
-    return (number_of_stops_away < 0) | (distance_from_stop < 0)
+# A stop visit counts as over this long after its expected arrival, even if no poll saw the bus past the stop.
+GRACE_SEC = 1800
 
 
 def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog, checkpoint: str,
-                        stop_places: DataFrame, route_labels: DataFrame, route_terminals: DataFrame):
+                        stop_places: DataFrame, route_labels: DataFrame, route_terminals: DataFrame,
+                        grace_sec: int = GRACE_SEC):
     """Emit each run once, in the batch where its Stop terminal visit becomes settled.
 
-    The closest poll of every visit is kept in the state store; each batch
-    appends its changed terminal visits to `endpoints`, re-pairs the trips it
-    touched from the current terminal visits and appends the settled runs not
-    emitted before to `runs`.
+    A visit is settled once any of its polls saw the bus past the stop, or
+    once the feed has moved on by `grace_sec` after the expected arrival.  The
+    closest poll of every visit is kept in the state store; each batch appends
+    its changed terminal visits to `endpoints`, pairs the trips that it touched
+    or that its time settled, and appends the runs not emitted before to `runs`.
     """
     from transitlens.operators import trips as trip_ops
-    p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", LATENESS)
-    best = p.groupBy(*visits.VISIT_KEY, "_event").agg(F.min(_winner_struct()).alias("_w"))
-    spark = polls.sparkSession
+    p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", VISIT_LATENESS)
+    past = F.coalesce((F.col("number_of_stops_away") < 0) | (F.col("distance_from_stop") < 0), F.lit(False))
+    best = p.groupBy(*visits.VISIT_KEY, "_event").agg(
+        F.min(_winner_struct()).alias("_w"), F.max(past).alias("passed"), F.max("observed_at").alias("last_poll"))
+    trip = ["route_id", "trip_headsign", "direction", "trip_id"]
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(*visits.VISIT_KEY, "_w.*").select(
-            *POLL_FIELDS, F.col("scheduled_arrival_time").alias("_key_time"))
+        flat = batch.select(*visits.VISIT_KEY, "_w.*", "passed", "last_poll").select(
+            *POLL_FIELDS, F.col("scheduled_arrival_time").alias("_key_time"), "passed", "last_poll").persist()
         labelled = visits.label_visits(visits.localize(flat), route_labels, route_terminals, stop_places)
         ends = (labelled.where(F.col("role").isin("Start", "Stop") & F.col("latitude").isNotNull())
-                .select(*visits.VISIT_COLUMNS, F.col("_key_time").alias("scheduled_arrival_time")))
+                .select(*visits.VISIT_COLUMNS, F.col("_key_time").alias("scheduled_arrival_time"), "passed", "last_poll")
+                # The feed's time as of this batch, on the local clock.
+                .withColumn("feed_sec", F.lit(flat.agg(F.max(clock.local_seconds("last_poll"))).first()[0]).cast("bigint")))
         endpoints.writer()(ends, batch_id)
-        schema = spark.read.parquet(endpoints.committed_batches()[0]).schema if endpoints.committed_batches() else None
-        if schema is None:
-            return
-        current = endpoints.current(schema, COMPACT_AFTER_BATCHES)
-        groups = ["route_id", "trip_headsign", "direction", "trip_id"]
-        touched = ends.select(*groups).distinct()
-        cond = [current[g].eqNullSafe(touched[g]) for g in groups]
-        candidates = current.join(touched, cond, "left_semi")
-        stop_state = candidates.where(F.col("role") == "Stop").select(
-            F.col("route_id").alias("_r"), F.col("trip_id").alias("_trip"), F.col("trip_headsign").alias("_h"),
-            F.col("stop_id").alias("_s"), F.col("scheduled_arrival").alias("_t"),
-            settled(F.col("number_of_stops_away"), F.col("distance_from_stop")).alias("_settled"))
-        paired = trip_ops.pair_trips(candidates)
-        same_stop = ((F.col("route_id") == F.col("_r")) & (F.col("trip_id") == F.col("_trip"))
-                     & (F.col("trip_headsign") == F.col("_h")) & (F.col("end_stop_id") == F.col("_s"))
-                     & (F.col("scheduled_end") == F.col("_t")))
-        ready = (paired.join(stop_state, same_stop).where(F.col("_settled"))
-                 .drop("_r", "_trip", "_h", "_s", "_t", "_settled"))
-        done = runs.committed_batches()
-        if done:
-            emitted = spark.read.parquet(*done).select(*RUN_KEY)
-            ready = ready.join(emitted, [ready[k].eqNullSafe(emitted[k]) for k in RUN_KEY], "left_anti")
-        runs.writer()(ready.select(*trip_ops.TRIP_COLUMNS), batch_id)
+        current = endpoints.current(ends.withColumn(BATCH, F.lit(0).cast("bigint")).schema, COMPACT_AFTER_BATCHES)
+        now = current.agg(F.max("feed_sec")).first()[0]
+        if now is not None:
+            due = F.greatest(clock.ntz_seconds(F.coalesce("predicted_arrival", "scheduled_arrival")),
+                             clock.ntz_seconds(F.col("scheduled_arrival"))) + grace_sec
+            stops = current.where(F.col("role") == "Stop").withColumn("settled", F.col("passed") | (due <= now))
+            before = endpoints.all_rows(current.schema.add(BATCH, "long")).where(F.col(BATCH) < batch_id).agg(F.max("feed_sec")).first()[0]
+            newly = stops.where(F.col("settled") & (due > F.lit(before if before is not None else 0)))
+            touched = ends.select(*trip).unionByName(newly.select(*trip)).distinct()
+            candidates = current.join(touched, [current[g].eqNullSafe(touched[g]) for g in trip], "left_semi")
+            over = stops.where("settled").select(*(F.col(c).alias(f"_{c}") for c in ("route_id", "trip_id", "trip_headsign", "stop_id", "scheduled_arrival")))
+            paired = trip_ops.pair_trips(candidates)
+            ready = paired.join(over, (
+                (F.col("route_id") == F.col("_route_id")) & (F.col("trip_id") == F.col("_trip_id"))
+                & F.col("trip_headsign").eqNullSafe(F.col("_trip_headsign")) & (F.col("end_stop_id") == F.col("_stop_id"))
+                & (F.col("scheduled_end") == F.col("_scheduled_arrival"))), "left_semi")
+            done = runs.committed_batches()
+            if done:
+                emitted = polls.sparkSession.read.parquet(*done).select(*RUN_KEY)
+                ready = ready.join(emitted, [ready[k].eqNullSafe(emitted[k]) for k in RUN_KEY], "left_anti")
+            runs.writer()(ready.select(*trip_ops.TRIP_COLUMNS), batch_id)
+        flat.unpersist()
 
     return (best.writeStream.outputMode("update").foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -9,7 +9,6 @@ from transitlens.sources import responses
 from transitlens.sources.tables import SCHEMAS
 from transitlens.streaming.changelog import ChangeLog
 
-LATENESS = "10 days"
 STREAM_COLUMNS = ("response_id", "observed_at", "trip_id", "route_id", "stop_id", "scheduled_arrival_time",
                   "predicted_arrival_time", "number_of_stops_away", "schedule_deviation")
 
@@ -25,10 +24,11 @@ def response_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
 def ingest_stream(stream: DataFrame, records: ChangeLog, quarantined: ChangeLog, checkpoint: str):
     """Parse each new response once (copies of a response id dropped across batches).
 
+    Ids are remembered for good, as a copy may come however late.
     Each micro-batch writes its records and its unreadable responses under
     its batch id, once, so a restart neither loses nor repeats rows.
     """
-    once = stream.withWatermark("requested_at", LATENESS).dropDuplicates(["response_id", "requested_at"])
+    once = stream.dropDuplicates(["response_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = responses.parse_bodies(batch).persist()
