@@ -57,6 +57,15 @@ def test_farthest_pair_matches_brute_force(spark, piece_points):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-6), k
 
 
+def test_many_points_and_one_misplaced(spark):
+    """A placeholder at (0, 0) among thousands of points of one city is compared with few of them."""
+    rng = np.random.default_rng(5)
+    rows = [("s", float(a), float(b)) for a, b in zip(rng.normal(47.6, 0.05, 4000), rng.normal(-122.3, 0.05, 4000))] + [("s", 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "stop_id string, latitude double, longitude double")
+    got = spread.farthest_pair_m(df).first()["max_offset_m"]
+    assert got == pytest.approx(_brute(rows)["s"], rel=1e-9)
+
+
 def test_hull_keeps_extreme_points_only():
     square = np.array([[0, 0], [1, 0], [1, 1], [0, 1], [0.5, 0.5], [0.5, 0.0], [0.2, 0.7]])
     assert sorted(spread.hull_indices(square).tolist()) == [0, 1, 2, 3]

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions import clock
-from transitlens.operators.lookups import small_side
 
 PRIOR = 20.0
+BROADCAST_KEYS = 500_000
 
 
 def _level_stats(train: DataFrame, target: str, levels: Sequence[Sequence[str]]) -> list[DataFrame]:
@@ -34,9 +34,12 @@ def _level_stats(train: DataFrame, target: str, levels: Sequence[Sequence[str]])
 def _predict(rows: DataFrame, tables: list[DataFrame], levels: Sequence[Sequence[str]], global_value: float,
              prior: float, out: str) -> DataFrame:
     """Blend each level's median with the coarser prediction by n / (n + prior)."""
+    from transitlens.plans.storage import shared_root
+    shared_root(rows.sparkSession)
     pred = F.lit(float(global_value))
     for i, (lv, t) in enumerate(zip(levels, tables)):
-        rows = rows.join(small_side(t), list(lv), "left")
+        t = t.checkpoint()  # a few numbers for each key; its real size decides how it is joined
+        rows = rows.join(F.broadcast(t) if t.count() <= BROADCAST_KEYS else t, list(lv), "left")
         n = F.coalesce(F.col(f"_n{i}"), F.lit(0))
         m = F.coalesce(F.col(f"_m{i}"), F.lit(0.0))
         rows = rows.withColumn(f"_p{i}", (n * m + F.lit(prior) * pred) / (n + F.lit(prior)))

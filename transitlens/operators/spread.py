@@ -18,12 +18,13 @@ quarter of the globe apart, which a table of places never holds for one key.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.functions import geo
@@ -38,6 +39,8 @@ PIECE_POINTS = 50_000
 # Points closer than this (as a cosine) to 90 degrees from the mean direction are not projected.
 MIN_CENTRE_COSINE = 1e-6
 # Block edge of the pairwise comparison of hull vertices.
+# Side of the cells into which the points of a very wide key are gathered.
+WIDE_CELL_DEGREES = 0.05
 PAIR_BLOCK = 2048
 QUARTER_CIRCLE = np.pi / 2
 
@@ -146,10 +149,25 @@ def farthest_pair_m(points: DataFrame, key: str = "stop_id", piece_points: int =
               .applyInPandas(_group_spread(key), f"{key} string, max_offset_m double, exact boolean")).checkpoint()
     exact = spread.where(F.col("exact")).select(key, "max_offset_m")
     wide = spread.where(~F.col("exact")).select(key)
-    # Keys spanning a quarter circle or more: compare their distinct points directly.
-    a = pts.join(wide, key, "left_semi").select(key, "latitude", "longitude")
-    b = a.select(F.col(key).alias("_k"), F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
-    direct = (a.join(b, F.col(key) == F.col("_k"))
-              .groupBy(key).agg(F.max(geo.haversine_m(F.col("latitude"), F.col("longitude"), F.col("_lat"),
-                                                      F.col("_lon"))).alias("max_offset_m")))
-    return exact.unionByName(direct)
+    return exact.unionByName(_farthest_of_wide(pts.join(wide, key, "left_semi").select(key, "latitude", "longitude"), key))
+
+
+def _farthest_of_wide(points: DataFrame, key: str) -> DataFrame:
+    """Largest distance for keys that span a quarter circle or more.
+
+    The points are gathered into small cells.  Two points lie as far apart as any
+    two of their cells' points, give or take four cell widths, so only points
+    of the pairs of cells that can hold the largest distance are compared.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    celled = points.withColumn("_cell", F.struct(F.floor(lat / WIDE_CELL_DEGREES).alias("y"), F.floor(lon / WIDE_CELL_DEGREES).alias("x")))
+    one_of = celled.groupBy(key, "_cell").agg(F.min(F.struct("latitude", "longitude")).alias("p"))
+    other = one_of.select(F.col(key), F.col("_cell").alias("_other"), F.col("p").alias("q"))
+    pairs = one_of.join(other, key).where(F.col("_cell") <= F.col("_other")).withColumn(
+        "_m", geo.haversine_m(F.col("p.latitude"), F.col("p.longitude"), F.col("q.latitude"), F.col("q.longitude")))
+    largest = F.max("_m").over(Window.partitionBy(key))
+    slack = 4 * WIDE_CELL_DEGREES * math.pi / 180 * geo.EARTH_RADIUS_M
+    able = pairs.withColumn("_largest", largest).where(F.col("_m") + slack >= F.col("_largest")).select(key, "_cell", "_other")
+    b = celled.select(F.col(key), F.col("_cell").alias("_other"), lat.alias("_lat"), lon.alias("_lon"))
+    return (able.join(celled, [key, "_cell"]).join(b, [key, "_other"]).groupBy(key)
+            .agg(F.max(geo.haversine_m(lat, lon, F.col("_lat"), F.col("_lon"))).alias("max_offset_m")))
