@@ -149,13 +149,14 @@ def similar_groups(docs: DataFrame, k: int = 5, threshold: float = 0.8) -> DataF
                                                            F.any_value("bands").alias("bands"))
     keyed = texts.select("text_id", "n_shingles", F.explode("bands").alias("band"))
     hubs = keyed.groupBy("band").agg(F.min("text_id").alias("hub"), F.max("text_id").alias("last")).where("hub < last")
-    near = keyed.join(hubs, "band").where("text_id > hub").select(F.col("text_id").alias("a"), F.col("hub").alias("b"))
+    near = keyed.join(hubs, "band").where("text_id > hub").select(F.col("text_id").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
     families = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
     links = _links(docs, texts, families, k, threshold)
     # A document's texts, and the documents of a text, belong to one group.
     several = rows.join(texts.drop("bands"), same).where("doc_id != text_id").select(
         F.col("doc_id").alias("a"), F.col("text_id").alias("b"))
-    groups = connected_components(links.unionByName(several)).select(
+    # Both are read several times on the way to the groups.
+    groups = connected_components(links.unionByName(several).checkpoint()).select(
         F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     return (rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
