@@ -54,19 +54,15 @@ def _search(pivots: np.ndarray, k: int, n_places: int, share: float, least: int)
         rows, row_ids, queries, query_ids = vectors[~asked], ids[~asked], vectors[asked], ids[asked]
         found = []
         if len(rows) and len(queries):
-            # The inverted files, one after another: rows by pivot, and the pivot's place for each.
-            of_row = places(rows, pivots, n_places)
-            order = np.argsort(of_row, axis=None, kind="stable")
-            file_rows, file_places = np.divmod(order, of_row.shape[1])
-            begin = np.searchsorted(of_row.ravel()[order], np.arange(len(pivots) + 1))
+            # Each pivot's inverted file: its place in the order of every row, the last if it is in none.
+            files = np.full((len(pivots), len(rows)), n_places, np.int16)
+            files[places(rows, pivots, n_places), np.arange(len(rows))[:, None]] = np.arange(n_places)
             ranked = min(len(rows), max(least, int(share * len(rows))))
+            own_places = np.arange(n_places, dtype=np.int16)[:, None]
             for query_id, query, nearest in zip(query_ids, queries, places(queries, pivots, n_places)):
-                files = [slice(begin[p], begin[p + 1]) for p in nearest]
-                shared = np.concatenate([file_rows[f] for f in files])
-                closeness = np.concatenate([n_places - np.abs(file_places[f] - i) for i, f in enumerate(files)])
-                closeness = np.bincount(shared, closeness, len(rows))
+                apart = np.abs(files[nearest] - own_places).sum(axis=0, dtype=np.int16 if n_places <= 181 else np.int64)
                 # Rows as close as the last one that is ranked are ranked too.
-                some = np.flatnonzero(closeness >= np.partition(closeness, len(rows) - ranked)[len(rows) - ranked])
+                some = np.flatnonzero(apart <= np.partition(apart, ranked - 1)[ranked - 1])
                 some = some[row_ids[some] != query_id]
                 if len(some) > 4 * k:
                     some = some[np.argpartition(-(rows[some] @ query), 4 * k)[:4 * k]]
