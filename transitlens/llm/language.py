@@ -26,6 +26,8 @@ SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 64
 STEPS, BATCH, RATE = 300, 160, 0.01
 #: Bytes that are read in one go, and stretches side by side.
 STRETCH, SIDE_BY_SIDE = 128, 2048
+#: Texts that are returned in one go.
+ROWS = 500
 
 
 @dataclass
@@ -158,11 +160,12 @@ def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS, length: int = SAMPLE_BYTES
 
 
 def identify(docs: DataFrame, network: Network | None) -> DataFrame:
-    """`docs` (text and any other columns) with `language` (name, score).
+    """`docs` (text and any other columns) with `language` (name, score), which replaces a column of that name.
 
     score is the mean probability of the most probable language. The name is `und`, with
     score 0, for texts that are null or have no letter, and if nothing could be learnt.
     """
+    docs = docs.drop("language")
     if network is None:
         return docs.withColumn("language", F.struct(F.lit(UNKNOWN).alias("name"), F.lit(0.0).alias("score")))
     sent = docs.sparkSession.sparkContext.broadcast(network)
@@ -171,7 +174,8 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = sent.value
         names = np.array(network.languages, object)
-        for batch in batches:
+        # The texts go back with the results, so large batches are returned in small ones.
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             found = text_probabilities(batch.column(text), network)
             best = found.argmax(axis=1)
             scores = np.clip(found[np.arange(len(best)), best], 0, 1)

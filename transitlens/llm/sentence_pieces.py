@@ -168,10 +168,10 @@ def encode(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
         for batch in batches:
-            texts = [pieces.prepared(t) for t in batch.column(3).to_pylist()]
-            for run in _runs(texts):
-                yield pa.RecordBatch.from_arrays([batch.column(1)[run], batch.column(2)[run], _lists(pieces.encode(texts[run]))],
-                                                 ["doc_id", "text_hash", "ids"])
+            for i in range(0, batch.num_rows, 256):
+                some = batch.slice(i, 256)
+                ids = _lists(pieces.encode([pieces.prepared(t) for t in some.column(3).to_pylist()]))
+                yield pa.RecordBatch.from_arrays([some.column(1), some.column(2), ids], ["doc_id", "text_hash", "ids"])
 
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()),
                         ("text", pa.string()), ("length", pa.int32()), ("matrix", pa.binary())])
@@ -223,10 +223,8 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     """
     def back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = model(path)
-        for batch in batches:
-            texts = []
-            for i in range(0, batch.num_rows, 256):
-                texts += pieces.decode(batch.column(2)[i:i + 256].to_pylist())
+        for batch in (whole.slice(i, 256) for whole in batches for i in range(0, whole.num_rows, 256)):
+            texts = pieces.decode(batch.column(2).to_pylist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "text_hash", "ids", "text"])
 
     return encoded.select("doc_id", "text_hash", "ids").mapInArrow(back, "doc_id long, text_hash long, ids array<int>, text string")

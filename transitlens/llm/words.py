@@ -1,6 +1,6 @@
 """Hashes of the words of whole Arrow text columns, computed with numpy inside tasks.
 
-A column is walked in slices of a few megabytes, so that a task's memory follows
+A column is walked in slices of half a megabyte, so that a task's memory follows
 the slice and not the Arrow batch. A single text is never cut: one longer than a
 slice is a slice of its own.
 """
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -74,7 +74,9 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray
     """Runs of whole texts: row of the first, their UTF-8 bytes, offsets. A null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_string())
+    if column.null_count:
+        column = column.fill_null("")
     if not len(column):
         return
     _, offsets, data = column.buffers()
@@ -85,6 +87,7 @@ def slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    pa.default_memory_pool().release_unused()
 
 
 def words(column: pa.Array | pa.ChunkedArray, inside: np.ndarray = NOT_SPACE) -> Iterator[Words]:
