@@ -36,9 +36,11 @@ def unobserved_runs(polls: DataFrame, routes: Sequence[str] | None = None) -> Da
     dates = with_type(polls.select(_polled_date().alias("service_date")).distinct())
     seen = with_type(filter_routes(polls, routes).select(*TRIP, _polled_date().alias("service_date")).distinct())
     due = dates.groupBy("day_type").agg(F.collect_set("service_date").alias("dates"))  # one row for each day type
-    runs = seen.groupBy(*TRIP, "day_type").agg(F.collect_set("service_date").alias("seen")).join(F.broadcast(due), "day_type")
+    runs = seen.groupBy(*TRIP, "day_type").agg(F.collect_set("service_date").alias("seen"))
+    runs = runs.join(F.broadcast(due), "day_type")
     return runs.select(*TRIP, F.explode(F.array_except("dates", "seen")).alias("service_date"), "day_type",
-                       F.size("dates").cast("bigint").alias("due_dates"), F.size("seen").cast("bigint").alias("observed_dates"))
+                       F.size("dates").cast("bigint").alias("due_dates"),
+                       F.size("seen").cast("bigint").alias("observed_dates"))
 
 
 def missed_transfers(visits: DataFrame, max_wait_sec: int = 900) -> DataFrame:
@@ -60,7 +62,8 @@ def missed_transfers(visits: DataFrame, max_wait_sec: int = 900) -> DataFrame:
              .agg(F.min("bus").alias("bus"), F.first("predicted_arrival").alias("arrives")))
     known = first.where(F.col("arrives").isNotNull() & F.col("bus.predicted_departure").isNotNull())
     counts = known.groupBy("stop_id", "from_route_id", "to_route_id").agg(
-        F.count(F.lit(1)).alias("transfers"), F.count_if(F.col("bus.predicted_departure") < F.col("arrives")).alias("missed"))
+        F.count(F.lit(1)).alias("transfers"),
+        F.count_if(F.col("bus.predicted_departure") < F.col("arrives")).alias("missed"))
     return counts.withColumn("missed_share", F.col("missed") / F.col("transfers"))
 
 
@@ -70,7 +73,8 @@ def route_alternatives(visits: DataFrame, route_labels: DataFrame) -> DataFrame:
     v = visits.where(F.col("predicted_arrival").isNotNull() & F.col("trip_headsign").isNotNull()).select(
         *run[:3], service_date(clock.ntz_seconds(F.col("scheduled_arrival"))).alias("day"), "stop_id", "stop_sequence",
         clock.ntz_seconds(F.col("predicted_arrival")).alias("at"))
-    to = v.select(*run, F.col("stop_id").alias("to_stop_id"), F.col("stop_sequence").alias("later"), F.col("at").alias("ends"))
+    to = v.select(*run, F.col("stop_id").alias("to_stop_id"), F.col("stop_sequence").alias("later"),
+                  F.col("at").alias("ends"))
     rides = (v.withColumnRenamed("stop_id", "from_stop_id").join(to, run)
              .where((F.col("later") > F.col("stop_sequence")) & (F.col("from_stop_id") != F.col("to_stop_id")))
              .withColumn("sec", F.col("ends") - F.col("at")))
@@ -80,7 +84,8 @@ def route_alternatives(visits: DataFrame, route_labels: DataFrame) -> DataFrame:
         F.expr("percentile_disc(0.9) within group (order by sec)").cast("bigint").alias("p90_actual_sec"))
     ranked = Window.partitionBy(*pair).orderBy("p90_actual_sec", "route_id")
     chosen = of_route.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy(*pair))).where(F.col("n") > 1)
-    return chosen.withColumn("rank", F.row_number().over(ranked)).join(small_side(route_names(route_labels)), "route_id", "left").select(
+    chosen = chosen.withColumn("rank", F.row_number().over(ranked))
+    return chosen.join(small_side(route_names(route_labels)), "route_id", "left").select(
         *pair, "route_id", "route", "rides", "mean_actual_min", "p90_actual_sec", "rank")
 
 
@@ -88,7 +93,8 @@ def run_positions_by_minute(polls: DataFrame, routes: Sequence[str] | None = Non
     """Distance along the trip of each run at every full minute, interpolated between neighbouring polls."""
     run = [*TRIP, "service_date"]
     points = (filter_routes(polls, routes).where(F.col("distance_along_trip").isNotNull()).distinct()
-              .groupBy(*TRIP, _polled_date().alias("service_date"), "observed_at").agg(F.avg("distance_along_trip").alias("here")))
+              .groupBy(*TRIP, _polled_date().alias("service_date"), "observed_at")
+              .agg(F.avg("distance_along_trip").alias("here")))
     following = F.lead(F.struct("observed_at", "here")).over(Window.partitionBy(*run).orderBy("observed_at"))
     spans = points.withColumn("next", following)
     linked = F.coalesce(F.col("next.observed_at") - F.col("observed_at") <= max_gap_sec * 1000, F.lit(False))
@@ -120,5 +126,6 @@ def backtest_suggestions(runs: DataFrame, day_slots: DataFrame) -> DataFrame:
     found = advice.join(ends, ["route_id", "route_direction", "suggested_tod"], "left").withColumn("late", late)
     minutes = F.when(F.col("ran") == 1, risk.minutes_late(F.col("late"), F.col("slot_tod"), F.col("end_tod")))
     key = ["route_id", "route_direction", "day_type", "slot_tod", "depart_by_tod", "suggested_tod"]
-    return found.groupBy(*key).agg(F.count("ran").alias("runs"), F.count_if((F.col("ran") == 1) & (F.col("late") == 1)).alias("late_runs"),
-                                   F.avg(minutes).alias("mean_minutes_late"))
+    return found.groupBy(*key).agg(
+        F.count("ran").alias("runs"), F.count_if((F.col("ran") == 1) & (F.col("late") == 1)).alias("late_runs"),
+        F.avg(minutes).alias("mean_minutes_late"))

@@ -160,7 +160,8 @@ def _farthest_of_wide(points: DataFrame, key: str) -> DataFrame:
     of the pairs of cells that can hold the largest distance are compared.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
-    celled = points.withColumn("_cell", F.struct(F.floor(lat / WIDE_CELL_DEGREES).alias("y"), F.floor(lon / WIDE_CELL_DEGREES).alias("x")))
+    cell = F.struct(F.floor(lat / WIDE_CELL_DEGREES).alias("y"), F.floor(lon / WIDE_CELL_DEGREES).alias("x"))
+    celled = points.withColumn("_cell", cell)
     one_of = celled.groupBy(key, "_cell").agg(F.min(F.struct("latitude", "longitude")).alias("p"))
     other = one_of.select(F.col(key), F.col("_cell").alias("_other"), F.col("p").alias("q"))
     pairs = one_of.join(other, key).where(F.col("_cell") <= F.col("_other")).withColumn(

@@ -96,7 +96,8 @@ def service_timetable(spark: SparkSession, tables: str, routes: Sequence[str] |
     ).distinct()
 
 
-def _suggestions(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def _suggestions(spark: SparkSession, tables: str, job: str,
+                 routes: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
     t = FeedTables(spark, tables)
     runs = _trips(spark, tables, job, routes)
     prof = profile.travel_time_profile(runs, t.day_slots)
@@ -227,7 +228,7 @@ def bus_bunching_events(spark: SparkSession, tables: str, ratio: float = perform
 
 def segment_travel_times(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Scheduled and actual travel time between consecutive stops of each route."""
-    return performance.segment_travel_times(_visits(spark, tables, routes))
+    return performance.segment_travel_times(_stored_visits(spark, tables, "segment_travel_times", routes))
 
 
 def realtime_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -308,7 +309,8 @@ def ingest_arrival_responses(spark: SparkSession, tables: str) -> DataFrame:
     # The bodies are parsed once; records and quarantine are read from the result.
     parsed = responses.parse_bodies(responses.distinct_responses(FeedTables(spark, tables).arrival_responses))
     parsed = storage.read_written(spark, storage.write_table(parsed, f"{run}/responses"))
-    dated = responses.arrival_records(parsed).select(*responses.POLL_RECORD_COLUMNS).withColumn("scheduled_date", clock.local_date(clock.local_seconds("scheduled_arrival_time")))
+    recs = responses.arrival_records(parsed).select(*responses.POLL_RECORD_COLUMNS)
+    dated = recs.withColumn("scheduled_date", clock.local_date(clock.local_seconds("scheduled_arrival_time")))
     storage.write_table(dated, f"{run}/polls", ["scheduled_date"])
     storage.write_table(responses.quarantine(parsed), f"{run}/quarantine")
     return storage.read_written(spark, f"{run}/polls", list(responses.POLL_RECORD_COLUMNS))
@@ -457,7 +459,8 @@ def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     out, ck = _stream_folders(spark, "stream_late_alerts")
     seen = ChangeLog(spark, f"{out}/visits", ps.WINDOW_VISIT_KEY)
     emitted = ChangeLog(spark, f"{out}/alerts", ps.DELAY_WINDOW_KEY)
-    ps.run_to_end(ps.late_alerts_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), seen, emitted, f"{ck}/visits"))
+    polls = ps.poll_stream(spark, stream_path(tables, "arrival_polls"))
+    ps.run_to_end(ps.late_alerts_stream(polls, seen, emitted, f"{ck}/visits"))
     return ps.late_alerts(seen.current(ps.WINDOW_VISIT_SCHEMA, COMPACT_AFTER_BATCHES))
 
 
@@ -610,7 +613,8 @@ def run_positions_by_minute(spark: SparkSession, tables: str, routes: Sequence[s
 
 def backtest_suggestions(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Suggested buses from all earlier days, checked against the runs of the last service day."""
-    return rides.backtest_suggestions(_trips(spark, tables, "backtest_suggestions", routes), FeedTables(spark, tables).day_slots)
+    runs = _trips(spark, tables, "backtest_suggestions", routes)
+    return rides.backtest_suggestions(runs, FeedTables(spark, tables).day_slots)
 
 
 def current_arrivals_for_saved_stops(spark: SparkSession, tables: str, stops_csv: str | None = None) -> DataFrame:

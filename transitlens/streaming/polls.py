@@ -260,11 +260,13 @@ def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog,
             due = F.greatest(clock.ntz_seconds(F.coalesce("predicted_arrival", "scheduled_arrival")),
                              clock.ntz_seconds(F.col("scheduled_arrival"))) + grace_sec
             stops = current.where(F.col("role") == "Stop").withColumn("settled", F.col("passed") | (due <= now))
-            before = endpoints.all_rows(current.schema.add(BATCH, "long")).where(F.col(BATCH) < batch_id).agg(F.max("feed_sec")).first()[0]
+            earlier = endpoints.all_rows(current.schema.add(BATCH, "long")).where(F.col(BATCH) < batch_id)
+            before = earlier.agg(F.max("feed_sec")).first()[0]
             newly = stops.where(F.col("settled") & (due > F.lit(before if before is not None else 0)))
             touched = ends.select(*trip).unionByName(newly.select(*trip)).distinct()
             candidates = current.join(touched, [current[g].eqNullSafe(touched[g]) for g in trip], "left_semi")
-            over = stops.where("settled").select(*(F.col(c).alias(f"_{c}") for c in ("route_id", "trip_id", "trip_headsign", "stop_id", "scheduled_arrival")))
+            over = stops.where("settled").select(*(F.col(c).alias(f"_{c}") for c in (
+                "route_id", "trip_id", "trip_headsign", "stop_id", "scheduled_arrival")))
             paired = trip_ops.pair_trips(candidates)
             ready = paired.join(over, (
                 (F.col("route_id") == F.col("_route_id")) & (F.col("trip_id") == F.col("_trip_id"))
