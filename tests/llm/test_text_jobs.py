@@ -62,6 +62,13 @@ def test_rare_lines_are_kept(spark):
     assert line_templates.drop_recurring_lines(docs).where("lines_dropped > 0").count() == 0
 
 
+@pytest.mark.parametrize("n", [300, 10_000])
+def test_fields_stay_variable_in_large_tables(spark, n):
+    names, cities = sentence(1, 80).split(" ")[:50], sentence(2, 80).split(" ")[:50]
+    docs = documents(spark, [(i, f"{sentence(i, 4)}\nThis page was last edited by {names[i % 50]} in {cities[i // 50 % 50]}") for i in range(n)])
+    assert line_templates.drop_recurring_lines(docs).where("lines_dropped = 1").count() == n - 1
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     items = [(1, sentence(1, 30)), (2, sentence(2, 20)), (3, "too short"), (4, None)]
     changed = sentence(1, 30).split(" ")

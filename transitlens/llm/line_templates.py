@@ -3,8 +3,10 @@
 Lines are sorted into a tree of fixed depth, as log parsers do it: by their number of
 tokens, then by their leading tokens, tokens with digits counting as variable. In each
 leaf that enough texts reach, a token is constant if it recurs at its place, and variable
-else. Lines with the same constants are one template; a template that recurs across
-documents is dropped from all of them but the first. Everything is built-in column
+else. Common words recur too, and in a large leaf so does every value of a field. So the
+line's commonest tokens alone are constant, as many as a template needs, if each of them
+makes up a good part of the leaf at its place. Lines with the same constants are one
+template; a template that recurs across documents is dropped from all of them but the first. Everything is built-in column
 functions.
 """
 
@@ -21,6 +23,8 @@ DEPTH = 3
 LEAST_TEXTS = 10
 #: Share of a template's tokens that must be constant.
 LEAST_CONSTANT = 0.7
+#: Share of a leaf's lines that must have a token at its place for rarer tokens to count as variable.
+LEAST_COMMON = 0.1
 VARIABLE = "<*>"
 
 
@@ -47,13 +51,18 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     token = F.when(F.col("token").rlike("[0-9]"), VARIABLE).otherwise(F.col("token")).alias("token")
     tokens = different.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("at", "token")).select(
         "leaf", F.xxhash64("line").alias("line_id"), "n", "at", token)
-    constants = tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("n")).where(F.col("n") >= least_texts)
-    fields = tokens.drop("n").join(constants.withColumn("constant", F.lit(1)).drop("n"), ["leaf", "at", "token"], "left")
-    field = F.struct("at", F.when(F.col("constant") == 1, F.col("token")).otherwise(VARIABLE).alias("token"))
-    templates = fields.groupBy("leaf", "line_id").agg(F.sort_array(F.collect_list(field)).alias("fields"))
-    text = F.array_join("fields.token", " ")
-    constant = F.size(F.filter("fields.token", lambda t: t != VARIABLE)) / F.size("fields")
-    templates = templates.where(constant >= LEAST_CONSTANT).select("leaf", "line_id", text.alias("template"))
+    times = tokens.groupBy("leaf", "at", "token").agg(F.sum("n").alias("times")).where(F.col("times") >= least_texts)
+    fields = tokens.drop("n").join(times, ["leaf", "at", "token"], "left").groupBy("leaf", "line_id").agg(
+        F.sort_array(F.collect_list(F.struct("at", "token", "times"))).alias("fields"))
+    constants = F.filter("fields", lambda f: (f.token != VARIABLE) & f.times.isNotNull())
+    # How often the rarest of the tokens that a template needs stands at its place.
+    needed = F.get(F.sort_array(F.transform(constants, lambda f: f.times), asc=False), F.ceil(F.size("fields") * LEAST_CONSTANT).cast("int") - 1)
+    # All lines of a leaf have the same first token.
+    least = F.when(needed >= LEAST_COMMON * F.get("fields", F.lit(0)).times, needed).otherwise(least_texts)
+    # An array of one element, so that `least` is worked out once a line and not once a token.
+    template = F.transform(F.array(F.struct(least.alias("least"), "fields")), lambda line: F.array_join(F.transform(
+        line.fields, lambda f: F.when((f.token != VARIABLE) & (f.times >= line.least), f.token).otherwise(VARIABLE)), " "))
+    templates = fields.where(needed.isNotNull()).select("leaf", "line_id", template[0].alias("template"))
     matched = reached.withColumn("line_id", F.xxhash64("line")).join(templates, ["leaf", "line_id"])
     return matched.join(_recurring(matched, "template", least_texts), "template").select("doc_id", "line", "template", "texts", "first")
 
