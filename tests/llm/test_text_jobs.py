@@ -62,6 +62,13 @@ def test_rare_lines_are_kept(spark):
     assert line_templates.drop_recurring_lines(docs).where("lines_dropped > 0").count() == 0
 
 
+def test_long_lines_recur_from_two_texts_on(spark):
+    passage = sentence(70, 55)
+    rows = [(1, f"{sentence(1, 9)}\n{passage}"), (2, f"{passage}\n{sentence(2, 9)}"), (3, sentence(3, 60)), (4, sentence(3, 60))]
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(documents(spark, rows)).collect()}
+    assert kept == {**dict(rows), 2: sentence(2, 9)}  # copies of a whole text count as one
+
+
 @pytest.mark.parametrize("n", [300, 10_000])
 def test_fields_stay_variable_in_large_tables(spark, n):
     names, cities = sentence(1, 80).split(" ")[:50], sentence(2, 80).split(" ")[:50]

@@ -6,7 +6,9 @@ leaf that enough texts reach, a token is constant if it recurs at its place, and
 else. Common words recur too, and in a large leaf so does every value of a field. So the
 line's commonest tokens alone are constant, as many as a template needs, if each of them
 makes up a good part of the leaf at its place. Lines with the same constants are one
-template; a template that recurs across documents is dropped from all of them but the first. Everything is built-in column
+template; a template that recurs across documents is dropped from all of them but the first.
+
+Long lines hardly recur by chance, so a second text that has one word for word is enough. Everything is built-in column
 functions.
 """
 
@@ -21,6 +23,8 @@ from transitlens.llm.tables import broadcast_up_to, read
 DEPTH = 3
 #: Different texts in which a template must stand to be dropped.
 LEAST_TEXTS = 10
+#: Tokens from which on a line is long, and different texts in which it must stand as it is to be dropped.
+LONG_LINE, LEAST_TEXTS_LONG = 50, 2
 #: Share of a template's tokens that must be constant.
 LEAST_CONSTANT = 0.7
 #: Share of a leaf's lines that must have a token at its place for rarer tokens to count as variable.
@@ -42,8 +46,18 @@ def _recurring(rows: DataFrame, key: str, least_texts: int) -> DataFrame:
     return texts.groupBy(key).agg(F.count("*").alias("texts"), F.min("first").alias("first")).where(F.col("texts") >= least_texts)
 
 
+def _repeated(docs: DataFrame) -> DataFrame:
+    """Long lines that recur as they are, each its own template; columns as in `recurring_lines`."""
+    lines = _lines(docs).where(F.size(F.split("line", " ")) >= LONG_LINE).withColumn("line_id", F.xxhash64("line"))
+    found = _recurring(lines, "line_id", LEAST_TEXTS_LONG).checkpoint()
+    return lines.join(broadcast_up_to(found), "line_id").select("doc_id", "line", F.col("line").alias("template"), "texts", "first")
+
+
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """(doc_id, line, template, texts, first): lines of recurring templates, and the first document of each."""
+    """(doc_id, line, template, texts, first): lines of recurring templates, and the first document of each.
+
+    A long line has a second row if it recurs both as it is and as one of a template.
+    """
     lines = _lines(docs)
     leaves = _recurring(lines, "leaf", least_texts).select("leaf").checkpoint()
     reached = lines.join(broadcast_up_to(leaves), "leaf").checkpoint()
@@ -64,7 +78,8 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
         line.fields, lambda f: F.when((f.token != VARIABLE) & (f.times >= line.least), f.token).otherwise(VARIABLE)), " "))
     templates = fields.where(needed.isNotNull()).select("leaf", "line_id", template[0].alias("template"))
     matched = reached.withColumn("line_id", F.xxhash64("line")).join(templates, ["leaf", "line_id"])
-    return matched.join(_recurring(matched, "template", least_texts), "template").select("doc_id", "line", "template", "texts", "first")
+    found = matched.join(_recurring(matched, "template", least_texts), "template").select("doc_id", "line", "template", "texts", "first")
+    return found.union(_repeated(docs))
 
 
 def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
