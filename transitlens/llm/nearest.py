@@ -6,6 +6,10 @@ in that order. A query reads the files of its own nearest pivots and sums up how
 the places differ (the footrule distance; a pivot in only one of the two orders counts as
 last). The best by that distance are ranked again by their true inner products.
 
+Inner products grow with a vector's length, nearness to pivots doesn't. So each vector
+gets a further component that brings all of them to one length, and queries get a zero
+there: among vectors of one length, the nearest have the largest inner products.
+
 The index is cut into blocks of rows. Every query meets every block, and the best of all
 blocks are merged, so a task holds one block and one batch of queries.
 """
@@ -25,6 +29,8 @@ PLACES = 128
 BLOCK_ROWS = 8192
 #: Share of a block's rows that are ranked again, and their least number.
 RANKED_SHARE, LEAST_RANKED = 0.15, 1000
+#: Share of a block's rows that may be longer than the common length; they are always ranked again.
+LONGEST_SHARE = 0.01
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -47,6 +53,11 @@ def places(vectors: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :n]
 
 
+def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
+    """The vectors with a further component that makes shorter ones as long as `length`."""
+    return np.column_stack([vectors, np.sqrt(np.maximum(length ** 2 - (vectors ** 2).sum(axis=1), 0))])
+
+
 def _search(pivots: np.ndarray, k: int, n_places: int, share: float, least: int):
     def search(table: pa.Table) -> pa.Table:
         asked = table.column("is_query").to_numpy()
@@ -54,15 +65,19 @@ def _search(pivots: np.ndarray, k: int, n_places: int, share: float, least: int)
         rows, row_ids, queries, query_ids = vectors[~asked], ids[~asked], vectors[asked], ids[asked]
         found = []
         if len(rows) and len(queries):
+            lengths = np.linalg.norm(rows, axis=1)
+            length = np.quantile(lengths, 1 - LONGEST_SHARE)
+            marks = lifted(pivots, length)
+            marks /= np.linalg.norm(marks, axis=1, keepdims=True)
             # Each pivot's inverted file: its place in the order of every row, the last if it is in none.
             files = np.full((len(pivots), len(rows)), n_places, np.int16)
-            files[places(rows, pivots, n_places), np.arange(len(rows))[:, None]] = np.arange(n_places)
+            files[places(lifted(rows, length), marks, n_places), np.arange(len(rows))[:, None]] = np.arange(n_places)
             ranked = min(len(rows), max(least, int(share * len(rows))))
             own_places = np.arange(n_places, dtype=np.int16)[:, None]
-            for query_id, query, nearest in zip(query_ids, queries, places(queries, pivots, n_places)):
+            for query_id, query, nearest in zip(query_ids, queries, places(queries, marks[:, :-1], n_places)):
                 apart = np.abs(files[nearest] - own_places).sum(axis=0, dtype=np.int16 if n_places <= 181 else np.int64)
                 # Rows as close as the last one that is ranked are ranked too.
-                some = np.flatnonzero(apart <= np.partition(apart, ranked - 1)[ranked - 1])
+                some = np.flatnonzero((apart <= np.partition(apart, ranked - 1)[ranked - 1]) | (lengths > length))
                 some = some[row_ids[some] != query_id]
                 if len(some) > 4 * k:
                     some = some[np.argpartition(-(rows[some] @ query), 4 * k)[:4 * k]]
@@ -89,7 +104,6 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, pivots: int = P
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     chosen = np.array([r.vector for r in sample])
-    chosen /= np.linalg.norm(chosen, axis=1, keepdims=True)
     queries = rows.where(is_query)
     blocks, batches = (-(-df.count() // block_rows) or 1 for df in (rows, queries))
     # Of equal vectors only the first k + 1 can be among the nearest.
