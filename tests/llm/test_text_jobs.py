@@ -84,9 +84,11 @@ def test_benchmark_passages_with_replaced_words(spark):
     longer.insert(9, "inserted")
     half = sentence(1, 30).split(" ")[:15]
     rows = [(10, f"{sentence(7, 50)} {' '.join(changed).upper()}, {sentence(8, 9)}"), (11, " ".join(longer)),
-            (12, f"{' '.join(half)} {sentence(9, 40)}"), (13, "too short"), (11, " ".join(longer)), *ODD]
+            (12, f"{' '.join(half)} {sentence(9, 40)}"), (13, "too short"), (11, " ".join(longer)),
+            (14, f"{' '.join(half[:10])} {sentence(9, 40)}"), (15, "short too"), (16, f"{sentence(6, 20)} {' '.join(half[1:])}"), *ODD]
     found = decontaminate.contaminated(documents(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id, r.start, round(r.share, 2)) for r in found) == [(10, 1, 50, 0.9), (11, 2, 0, 1.0)]
+    assert sorted((r.doc_id, r.item_id, r.start, round(r.share, 2)) for r in found) == [
+        (10, 1, 50, 0.9), (11, 2, 0, 1.0), (12, 1, 0, 0.5), (13, 3, 0, 1.0), (16, 1, 20, 0.47)]
 
 
 @pytest.fixture(scope="module")
