@@ -69,6 +69,12 @@ def test_long_lines_recur_from_two_texts_on(spark):
     assert kept == {**dict(rows), 2: sentence(2, 9)}  # copies of a whole text count as one
 
 
+def test_menu_entries_recur_from_more_texts_on(spark):
+    docs = documents(spark, [(i, "\n".join(["Log in", "Home", "--", *["So what"] * (i < 19), sentence(i, 9)])) for i in range(20)])
+    kept = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert kept[0].startswith("Log in\nHome\n") and kept[5] == f"--\nSo what\n{sentence(5, 9)}"
+
+
 @pytest.mark.parametrize("n", [300, 10_000])
 def test_fields_stay_variable_in_large_tables(spark, n):
     names, cities = sentence(1, 80).split(" ")[:50], sentence(2, 80).split(" ")[:50]

@@ -8,13 +8,14 @@ line's commonest tokens alone are constant, as many as a template needs, if each
 makes up a good part of the leaf at its place. Lines with the same constants are one
 template; a template that recurs across documents is dropped from all of them but the first.
 
-Long lines hardly recur by chance, so a second text that has one word for word is enough. Everything is built-in column
+Long lines hardly recur by chance, so a second text that has one word for word is enough.
+Short ones, such as menu entries, are compared word for word too, but must stand in more texts. Everything is built-in column
 functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm.tables import broadcast_up_to, read
@@ -25,6 +26,8 @@ DEPTH = 3
 LEAST_TEXTS = 10
 #: Tokens from which on a line is long, and different texts in which it must stand as it is to be dropped.
 LONG_LINE, LEAST_TEXTS_LONG = 50, 2
+#: Different texts in which a line of fewer than `DEPTH` tokens must stand to be dropped.
+LEAST_TEXTS_SHORT = 20
 #: Share of a template's tokens that must be constant.
 LEAST_CONSTANT = 0.7
 #: Share of a leaf's lines that must have a token at its place for rarer tokens to count as variable.
@@ -33,24 +36,25 @@ VARIABLE = "<*>"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each text's different lines of at least `DEPTH` tokens, with their leaf."""
+    """Each text's different lines, with their number of tokens and their leaf."""
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
     blanks = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit("")))
     leading = F.regexp_replace(F.substring_index("line", " ", DEPTH), r"[^ ]*[0-9][^ ]*", VARIABLE)
-    return lines.where(blanks >= DEPTH - 1).withColumn("leaf", F.xxhash64(blanks, leading))
+    return lines.withColumns({"tokens": blanks + 1, "leaf": F.xxhash64(blanks, leading)})
 
 
-def _recurring(rows: DataFrame, key: str, least_texts: int) -> DataFrame:
+def _recurring(rows: DataFrame, key: str, least_texts: int | Column) -> DataFrame:
     """Keys that stand in enough different texts, with the first document that has each."""
     texts = rows.groupBy(key, "text_id").agg(F.min("doc_id").alias("first"))
     return texts.groupBy(key).agg(F.count("*").alias("texts"), F.min("first").alias("first")).where(F.col("texts") >= least_texts)
 
 
 def _repeated(docs: DataFrame) -> DataFrame:
-    """Long lines that recur as they are, each its own template; columns as in `recurring_lines`."""
-    lines = _lines(docs).where(F.size(F.split("line", " ")) >= LONG_LINE).withColumn("line_id", F.xxhash64("line"))
-    found = _recurring(lines, "line_id", LEAST_TEXTS_LONG).checkpoint()
-    return lines.join(broadcast_up_to(found), "line_id").select("doc_id", "line", F.col("line").alias("template"), "texts", "first")
+    """Long and short lines that recur as they are, each its own template; columns as in `recurring_lines`."""
+    long, short = F.col("tokens") >= LONG_LINE, (F.col("tokens") < DEPTH) & F.col("line").rlike(r"\p{L}")
+    lines = _lines(docs).where(long | short).withColumn("key", F.struct(F.xxhash64("line").alias("line_id"), long.alias("long")))
+    found = _recurring(lines, "key", F.when(F.col("key.long"), LEAST_TEXTS_LONG).otherwise(LEAST_TEXTS_SHORT)).checkpoint()
+    return lines.join(broadcast_up_to(found), "key").select("doc_id", "line", F.col("line").alias("template"), "texts", "first")
 
 
 def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
@@ -58,7 +62,7 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
 
     A long line has a second row if it recurs both as it is and as one of a template.
     """
-    lines = _lines(docs)
+    lines = _lines(docs).where(F.col("tokens") >= DEPTH).drop("tokens")
     leaves = _recurring(lines, "leaf", least_texts).select("leaf").checkpoint()
     reached = lines.join(broadcast_up_to(leaves), "leaf").checkpoint()
     different = reached.groupBy("leaf", "line").agg(F.count("*").alias("n"))
@@ -87,7 +91,7 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> Dat
 
     A template's lines stay in the document with the least doc_id that has them, so nothing is
     lost from the corpus. Copies of a whole text count as one text. Lines of fewer than three
-    tokens are never dropped. Null texts and rows without an id stay as they are; rows that
+    tokens are dropped only if they hold a letter. Null texts and rows without an id stay as they are; rows that
     repeat an id are treated alike.
     """
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
