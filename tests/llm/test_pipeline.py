@@ -38,3 +38,22 @@ def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).count() == 0
+
+
+def test_clashing_columns_and_rows_without_an_id(spark, tmp_path):
+    """Columns that the stages use themselves stay; rows without an id are checked, and repeated rows go."""
+    spark.createDataFrame([(1, sentence(500, 25))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    near = sentence(1, 60).replace(sentence(1, 60).split()[9], "changed")
+    texts = [(1, sentence(1, 60)), (1, sentence(1, 60)), (2, sentence(2, 60)), (None, near), (None, sentence(3, 60)), (None, sentence(3, 60)),
+             (None, f"{sentence(41, 30)} {sentence(500, 25)}"), (3, None), (3, None)]
+    extra = ("mine", 5, "id", "row", "doc")
+    names = "language string, lines_dropped int, id string, text_id string, doc string"
+    docs = spark.createDataFrame([(i, t, "aa", "s", 7, *extra) for i, t in texts], f"{SCHEMA}, {names}")
+    stages = dict(corpus_pipeline.STAGES)
+    for name in list(stages)[:4]:
+        found = stages[name](spark, docs, str(tmp_path))
+        assert found.columns == docs.columns
+        assert all(tuple(r)[5:] == extra for r in found.collect())
+    kept = lambda name: sorted(((r.doc_id or 0, r.text or "") for r in stages[name](spark, docs, str(tmp_path)).collect()))
+    assert kept("near-duplicate removal") == sorted([(0, sentence(3, 60)), (0, texts[6][1]), (1, sentence(1, 60)), (2, sentence(2, 60)), (3, "")])
+    assert kept("benchmark decontamination") == sorted((i or 0, t or "") for i, t in texts if t != texts[6][1])

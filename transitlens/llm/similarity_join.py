@@ -2,13 +2,14 @@
 
 The join is a sparse product of the document by n-gram incidence matrix with
 itself, in blocks of rows. Two rows need a common block only if they can reach
-the threshold, so the rows are first gathered into families: each document's
-shingle hashes fall into equal ranges, the least hash of each range is taken,
-and documents that agree on a few neighbouring ranges belong together. A pair at
-the threshold is missed by all of them with a chance under `MISS`. Inside a
-block the overlap counts of a row are accumulated column by column, and pairs
-below the bound that their two sizes set are discarded. What leaves a block is
-one link for each linked document, never its pairs.
+the threshold: each document's shingle hashes fall into equal ranges, the least
+hash of each range is taken, and documents that agree on a few neighbouring
+ranges (a band) must meet. A pair at the threshold shares no band with a chance
+under `MISS`. All documents of a band meet where its first one, the hub, does, so
+near copies, which share many bands, meet in few places. Inside a block the
+overlap counts of a row are accumulated column by column, and pairs below the
+bound that their two sizes set are discarded. What leaves a block is one link for
+each linked document, never its pairs.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from pyspark.sql import functions as F
 
 from transitlens.llm import words
 from transitlens.llm.tables import broadcast_up_to, read
-from transitlens.operators.graph import connected_components
+from transitlens.plans.storage import shared_root
 
 #: Chance that a pair exactly at the threshold never meets.
 MISS = 1e-9
-#: Shingles in a block of rows (8 bytes each); larger families are multiplied block by block.
-BLOCK_SHINGLES = 2_000_000
+#: Shingles in a block of rows (8 bytes each).
+BLOCK_SHINGLES = 1_000_000
 
 
 def band_shape(threshold: float) -> tuple[int, int]:
@@ -85,50 +86,116 @@ def _summaries(k: int, bands: int, width: int):
 
 
 def linked_rows(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """For each row of an incidence matrix the least row that links lead to (itself if there are none).
+    """For each row of an incidence matrix the first row that links lead to (itself if there are none).
 
-    Rows link when intersection size >= threshold * union size. The product is
-    accumulated row by row from the columns' postings, smaller rows first.
+    Rows link when intersection size >= threshold * union size. One row of the product at a
+    time is accumulated from its columns' postings, and rows that belong to a group leave them.
+    So a large group of near copies costs little more than one row of its product.
     """
     at_least = Fraction(str(threshold))
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    sizes = np.array([len(sets[i]) for i in order], np.int64)
+    sizes = np.array([len(s) for s in sets], np.int64)
     rows = np.repeat(np.arange(len(sets)), sizes)
-    _, columns, per_column = np.unique(np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in order)]),
-                                       return_inverse=True, return_counts=True)
+    _, columns, per_column = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_inverse=True, return_counts=True)
     shared = per_column[columns] > 1
     rows, columns = rows[shared], columns[shared]
-    postings = rows[np.argsort(columns, kind="stable")]
-    begin = np.concatenate([[0], np.cumsum(np.where(per_column > 1, per_column, 0))])
     first = np.searchsorted(rows, np.arange(len(sets) + 1))
-    label = np.arange(len(sets))
-    for row in range(1, len(sets)):
-        smallest = int(np.searchsorted(sizes, math.ceil(at_least * int(sizes[row]))))
-        own = columns[first[row]:first[row + 1]]
-        if smallest >= row or not len(own):
+    label, free = np.full(len(sets), -1), np.ones(len(sets), bool)
+    left, indexed, postings, begin = len(sets), 2 * len(sets) + 1, None, None
+    for seed in range(len(sets)):
+        if not free[seed]:
             continue
-        length = begin[own + 1] - begin[own]
-        where = np.repeat(begin[own] - np.cumsum(length) + length, length) + np.arange(length.sum())
-        overlap = np.bincount(postings[where], minlength=len(sets))[smallest:row]
-        union = sizes[smallest:row] + sizes[row] - overlap
-        linked = smallest + np.flatnonzero(overlap * at_least.denominator >= union * at_least.numerator)
-        if len(linked):
-            met = np.unique(np.append(label[linked], label[row]))
-            label[np.isin(label, met)] = met[0]
-    out = np.empty(len(sets), np.int64)
-    out[order] = order[label]
-    return out
+        free[seed], label[seed], group = False, seed, [seed]
+        left -= 1
+        while group and left:
+            if left < indexed / 2:
+                some = free[rows]
+                order = np.argsort(columns[some], kind="stable")
+                postings, indexed = rows[some][order], left
+                begin = np.searchsorted(columns[some][order], np.arange(len(per_column) + 1))
+            row = group.pop()
+            own = columns[first[row]:first[row + 1]]
+            length = begin[own + 1] - begin[own]
+            where = np.repeat(begin[own] - np.cumsum(length) + length, length) + np.arange(length.sum())
+            overlap = np.bincount(postings[where], minlength=len(sets))
+            met = np.flatnonzero(free & (overlap > 0))
+            overlap = overlap[met]
+            # What two rows must share follows from their sizes.
+            found = met[overlap * (at_least.denominator + at_least.numerator) >= (sizes[met] + sizes[row]) * at_least.numerator]
+            free[found], label[found] = False, seed
+            left -= len(found)
+            group.extend(found.tolist())
+    return label
+
+
+LINKED = "star long, blocks int, a long, b long, with_hub boolean"
 
 
 def _block_links(k: int, threshold: float):
     def product(block: pa.Table) -> pa.Table:
-        ids = block.column("doc_id").to_numpy()
-        to = ids[linked_rows(list(words.shingle_sets(block.column("text"), k)), threshold)]
-        linked = ids != to
-        return pa.table({"a": pa.array(ids[linked], pa.int64()), "b": pa.array(to[linked], pa.int64())})
+        block = block.sort_by("doc_id")
+        ids, star = block.column("doc_id").to_numpy(), block.column("star")[0].as_py()
+        label = linked_rows(list(words.shingle_sets(block.column("text"), k)), threshold)
+        hub = np.searchsorted(ids, star)
+        with_hub = label == label[hub] if hub < len(ids) and ids[hub] == star else np.zeros(len(ids), bool)
+        return pa.table({"star": block.column("star"), "blocks": block.column("blocks"), "a": pa.array(ids, pa.int64()),
+                         "b": pa.array(ids[label], pa.int64()), "with_hub": pa.array(with_hub)})
     return product
 
 
+def _links(docs: DataFrame, stars: DataFrame, k: int, threshold: float) -> DataFrame:
+    """Links (a, b) that span every group of different texts.
+
+    `stars` (star, doc_id, n_shingles) has the texts that must meet, the text `star` (the hub)
+    among them. A large star is cut into blocks, each of which gets the hub. Texts that link with
+    the hub need no further comparison with each other; the rest then meets all other blocks.
+    """
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    blocks = stars.groupBy("star").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = stars.join(blocks, "star").withColumn("block", own).checkpoint()
+    every = F.explode(F.when(F.col("doc_id") == F.col("star"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))
+    with_text = docs.join(broadcast_up_to(members), "doc_id")
+    found = with_text.withColumn("part", every).select("doc_id", "text", "star", "blocks", "part").groupBy("star", "part").applyInArrow(
+        _block_links(k, threshold), LINKED).checkpoint()
+    links = found.where("a != b").select("a", "b")
+    rest = found.where("blocks > 1 and not with_hub").select("star", F.col("a").alias("doc_id")).distinct()
+    if rest.isEmpty():
+        return links
+    sizes = stars.join(rest, ["star", "doc_id"]).groupBy("star").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("rests"))
+    # Every block of the rest meets every block of its star.
+    one = members.join(rest, ["star", "doc_id"]).join(sizes, "star").select(
+        "doc_id", "star", "blocks", F.pmod(F.xxhash64("doc_id"), "rests").cast("int").alias("one"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("two"))
+    two = members.join(sizes, "star").select(
+        "doc_id", "star", "blocks", F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("one"), F.col("block").alias("two"))
+    pairs = docs.join(one.union(two).distinct(), "doc_id").groupBy("star", "one", "two").applyInArrow(_block_links(k, threshold), LINKED)
+    return links.union(pairs.where("a != b").select("a", "b"))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(node, component_id): for each end of `links` (a, b) the least node that they lead to.
+
+    In each round every node joins the neighbour that comes first in a random order, if that comes before
+    itself. The links between what is left get fewer by a good part each time, chains too.
+    """
+    order = lambda c: F.struct(F.xxhash64(c).alias("order"), F.col(c).alias("to"))
+    links, joined = links.where("a != b").distinct().checkpoint(), None
+    while not links.isEmpty():
+        both = links.select("a", "b").union(links.select("b", "a"))
+        moves = both.groupBy("a").agg(F.min(order("b")).alias("first")).select(
+            F.col("a").alias("node"), F.least("first", order("a"))["to"].alias("to")).checkpoint()
+        if joined is None:
+            joined = moves
+        else:
+            joined = joined.join(moves.select(F.col("node").alias("to"), F.col("to").alias("next")), "to", "left").select(
+                "node", F.coalesce("next", "to").alias("to"))
+        ends = [moves.select(F.col("node").alias(c), F.col("to").alias(f"to_{c}")) for c in ("a", "b")]
+        links = links.join(ends[0], "a").join(ends[1], "b").select(
+            F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).where("a != b").distinct().checkpoint()
+    if joined is None:
+        return links.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
+    return joined.join(joined.groupBy("to").agg(F.min("node").alias("component_id")), "to").select("node", "component_id")
+
+
 def similar_groups(docs: DataFrame, k: int = 5, threshold: float = 0.8) -> DataFrame:
     """(doc_id, n_shingles, component_id): the group of every document of `docs` (doc_id, text).
 
@@ -140,39 +207,23 @@ def similar_groups(docs: DataFrame, k: int = 5, threshold: float = 0.8) -> DataF
     which links as each of its texts do. Rows without an id can't be named and are
     left out; other columns are ignored.
     """
+    shared_root(docs.sparkSession)
     bands, width = band_shape(threshold)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     rows = docs.mapInArrow(_summaries(k, bands, width),
                            "doc_id long, n_shingles long, sum long, squares long, bands array<long>").checkpoint()
     same = ["n_shingles", "sum", "squares"]
-    texts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("text_id"),
-                                                           F.any_value("bands").alias("bands"))
+    texts = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("text_id"), F.any_value("bands").alias("bands"))
+    # Only the first document of each text goes on. An id can stand for several texts, which are linked below.
     keyed = texts.select("text_id", "n_shingles", F.explode("bands").alias("band"))
-    hubs = keyed.groupBy("band").agg(F.min("text_id").alias("hub"), F.max("text_id").alias("last")).where("hub < last")
-    near = keyed.join(hubs, "band").where("text_id > hub").select(F.col("text_id").alias("a"), F.col("hub").alias("b")).distinct().checkpoint()
-    families = connected_components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
-    links = _links(docs, texts, families, k, threshold)
-    # A document's texts, and the documents of a text, belong to one group.
-    several = rows.join(texts.drop("bands"), same).where("doc_id != text_id").select(
-        F.col("doc_id").alias("a"), F.col("text_id").alias("b"))
-    # Both are read several times on the way to the groups.
-    groups = connected_components(links.unionByName(several).checkpoint()).select(
-        F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
-    return (rows.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles")).join(groups, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
-
-
-def _links(docs: DataFrame, texts: DataFrame, families: DataFrame, k: int, threshold: float) -> DataFrame:
-    """Links (a, b) that span every group of different texts, from the product of each family's rows."""
-    members = texts.select(F.col("text_id").alias("doc_id"), "n_shingles").join(families, "doc_id").checkpoint()
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = members.join(blocks, "family").select(
-        "doc_id", "family", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
-    with_text = docs.join(broadcast_up_to(members), "doc_id")
-    # Every two blocks of a family meet once; a family of one block is met by itself.
-    paired = with_text.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "text", "family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
-    return paired.groupBy("family", "one", "two").applyInArrow(_block_links(k, threshold), "a long, b long")
+    hubs = keyed.groupBy("band").agg(F.min("text_id").alias("star"), F.max("text_id").alias("last")).where("star < last").drop("last")
+    stars = keyed.join(hubs, "band").groupBy("star", F.col("text_id").alias("doc_id")).agg(F.max("n_shingles").alias("n_shingles")).checkpoint()
+    links = _links(docs, stars, k, threshold)
+    named = rows.drop("bands").join(texts.drop("bands"), same, "left").select("doc_id", "n_shingles", "text_id").checkpoint()
+    each = named.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"), F.min("text_id").alias("node"), F.max("text_id").alias("last"))
+    several = named.join(each.where("node < last").select("doc_id", "node"), "doc_id").select("node", "text_id")
+    return each.join(components(links.union(several)), "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "node", "doc_id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:
