@@ -9,14 +9,15 @@ them instead of recomputing the lineage.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.functions import clock
-from transitlens.operators import departures, performance, profile, quality, rides, risk, sketches, slots, trips, visits
-from transitlens.operators.lookups import small_side
+from transitlens.operators import departures, fleet, network, performance, profile, quality, rides, risk, sketches, slots, trips, visits
+from transitlens.operators.lookups import route_names, small_side, stop_locations
 from transitlens.plans import storage
 from transitlens.sources import export, responses, stop_lists
 from transitlens.sources.tables import POLL_FIELDS, FeedTables, stream_path
@@ -630,3 +631,50 @@ def current_arrivals_for_saved_stops(spark: SparkSession, tables: str, stops_csv
     arrivals = storage.read_written(spark, storage.write_table(arrivals, f"{run}/arrivals"))
     arrivals.write.mode("overwrite").options(**export.CSV_OPTIONS).csv(f"{run}/arrivals_csv")
     return arrivals
+
+
+# ---------------------------------------------------------------- the network and its fleet
+
+def walking_transfers(spark: SparkSession, tables: str, max_walk_m: float = network.MAX_WALK_M,
+                      walk_speed: float = network.WALK_SPEED) -> DataFrame:
+    """Pairs of stops within walking distance, for changing buses between them."""
+    return network.walking_transfers(FeedTables(spark, tables).stop_places, max_walk_m, walk_speed)
+
+
+def infer_route_terminals(spark: SparkSession, tables: str, routes: Sequence[str] | None = None,
+                          min_share: float = 0.05) -> DataFrame:
+    """Start and stop terminals of each route as the feed shows them, for routes that nobody labelled."""
+    t = FeedTables(spark, tables)
+    return network.infer_route_terminals(t.arrival_polls, t.stop_places, routes, min_share)
+
+
+def rebuild_timetable(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
+    """Stop times behind the feed; also written, with routes, stops, trips and service days, for journey planners."""
+    t, folder = FeedTables(spark, tables), storage.new_run_folder(spark, "rebuild_timetable")
+    times = network.rebuild_timetable(t.arrival_polls, routes)
+    times = storage.read_written(spark, storage.write_table(times, f"{folder}/stop_times"), times.columns)
+    trip = ["route_id", "trip_id"]
+    days = ["weekday", "saturday", "sunday"]
+    service = F.concat(*days).alias("service_id")
+    used = lambda key: times.select(key).distinct()
+    storage.write_table(times.select(*trip, service).distinct(), f"{folder}/trips")
+    storage.write_table(times.select(service, *days).distinct(), f"{folder}/service_days")
+    storage.write_table(used("route_id").join(small_side(route_names(t.route_labels)), "route_id", "left"), f"{folder}/routes")
+    storage.write_table(used("stop_id").join(small_side(stop_locations(t.stop_places)), "stop_id", "left"), f"{folder}/stops")
+    return times
+
+
+def day_journeys(spark: SparkSession, tables: str, service_date: dt.date | None = None, destination: str | None = None) -> DataFrame:
+    """A day's worthwhile journeys to one stop from every other, with changes and short walks."""
+    t = FeedTables(spark, tables)
+    return network.day_journeys(t.arrival_polls, network.walking_transfers(t.stop_places), service_date, destination)
+
+
+def buses_needed(spark: SparkSession, tables: str, routes: Sequence[str] | None = None, layover_sec: int = 300) -> DataFrame:
+    """The fewest buses for each route's runs of a day, by the timetable and as the runs really ended."""
+    return fleet.buses_needed(trips.route_trips(_visits(spark, tables, routes)), layover_sec)
+
+
+def delay_periods(spark: SparkSession, tables: str, routes: Sequence[str] | None = None, penalty: float = 3.0) -> DataFrame:
+    """Periods of steady final delay of each route, to see when its punctuality changed for good."""
+    return fleet.delay_periods(_trips(spark, tables, "delay_periods", routes), penalty)
