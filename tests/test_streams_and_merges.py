@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows, duck
 from transitlens.plans import jobs, merge, statements, refresh, storage
 from transitlens.sources.tables import FeedTables
 from transitlens.streaming import polls as ps
-from transitlens.streaming.changelog import ChangeLog
+from transitlens.streaming.batches import BatchTable
 
 
 def _land(src: str, folder: str, parts: int, first: int | None = None, reverse: bool = True) -> None:
@@ -34,7 +34,7 @@ def test_visits_stream_restart_with_late_rows(spark, data_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     t = FeedTables(spark, tables)
-    log = ChangeLog(spark, os.path.join(scratch_dir, "visits"), ["route_id", "stop_id", "trip_headsign",
+    log = BatchTable(spark, os.path.join(scratch_dir, "visits"), ["route_id", "stop_id", "trip_headsign",
                                                                  "scheduled_arrival_time"])
     ck = os.path.join(scratch_dir, "ck")
     src = os.path.join(tables, "arrival_polls.parquet")
@@ -109,8 +109,8 @@ def test_trip_pairing_stream_emits_settled_runs_once(spark, data_dir, scratch_di
     os.makedirs(landing)
     _land(os.path.join(tables, "arrival_polls.parquet"), landing, 3, reverse=False)
     t = FeedTables(spark, tables)
-    ends = ChangeLog(spark, os.path.join(scratch_dir, "ends"), list(ps.ENDPOINT_KEY))
-    runs = ChangeLog(spark, os.path.join(scratch_dir, "runs"), list(ps.RUN_KEY))
+    ends = BatchTable(spark, os.path.join(scratch_dir, "ends"), list(ps.ENDPOINT_KEY))
+    runs = BatchTable(spark, os.path.join(scratch_dir, "runs"), list(ps.RUN_KEY))
     ps.run_to_end(ps.trip_pairing_stream(ps.poll_stream(spark, landing, max_files_per_trigger=1), ends, runs,
                                          os.path.join(scratch_dir, "ck"), t.stop_places, t.route_labels,
                                          t.route_terminals))
@@ -135,14 +135,14 @@ def test_alerts_are_raised_per_batch_and_once(spark, data_dir, scratch_dir):
     tables = os.path.join(data_dir, "odd")
     landing = os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
-    seen = ChangeLog(spark, os.path.join(scratch_dir, "visits"), ps.WINDOW_VISIT_KEY)
-    emitted = ChangeLog(spark, os.path.join(scratch_dir, "alerts"), ps.DELAY_WINDOW_KEY)
+    seen = BatchTable(spark, os.path.join(scratch_dir, "visits"), ps.WINDOW_VISIT_KEY)
+    emitted = BatchTable(spark, os.path.join(scratch_dir, "alerts"), ps.DELAY_WINDOW_KEY)
     raised = []
     for files in (1, 3):  # a restart from the checkpoint
         _land(os.path.join(tables, "arrival_polls.parquet"), landing, 3, first=files, reverse=False)
         ps.run_to_end(ps.late_alerts_stream(ps.poll_stream(spark, landing, max_files_per_trigger=1), seen, emitted,
                                             os.path.join(scratch_dir, "ck")))
-        raised.append(spark.read.parquet(*emitted.committed_batches()))
+        raised.append(emitted.all_rows("route_id string").checkpoint())
     alerts = ps.late_alerts(seen.current(ps.WINDOW_VISIT_SCHEMA))
     assert_same_rows(alerts, duck(tables), statements.statement("stream_late_alerts"))
     key = list(ps.DELAY_WINDOW_KEY)
@@ -215,35 +215,14 @@ def test_jobs_for_chosen_routes(spark, data_dir):
     assert f"EqualTo(route_id,{route})" in chosen._jdf.queryExecution().toString() or f"In(route_id, [{route}])" in chosen._jdf.queryExecution().toString()
 
 
-def test_change_log_compaction_keeps_the_current_table(spark, scratch_dir):
+def test_latest_rows_of_a_batch_table(spark, scratch_dir):
     schema = "k string, v long"
-    log = ChangeLog(spark, os.path.join(scratch_dir, "state"), ["k"])
-    write = log.writer()
-    write(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
-    write(spark.createDataFrame([("a", 2)], schema), 1)
-    assert not log.compact(schema, min_batches=3)
-    assert log.compact(schema, min_batches=2)
-    # A second compaction with nothing new writes nothing; a replayed batch is skipped.
-    assert not log.compact(schema, min_batches=1)
-    write(spark.createDataFrame([("a", 99)], schema), 1)
-    write(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
-    assert log.latest_snapshot()[0] == 1
-    # Reads take the snapshot and the one batch after it.
-    assert spark.read.parquet(log.latest_snapshot()[1]).count() == 2
-    want = {("a", 2), ("b", 3), ("c", 1)}
-    assert {tuple(r) for r in log.current(schema).select("k", "v").collect()} == want
-    assert log.compact(schema, min_batches=1)
-    assert log.latest_snapshot()[0] == 2
-    assert {tuple(r) for r in log.current(schema).select("k", "v").collect()} == want
-
-
-def test_current_compacts_once_enough_batches_pile_up(spark, scratch_dir):
-    schema = "k string, v long"
-    log = ChangeLog(spark, os.path.join(scratch_dir, "piled"), ["k"])
-    for b in range(3):
-        log.writer()(spark.createDataFrame([("a", b), (f"k{b}", b)], schema), b)
-    want = {("a", 2), ("k0", 0), ("k1", 1), ("k2", 2)}
-    assert {tuple(r) for r in log.current(schema, compact_after=4).collect()} == want
-    assert log.latest_snapshot() is None
-    assert {tuple(r) for r in log.current(schema, compact_after=3).collect()} == want
-    assert log.latest_snapshot()[0] == 2
+    table = BatchTable(spark, os.path.join(scratch_dir, "state"), ["k"])
+    assert table.current(f"{schema}, batch_id long").count() == 0
+    batches = [[("a", 1), ("b", 1), (None, 7)], [("a", 99), ("d", 5)], [], [("b", 3), ("c", 1)]]
+    for n, rows in enumerate(batches):
+        table.writer()(spark.createDataFrame(rows, schema), n)
+    table.writer()(spark.createDataFrame([("a", 2)], schema), 1)  # runs again after a restart, with another result
+    assert {tuple(r) for r in table.current(schema).collect()} == {("a", 2), ("b", 3), ("c", 1), (None, 7)}
+    assert {tuple(r) for r in table.current(schema, spark.createDataFrame([("b",)], "k string")).collect()} == {("b", 3)}
+    assert table.all_rows(schema).count() == 6

@@ -21,7 +21,6 @@ from transitlens.operators.lookups import route_names, small_side, stop_location
 from transitlens.plans import storage
 from transitlens.sources import export, responses, stop_lists
 from transitlens.sources.tables import POLL_FIELDS, FeedTables, stream_path
-from transitlens.streaming.changelog import COMPACT_AFTER_BATCHES
 
 
 def _visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
@@ -446,34 +445,34 @@ def stream_dedupe_polls(spark: SparkSession, tables: str) -> DataFrame:
 def stream_route_delay_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Quarter-hour mean deviation per route, kept current as polls stream in."""
     from transitlens.streaming import polls as ps
-    from transitlens.streaming.changelog import ChangeLog
+    from transitlens.streaming.batches import BatchTable
     out, ck = _stream_folders(spark, "stream_route_delay_windows")
-    log = ChangeLog(spark, f"{out}/windows", ps.DELAY_WINDOW_KEY)
+    log = BatchTable(spark, f"{out}/windows", ps.DELAY_WINDOW_KEY)
     ps.run_to_end(ps.delay_windows_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), log, f"{ck}/windows"))
-    return log.current(ps.DELAY_WINDOW_SCHEMA, COMPACT_AFTER_BATCHES)
+    return log.current(ps.DELAY_WINDOW_SCHEMA)
 
 
 def stream_late_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """Route quarter hours where many distinct visits run over five minutes late."""
     from transitlens.streaming import polls as ps
-    from transitlens.streaming.changelog import ChangeLog
+    from transitlens.streaming.batches import BatchTable
     out, ck = _stream_folders(spark, "stream_late_alerts")
-    seen = ChangeLog(spark, f"{out}/visits", ps.WINDOW_VISIT_KEY)
-    emitted = ChangeLog(spark, f"{out}/alerts", ps.DELAY_WINDOW_KEY)
+    seen = BatchTable(spark, f"{out}/visits", ps.WINDOW_VISIT_KEY)
+    emitted = BatchTable(spark, f"{out}/alerts", ps.DELAY_WINDOW_KEY)
     polls = ps.poll_stream(spark, stream_path(tables, "arrival_polls"))
     ps.run_to_end(ps.late_alerts_stream(polls, seen, emitted, f"{ck}/visits"))
-    return ps.late_alerts(seen.current(ps.WINDOW_VISIT_SCHEMA, COMPACT_AFTER_BATCHES))
+    return ps.late_alerts(seen.current(ps.WINDOW_VISIT_SCHEMA))
 
 
 def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per-route, per-day feed quality counts kept current as polls stream in."""
     from transitlens.streaming import polls as ps
-    from transitlens.streaming.changelog import ChangeLog
+    from transitlens.streaming.batches import BatchTable
     out, ck = _stream_folders(spark, "stream_feed_quality")
     key = list(ps.QUALITY_KEY)
-    counts = ChangeLog(spark, f"{out}/counts", key)
-    visit_n = ChangeLog(spark, f"{out}/visits", key)
-    rows_n = ChangeLog(spark, f"{out}/rows", key)
+    counts = BatchTable(spark, f"{out}/counts", key)
+    visit_n = BatchTable(spark, f"{out}/visits", key)
+    rows_n = BatchTable(spark, f"{out}/rows", key)
 
     def src():
         return ps.poll_stream(spark, stream_path(tables, "arrival_polls"))
@@ -481,33 +480,33 @@ def stream_feed_quality(spark: SparkSession, tables: str) -> DataFrame:
     ps.run_to_end(ps.quality_counts_stream(src(), counts, f"{ck}/counts"),
                   ps.distinct_count_stream(src(), ps.VISIT_FIELDS, visit_n, f"{ck}/visits"),
                   ps.distinct_count_stream(src(), POLL_FIELDS, rows_n, f"{ck}/rows"))
-    return ps.quality_table(counts.current(ps.QUALITY_COUNTS_SCHEMA, COMPACT_AFTER_BATCHES),
-                            visit_n.current(ps.DISTINCT_SCHEMA, COMPACT_AFTER_BATCHES),
-                            rows_n.current(ps.DISTINCT_SCHEMA, COMPACT_AFTER_BATCHES))
+    return ps.quality_table(counts.current(ps.QUALITY_COUNTS_SCHEMA),
+                            visit_n.current(ps.DISTINCT_SCHEMA),
+                            rows_n.current(ps.DISTINCT_SCHEMA))
 
 
 def stream_stop_visits(spark: SparkSession, tables: str) -> DataFrame:
     """Closest poll of every stop visit, kept current as polls stream in."""
     from transitlens.streaming import polls as ps
-    from transitlens.streaming.changelog import ChangeLog
+    from transitlens.streaming.batches import BatchTable
     t = FeedTables(spark, tables)
     out, ck = _stream_folders(spark, "stream_stop_visits")
-    log = ChangeLog(spark, f"{out}/visits", list(visits.VISIT_KEY))
+    log = BatchTable(spark, f"{out}/visits", list(visits.VISIT_KEY))
     ps.run_to_end(ps.visits_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), log, f"{ck}/visits",
                                    t.stop_places, t.route_labels, t.route_terminals))
     schema = _visits(spark, tables).select(*visits.VISIT_COLUMNS).schema
     from pyspark.sql import types as T
     schema = schema.add("scheduled_arrival_time", T.LongType()).add("batch_id", T.LongType())
-    return log.current(schema, COMPACT_AFTER_BATCHES).select(*visits.VISIT_COLUMNS)
+    return log.current(schema).select(*visits.VISIT_COLUMNS)
 
 
 def ingest_responses_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Arrival records parsed from responses as they land, exactly once across restarts."""
     from transitlens.streaming import responses as rs
-    from transitlens.streaming.changelog import ChangeLog
+    from transitlens.streaming.batches import BatchTable
     out, ck = _stream_folders(spark, "ingest_responses_stream")
-    records = ChangeLog(spark, f"{out}/records", ["response_id"])
-    bad = ChangeLog(spark, f"{out}/quarantine", ["response_id"])
+    records = BatchTable(spark, f"{out}/records", ["response_id"])
+    bad = BatchTable(spark, f"{out}/quarantine", ["response_id"])
     rs_stream = rs.response_stream(spark, stream_path(tables, "arrival_responses"))
     from transitlens.streaming.polls import run_to_end
     run_to_end(rs.ingest_stream(rs_stream, records, bad, f"{ck}/responses"))
@@ -567,11 +566,11 @@ def prediction_bias_correction(spark: SparkSession, tables: str) -> DataFrame:
 def stream_trip_pairing(spark: SparkSession, tables: str) -> DataFrame:
     """Runs emitted from the poll stream as soon as their Stop terminal visit is settled."""
     from transitlens.streaming import polls as ps
-    from transitlens.streaming.changelog import ChangeLog
+    from transitlens.streaming.batches import BatchTable
     t = FeedTables(spark, tables)
     out, ck = _stream_folders(spark, "stream_trip_pairing")
-    ends = ChangeLog(spark, f"{out}/endpoints", list(ps.ENDPOINT_KEY))
-    runs = ChangeLog(spark, f"{out}/runs", list(ps.RUN_KEY))
+    ends = BatchTable(spark, f"{out}/endpoints", list(ps.ENDPOINT_KEY))
+    runs = BatchTable(spark, f"{out}/runs", list(ps.RUN_KEY))
     ps.run_to_end(ps.trip_pairing_stream(ps.poll_stream(spark, stream_path(tables, "arrival_polls")), ends, runs,
                                          f"{ck}/runs", t.stop_places, t.route_labels, t.route_terminals))
     schema = trips.route_trips(_visits(spark, tables)).select(*trips.TRIP_COLUMNS).schema.add("batch_id", "long")

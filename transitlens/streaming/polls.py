@@ -2,8 +2,8 @@
 
 Each job reads the folder as a file stream with the declared poll schema,
 keeps its state in Spark's state store under a checkpoint folder (so a
-restart resumes exactly where it stopped) and writes its results as an
-exactly-once change log (`changelog.ChangeLog`).  Where polls can arrive up to
+restart resumes exactly where it stopped) and appends its results batch by
+batch to a table (`batches.BatchTable`).  Where polls can arrive up to
 ten days late, a watermark on the event time lets state for older keys be
 dropped; where they can arrive at any time, the state is kept.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from transitlens.functions import clock
 from transitlens.operators import visits
 from transitlens.sources.tables import POLL_FIELDS, POLL_SCHEMA
-from transitlens.streaming.changelog import BATCH, COMPACT_AFTER_BATCHES, ChangeLog
+from transitlens.streaming.batches import BATCH, BatchTable
 
 LATENESS = "10 days"
 # Scheduled times run ahead of the polls that report them, so visits get two days more.
@@ -77,7 +77,7 @@ DELAY_WINDOW_SCHEMA = T.StructType([
     T.StructField("zero_predictions", T.LongType()), T.StructField(BATCH, T.LongType())])
 
 
-def delay_windows_stream(polls: DataFrame, log: ChangeLog, checkpoint: str):
+def delay_windows_stream(polls: DataFrame, log: BatchTable, checkpoint: str):
     """Polls, mean deviation and zero predictions per route and quarter hour, updated per batch."""
     p = (polls.withColumn("_event", _event_time("observed_at")).withWatermark("_event", LATENESS)
          .withColumn("window_start", window_start()))
@@ -108,7 +108,7 @@ def late_alerts(window_visits: DataFrame, late_sec: int = LATE_SEC, min_visits:
     return n.where((F.col("visits") >= min_visits) & (F.col("late_visits") >= F.lit(share) * F.col("visits")))
 
 
-def late_alerts_stream(polls: DataFrame, seen: ChangeLog, emitted: ChangeLog, checkpoint: str):
+def late_alerts_stream(polls: DataFrame, seen: BatchTable, emitted: BatchTable, checkpoint: str):
     """Keep the worst deviation of each visit in each window; raise alerts in the batch that causes them.
 
     Each batch checks only the windows it touched. An alert is emitted once,
@@ -123,18 +123,17 @@ def late_alerts_stream(polls: DataFrame, seen: ChangeLog, emitted: ChangeLog, ch
         changed = batch.drop("window").persist()
         seen.writer()(changed, batch_id)
         touched = changed.select(*DELAY_WINDOW_KEY).distinct()
-        current = seen.current(WINDOW_VISIT_SCHEMA, COMPACT_AFTER_BATCHES).join(touched, list(DELAY_WINDOW_KEY), "left_semi")
-        record_new_alerts(polls.sparkSession, late_alerts(current), emitted, batch_id)
+        record_new_alerts(late_alerts(seen.current(WINDOW_VISIT_SCHEMA, touched)), emitted, batch_id)
         changed.unpersist()
 
     return (worst.writeStream.outputMode("update").foreachBatch(on_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def record_new_alerts(spark: SparkSession, alerts: DataFrame, emitted: ChangeLog, batch_id: int) -> None:
-    """Append the alerts not emitted before to the alert log, so each (route, window) is emitted once."""
+def record_new_alerts(alerts: DataFrame, emitted: BatchTable, batch_id: int) -> None:
+    """Append the alerts not emitted by an earlier batch, so each (route, window) is emitted once."""
     schema = T.StructType(alerts.schema.fields + [T.StructField(BATCH, T.LongType())])
-    seen = emitted.all_rows(schema).select("route_id", "window_start")
+    seen = emitted.all_rows(schema).where(F.col(BATCH) < batch_id).select("route_id", "window_start")
     fresh = alerts.join(seen, ["route_id", "window_start"], "left_anti")
     emitted.writer()(fresh, batch_id)
 
@@ -148,7 +147,7 @@ def _service_date() -> F.Column:
     return clock.local_date(clock.local_seconds("scheduled_arrival_time"))
 
 
-def quality_counts_stream(polls: DataFrame, log: ChangeLog, checkpoint: str):
+def quality_counts_stream(polls: DataFrame, log: BatchTable, checkpoint: str):
     """Row counts of feed quality per route and service date (all rows, repeats counted)."""
     pred = F.col("predicted_arrival_time")
 
@@ -163,7 +162,7 @@ def quality_counts_stream(polls: DataFrame, log: ChangeLog, checkpoint: str):
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def distinct_count_stream(polls: DataFrame, fields, log: ChangeLog, checkpoint: str):
+def distinct_count_stream(polls: DataFrame, fields, log: BatchTable, checkpoint: str):
     """Distinct values of `fields` per route and service date."""
     p = polls.withColumn("service_date", _service_date()).dropDuplicates(["route_id", "service_date", *fields])
     agg = p.groupBy("route_id", "service_date").agg(F.count(F.lit(1)).alias("n"))
@@ -201,7 +200,7 @@ def _winner_struct() -> F.Column:
         F.col("number_of_stops_away"), F.col("observed_at"))
 
 
-def visits_stream(polls: DataFrame, log: ChangeLog, checkpoint: str, stop_places: DataFrame,
+def visits_stream(polls: DataFrame, log: BatchTable, checkpoint: str, stop_places: DataFrame,
                   route_labels: DataFrame, route_terminals: DataFrame):
     """Closest poll of every visit, kept in state and emitted, labelled, whenever it changes."""
     p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", VISIT_LATENESS)
@@ -227,7 +226,7 @@ ENDPOINT_KEY = ("route_id", "stop_id", "trip_headsign", "scheduled_arrival_time"
 GRACE_SEC = 1800
 
 
-def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog, checkpoint: str,
+def trip_pairing_stream(polls: DataFrame, endpoints: BatchTable, runs: BatchTable, checkpoint: str,
                         stop_places: DataFrame, route_labels: DataFrame, route_terminals: DataFrame,
                         grace_sec: int = GRACE_SEC):
     """Emit each run once, in the batch where its Stop terminal visit becomes settled.
@@ -254,7 +253,7 @@ def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog,
                 # The feed's time as of this batch, on the local clock.
                 .withColumn("feed_sec", F.lit(flat.agg(F.max(clock.local_seconds("last_poll"))).first()[0]).cast("bigint")))
         endpoints.writer()(ends, batch_id)
-        current = endpoints.current(ends.withColumn(BATCH, F.lit(0).cast("bigint")).schema, COMPACT_AFTER_BATCHES)
+        current = endpoints.current(ends.withColumn(BATCH, F.lit(0).cast("bigint")).schema)
         now = current.agg(F.max("feed_sec")).first()[0]
         if now is not None:
             due = F.greatest(clock.ntz_seconds(F.coalesce("predicted_arrival", "scheduled_arrival")),
@@ -272,10 +271,9 @@ def trip_pairing_stream(polls: DataFrame, endpoints: ChangeLog, runs: ChangeLog,
                 (F.col("route_id") == F.col("_route_id")) & (F.col("trip_id") == F.col("_trip_id"))
                 & F.col("trip_headsign").eqNullSafe(F.col("_trip_headsign")) & (F.col("end_stop_id") == F.col("_stop_id"))
                 & (F.col("scheduled_end") == F.col("_scheduled_arrival"))), "left_semi")
-            done = runs.committed_batches()
-            if done:
-                emitted = polls.sparkSession.read.parquet(*done).select(*RUN_KEY)
-                ready = ready.join(emitted, [ready[k].eqNullSafe(emitted[k]) for k in RUN_KEY], "left_anti")
+            known = ready.select(*trip_ops.TRIP_COLUMNS).schema.add(BATCH, "long")
+            emitted = runs.all_rows(known).where(F.col(BATCH) < batch_id).select(*RUN_KEY)
+            ready = ready.join(emitted, [ready[k].eqNullSafe(emitted[k]) for k in RUN_KEY], "left_anti")
             runs.writer()(ready.select(*trip_ops.TRIP_COLUMNS), batch_id)
         flat.unpersist()
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlens.sources import responses
 from transitlens.sources.tables import SCHEMAS
-from transitlens.streaming.changelog import ChangeLog
+from transitlens.streaming.batches import BatchTable
 
 STREAM_COLUMNS = ("response_id", "observed_at", "trip_id", "route_id", "stop_id", "scheduled_arrival_time",
                   "predicted_arrival_time", "number_of_stops_away", "schedule_deviation")
@@ -21,12 +21,12 @@ def response_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     return r.parquet(folder)
 
 
-def ingest_stream(stream: DataFrame, records: ChangeLog, quarantined: ChangeLog, checkpoint: str):
+def ingest_stream(stream: DataFrame, records: BatchTable, quarantined: BatchTable, checkpoint: str):
     """Parse each new response once (copies of a response id dropped across batches).
 
     Ids are remembered for good, as a copy may come however late.
     Each micro-batch writes its records and its unreadable responses under
-    its batch id, once, so a restart neither loses nor repeats rows.
+    its batch id, so a restart neither loses nor repeats rows.
     """
     once = stream.dropDuplicates(["response_id"])
 
@@ -49,5 +49,5 @@ def records_schema():
                         + [T.StructField("batch_id", T.LongType())])
 
 
-def all_records(log: ChangeLog) -> DataFrame:
+def all_records(log: BatchTable) -> DataFrame:
     return log.all_rows(records_schema()).select(*STREAM_COLUMNS).where(F.lit(True))
