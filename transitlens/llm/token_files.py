@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlens.llm.tables import read
+from transitlens.llm.tables import read, sample_by_id
 from transitlens.plans.storage import new_run_folder, write_table
 
 #: The dictionary is trained on at most this many documents of at most so many characters.
@@ -147,8 +147,9 @@ def _groups(texts: list[str], characters: int = 2_000_000) -> Iterator[list[str]
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
     """A zstandard dictionary from the ids of a fixed sample of short documents (empty if they are too few)."""
-    sample = (docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("text", F.xxhash64("doc_id", "text").alias("key"))
-              .orderBy("key", "text").limit(SAMPLE_DOCUMENTS).collect())
+    short = sample_by_id(docs, "doc_id", SAMPLE_DOCUMENTS).where(F.length("text").between(1, SAMPLE_CHARACTERS))
+    # The limit counts only where an id stands in many rows.
+    sample = short.orderBy(F.xxhash64("doc_id", "text"), "text").select("text").limit(SAMPLE_DOCUMENTS).collect()
     ids = encoder(tokenizer).encode([row.text for row in sample])
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, ids).as_bytes()
