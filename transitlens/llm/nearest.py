@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from transitlens.llm.tables import read
+from transitlens.llm.tables import read, sample_by_id
+from transitlens.plans.storage import shared_root
 
 PIVOTS = 256
 #: Nearest pivots that represent a vector.
@@ -98,9 +99,10 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, pivots: int = P
     or hold null or non-finite components take no part; of rows that repeat an id the least vector
     does. Other columns are ignored. The pivots are a fixed sample of the rows; every row is indexed.
     """
-    rows = usable(vectors).checkpoint()
     spark = vectors.sparkSession
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()
+    shared_root(spark)
+    rows = usable(vectors).checkpoint()
+    sample = sample_by_id(rows, "vec_id", pivots).orderBy(F.xxhash64("vec_id"), "vec_id").collect()
     if not sample:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     chosen = np.array([r.vector for r in sample])

@@ -15,6 +15,14 @@ def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def sample_by_id(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About `rows` fixed rows of `df`: those whose ids have the least hashes. Only ids are read to choose them."""
+    order = F.xxhash64(column)
+    chosen = df.where(F.col(column).isNotNull()).select(order.alias("order")).orderBy("order").limit(rows)
+    last = chosen.agg(F.max("order").alias("last")).first().last
+    return df.where(F.col(column).isNotNull() & (order <= F.lit(last)))
+
+
 def _bytes(value: Column, kind: DataType) -> Column:
     """About how many bytes a value takes: 8 for each number, the length of each text."""
     if isinstance(kind, StructType):
