@@ -21,11 +21,15 @@ from transitlens.llm.tables import read
 
 UNKNOWN = "und"
 HIDDEN = 8
-#: Labelled texts of each language that are learnt from, and bytes of each.
-SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 64
+#: Labelled texts of each language that are learnt from, all of each, and the most characters that one may have.
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1000, 100_000
+#: Bytes of the stretches that a training step takes from anywhere in the texts.
+STEP_BYTES = 64
 STEPS, BATCH, RATE = 300, 160, 0.01
-#: Bytes that are read in one go, and stretches side by side.
-STRETCH, SIDE_BY_SIDE = 128, 2048
+#: Bytes that are labelled in one go, those read before and after them for context, and stretches side by side.
+STRETCH, CONTEXT, SIDE_BY_SIDE = 224, 16, 1536
+#: Parts of a language's texts that are ranked on their own first, so that a frequent language is spread over tasks.
+RANKED_PARTS = 64
 #: Texts that are returned in one go.
 ROWS = 500
 
@@ -87,18 +91,22 @@ def _probabilities(ahead: np.ndarray, back: np.ndarray, weights: dict[str, np.nd
 
 
 def train(texts: list[bytes], labels: list[str], hidden: int = HIDDEN, steps: int = STEPS, seed: int = 7) -> Network:
-    """Fit the network to label every byte of the texts (of one length) with its text's language."""
+    """Fit the network to label every byte of the texts (none is empty) with its text's language."""
     languages = sorted(set(labels))
     random = np.random.default_rng(seed)
     size = len(languages)
     start = lambda *shape, scale=0.2: (random.standard_normal(shape) * scale).astype(np.float32)
     weights = {"ahead": start(256, 3 * hidden), "ahead_state": start(hidden, 3 * hidden), "back": start(256, 3 * hidden),
                "back_state": start(hidden, 3 * hidden), "output": start(2 * hidden, size), "bias": np.zeros(size, np.float32)}
-    data, target = np.frombuffer(b"".join(texts), np.uint8).reshape(len(texts), -1), np.searchsorted(languages, labels)
+    # Texts that are shorter than a step's stretch are repeated.
+    texts = [t * -(-STEP_BYTES // len(t)) for t in texts]
+    sizes, target = np.array([len(t) for t in texts]), np.searchsorted(languages, labels)
+    data, begin = np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes
     mean, square = ({k: np.zeros_like(w) for k, w in weights.items()} for _ in range(2))
     for step in range(1, steps + 1):
         rows = random.integers(0, len(texts), BATCH)
-        inputs, gradients = np.ascontiguousarray(data[rows].T), {}
+        at = begin[rows] + random.integers(0, sizes[rows] - STEP_BYTES + 1)
+        inputs, gradients = data[np.arange(STEP_BYTES)[:, None] + at], {}
         ahead, tape = _layer(inputs, weights["ahead"], weights["ahead_state"], True)
         back, back_tape = _layer(inputs[::-1], weights["back"], weights["back_state"], True)
         error = _probabilities(ahead, back[::-1], weights)
@@ -125,19 +133,23 @@ def text_probabilities(column: pa.Array, network: Network) -> np.ndarray:
         pieces = -(-lengths // STRETCH)
         text = np.repeat(np.arange(len(lengths)), pieces)
         begin = offsets[text] + STRETCH * (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        size = np.minimum(STRETCH, offsets[text + 1] - begin)
+        end = np.minimum(begin + STRETCH, offsets[text + 1])
+        # Neighbouring bytes of the same text are read too, but not counted here.
+        first, last = np.maximum(begin - CONTEXT, offsets[text]), np.minimum(end + CONTEXT, offsets[text + 1])
+        size = last - first
         order = np.argsort(-size, kind="stable")
-        padded = np.append(data, np.zeros(STRETCH, np.uint8))
+        padded = np.append(data, np.zeros(STRETCH + 2 * CONTEXT, np.uint8))
         for i in range(0, len(order), SIDE_BY_SIDE):
             some = order[i:i + SIDE_BY_SIDE]
             places = np.arange(size[some[0]])[:, None]
             inside = places < size[some]
-            inputs = np.where(inside, padded[begin[some] + places], 0).astype(np.uint8)
+            inputs = np.where(inside, padded[first[some] + places], 0).astype(np.uint8)
+            own = (places >= begin[some] - first[some]) & (places < end[some] - first[some])
             w = network.weights
             ahead, _ = _layer(inputs, w["ahead"], w["ahead_state"])
             back, _ = _layer(inputs[::-1], w["back"], w["back_state"])
             of_byte = _probabilities(ahead, back[::-1], w)
-            of_byte *= (inside & LETTERS[inputs])[:, :, None]
+            of_byte *= (own & LETTERS[inputs])[:, :, None]
             np.add.at(totals, row + text[some], of_byte.sum(axis=0))
     return totals / np.maximum(totals.sum(axis=1, keepdims=True), 1e-9)
 
@@ -146,17 +158,19 @@ def text_probabilities(column: pa.Array, network: Network) -> np.ndarray:
 LETTERS = words.byte_class(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
-def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS, length: int = SAMPLE_BYTES) -> Network | None:
-    """A network from at most `texts` rows of each lang of `docs` (text, lang), a stretch from anywhere in each."""
-    at = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - length, F.lit(1)))
-    stretch = F.substring("text", at.cast("int") + 1, F.lit(length))
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", stretch.alias("text"))
-    chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = known.withColumn("nth", F.row_number().over(chosen)).where(F.col("nth") <= texts).orderBy("lang", "nth").collect()
-    if not rows:
-        return None
-    # Shorter texts are repeated up to the common length.
-    return train([(r.text.encode() * (length // len(r.text.encode()) + 1))[:length] for r in rows], [r.lang for r in rows])
+def learn(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> Network | None:
+    """A network from at most `texts` whole texts of each lang of `docs` (text, lang)."""
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= SAMPLE_CHARACTERS))
+    known = known.select("lang", "text", F.xxhash64("text").alias("order"))
+    # Hashes choose the texts, so that only the chosen ones leave their tasks.
+    hashes = known.select("lang", "order").distinct()
+    for part in (F.pmod("order", F.lit(RANKED_PARTS)), F.lit(0)):
+        first = Window.partitionBy("lang", part).orderBy("order")
+        hashes = hashes.withColumn("nth", F.row_number().over(first)).where(F.col("nth") <= texts)
+    last = hashes.groupBy("lang").agg(F.max("order").alias("last"))
+    chosen = known.join(F.broadcast(last), "lang").where(F.col("order") <= F.col("last"))  # `last` has a row for each language
+    rows = chosen.groupBy("lang", "order").agg(F.min("text").alias("text")).orderBy("lang", "order").collect()
+    return train([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else None
 
 
 def identify(docs: DataFrame, network: Network | None) -> DataFrame:

@@ -9,8 +9,8 @@ makes up a good part of the leaf at its place. Lines with the same constants are
 template; a template that recurs across documents is dropped from all of them but the first.
 
 Long lines hardly recur by chance, so a second text that has one word for word is enough.
-Short ones, such as menu entries, are compared word for word too, but must stand in more texts. Everything is built-in column
-functions.
+Short ones, such as menu entries, are compared word for word too, but must stand in more
+texts. Everything is built-in column functions.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlens.llm.tables import broadcast_up_to, read
+from transitlens.plans.storage import shared_root
 
 #: Leading tokens that choose a line's leaf.
 DEPTH = 3
@@ -80,8 +81,9 @@ def recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFram
     # An array of one element, so that `least` is worked out once a line and not once a token.
     template = F.transform(F.array(F.struct(least.alias("least"), "fields")), lambda line: F.array_join(F.transform(
         line.fields, lambda f: F.when((f.token != VARIABLE) & (f.times >= line.least), f.token).otherwise(VARIABLE)), " "))
-    templates = fields.where(needed.isNotNull()).select("leaf", "line_id", template[0].alias("template"))
-    matched = reached.withColumn("line_id", F.xxhash64("line")).join(templates, ["leaf", "line_id"])
+    templates = fields.where(needed.isNotNull()).select("leaf", "line_id", template[0].alias("template")).checkpoint()
+    # A common line stands in very many rows, but is one template.
+    matched = reached.withColumn("line_id", F.xxhash64("line")).join(broadcast_up_to(templates), ["leaf", "line_id"])
     found = matched.join(_recurring(matched, "template", least_texts), "template").select("doc_id", "line", "template", "texts", "first")
     return found.union(_repeated(docs))
 
@@ -94,6 +96,7 @@ def drop_recurring_lines(docs: DataFrame, least_texts: int = LEAST_TEXTS) -> Dat
     tokens are dropped only if they hold a letter. Null texts and rows without an id stay as they are; rows that
     repeat an id are treated alike.
     """
+    shared_root(docs.sparkSession)
     whole = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"))
     found = recurring_lines(docs.select("doc_id", "text").where("doc_id is not null"), least_texts)
     drops = found.where(F.col("doc_id") > F.col("first")).groupBy("doc_id").agg(
