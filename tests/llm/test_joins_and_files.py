@@ -108,8 +108,17 @@ def pieces():
 
 def test_pieces_decode_to_the_text(spark, pieces):
     rows = [(1, sentence(1, 400)), (2, "international" * 30), (3, "a   b\tc\n é 日本語 𝄞"), *ODD]
-    found = sentence_pieces.decode(sentence_pieces.encode(documents(spark, rows), pieces, chunk=100), pieces).collect()
+    encoded = sentence_pieces.encode(documents(spark, rows), pieces, chunk=100).checkpoint()
+    found = sentence_pieces.decode(encoded, pieces).collect()
     assert {r.doc_id: r.text for r in found} == {i: t or "" for i, t in rows}
+    assert encoded.where("exact").count() == len(rows)
+
+
+def test_texts_that_do_not_decode_exactly(spark, pieces):
+    """The model has one sign for the blank and for U+2581."""
+    rows = [(1, "a\u2581b"), (2, "a b"), (3, "long " * 50 + "\u2581"), (4, "long " * 50)]
+    encoded = sentence_pieces.encode(documents(spark, rows), pieces, chunk=100).collect()
+    assert {r.doc_id: r.exact for r in encoded} == {1: False, 2: True, 3: False, 4: True}
 
 
 def test_chunks_give_the_best_segmentation(spark, pieces):

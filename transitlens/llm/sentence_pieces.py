@@ -61,6 +61,10 @@ class PieceModel:
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.processor.encode(texts, num_threads=1)
 
+    def gives(self, ids: list[list[int]], texts: list[str]) -> pa.Array:
+        """For each prepared text, or part of one, whether its ids decode to it."""
+        return pa.array([a == b for a, b in zip(self.processor.decode(ids, num_threads=1), texts)], pa.bool_())
+
     def decode(self, ids: list[list[int]]) -> list[str]:
         skip = 1 if self.dummy_prefix else 0
         return [text[skip:] for text in self.processor.decode(ids, num_threads=1)]
@@ -156,9 +160,10 @@ def _runs(texts: list[str], characters: int = 1_000_000) -> Iterator[slice]:
 
 
 def encode(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
-    """(doc_id, text_hash, ids) for each row of `docs` (doc_id, text) by the model file `path`.
+    """(doc_id, text_hash, ids, exact) for each row of `docs` (doc_id, text) by the model file `path`.
 
-    A null text is an empty one and has no ids. text_hash is Spark's xxhash64 of the text.
+    A null text is an empty one and has no ids. text_hash is Spark's xxhash64 of the text, `exact`
+    tells whether the ids decode to the very text; each task decodes what it has just encoded.
     Rows that repeat an id, or lack one, are encoded like others; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
@@ -170,8 +175,10 @@ def encode(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
         for batch in batches:
             for i in range(0, batch.num_rows, 256):
                 some = batch.slice(i, 256)
-                ids = _lists(pieces.encode([pieces.prepared(t) for t in some.column(3).to_pylist()]))
-                yield pa.RecordBatch.from_arrays([some.column(1), some.column(2), ids], ["doc_id", "text_hash", "ids"])
+                texts = [pieces.prepared(t) for t in some.column(3).to_pylist()]
+                ids = pieces.encode(texts)
+                yield pa.RecordBatch.from_arrays([some.column(1), some.column(2), _lists(ids), pieces.gives(ids, texts)],
+                                                 ["doc_id", "text_hash", "ids", "exact"])
 
     schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int64()),
                         ("text", pa.string()), ("length", pa.int32()), ("matrix", pa.binary())])
@@ -201,19 +208,20 @@ def encode(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
             rows = batch.to_pylist()
             own = [r["text"][r["enter"]:r["length"] + r["leave"]] for r in rows]
             for run in _runs(own):
-                yield pa.RecordBatch.from_arrays([*(batch.column(c)[run] for c in ("row", "doc_id", "text_hash", "n")),
-                                                  _lists(pieces.encode(own[run]))], ["row", "doc_id", "text_hash", "n", "ids"])
+                ids = pieces.encode(own[run])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[run] for c in ("row", "doc_id", "text_hash", "n")), _lists(ids),
+                                                  pieces.gives(ids, own[run])], ["row", "doc_id", "text_hash", "n", "ids", "exact"])
 
     giant = F.length("text") > chunk
     chunks = docs.where(giant).mapInArrow(
         cut, "row long, doc_id long, text_hash long, n long, text string, length int, matrix binary").checkpoint()
     ways = chunks.select("row", "n", "matrix").groupBy("row").applyInArrow(scan, "row long, n long, enter int, leave int")
     parts = chunks.drop("matrix").join(ways, ["row", "n"]).mapInArrow(
-        backtrace, "row long, doc_id long, text_hash long, n long, ids array<int>")
+        backtrace, "row long, doc_id long, text_hash long, n long, ids array<int>, exact boolean")
     joined = parts.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("text_hash").alias("text_hash"),
-                                      F.sort_array(F.collect_list(F.struct("n", "ids"))).alias("parts"))
-    return docs.where(~giant).mapInArrow(whole, "doc_id long, text_hash long, ids array<int>").unionByName(
-        joined.select("doc_id", "text_hash", F.flatten("parts.ids").alias("ids")))
+                                      F.sort_array(F.collect_list(F.struct("n", "ids"))).alias("parts"), F.every("exact").alias("exact"))
+    return docs.where(~giant).mapInArrow(whole, "doc_id long, text_hash long, ids array<int>, exact boolean").unionByName(
+        joined.select("doc_id", "text_hash", F.flatten("parts.ids").alias("ids"), "exact"))
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
@@ -233,6 +241,4 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Piece ids of the stored documents, and whether they decode to the very text."""
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode(read(spark, tables, "documents"), path)
-    return decode(encoded, path).select("doc_id", F.size("ids").alias("n_tokens"), "ids",
-                                        (F.xxhash64("text") == F.col("text_hash")).alias("exact"))
+    return encode(read(spark, tables, "documents"), path).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "exact")
