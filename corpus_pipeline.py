@@ -75,10 +75,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str
 def piece_ids(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """(doc_id, ids, n_tokens, exact): each document's piece ids, and whether they decode to its very text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    # Written in between, so that a task holds one model at a time.
-    encoded = write_table(sentence_pieces.encode(docs, path), f"{new_run_folder(spark, 'corpus')}/pieces")
-    decoded = sentence_pieces.decode(spark.read.parquet(encoded), path)
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), (F.xxhash64("text") == F.col("text_hash")).alias("exact"))
+    return sentence_pieces.encode(docs, path).select("doc_id", "ids", F.size("ids").alias("n_tokens"), "exact")
 
 
 STAGES = [
