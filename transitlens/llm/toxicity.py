@@ -8,13 +8,14 @@ what clearly speaks for the toxic one is summed up over the text and divided by
 of words. A part of the labelled texts, from which the models don't learn, turns that into a
 probability.
 
-The difference that each sequence of characters makes is kept in a table of fixed size, so
-what is sent to the tasks doesn't grow with the corpus.
+What is sent to the tasks are the sequences of the labelled texts, of which a bounded number
+is learnt from. For all others the difference follows from the sequences they back off to.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +27,12 @@ from transitlens.llm.tables import broadcast_up_to, read
 
 ORDER = 5
 DISCOUNT = 0.75
-#: Entries of the table that tasks hold (4 bytes each).
-TABLE = 1 << 22
+#: About how many texts of each class the models learn from, at most; which ones follows from their ids.
+LEARNT_TEXTS = 50_000
 #: Log-likelihood difference of a word that may be chance, and the most that one word can add to it.
 CHANCE, WORD_LIMIT = 2.0, 20.0
+#: The bit of a key at which its kind begins, above the longest sequence.
+KIND = 8 * ORDER
 #: One in so many labelled texts is kept for the probability.
 FIT_SHARE = 5
 #: Bins over the scores, to which the probability is fitted.
@@ -60,6 +63,36 @@ def sequences(part: words.Words, chosen: np.ndarray | None = None) -> tuple[np.n
     return packed, first
 
 
+@dataclass
+class Differences:
+    """Log-likelihood differences of the labelled texts' sequences, by ascending key.
+
+    A key holds, above the sequence, its kind: a whole one, the context of one, one that
+    others back off to, the context of such a one. The last key is greater than any other.
+    """
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, packed: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each sequence's own difference, 0 where it has none, and whether it has one."""
+        key = packed | np.uint64(kind << KIND)
+        at = np.searchsorted(self.keys, key)
+        found = self.keys[at] == key
+        return np.where(found, self.values[at], np.float32(0)), found
+
+    def backed_off(self, packed: np.ndarray, kind: int = 0) -> np.ndarray:
+        """Each sequence's difference, from its context and the shorter sequence where it wasn't seen."""
+        value, found = self.find(packed, kind)
+        new = packed[~found]
+        other = self.find(new >> np.uint64(8), kind + 1)[0]
+        if kind == 0:
+            whole = new >> np.uint64(8 * (ORDER - 1)) > 0
+            other[whole] += self.backed_off(new[whole] & np.uint64((1 << 8 * (ORDER - 1)) - 1), 2)
+        value[~found] = other
+        return value
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sequences of all texts with their counts in toxic and in ordinary ones."""
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
@@ -100,8 +133,14 @@ def _backed_off(count: str, lower: Column) -> Column:
     return F.when(total > 0, own).otherwise(lower)
 
 
-def learn(texts: DataFrame, size: int = TABLE) -> np.ndarray:
-    """Table of log-likelihood differences from `texts` (text, toxic: 1, 0, or null where nothing is known)."""
+def _held_back(counts: DataFrame) -> DataFrame:
+    """(sequence, difference) of each context: what the classes leave for characters not seen after it."""
+    share = [F.when(F.sum(c) > 0, DISCOUNT * F.sum((F.col(c) > 0).cast("int")) / F.sum(c)).otherwise(1.0) for c in ("toxic", "ordinary")]
+    return counts.groupBy(F.shiftright("sequence", 8).alias("sequence")).agg((F.log(share[0]) - F.log(share[1])).alias("difference"))
+
+
+def learn(texts: DataFrame) -> Differences:
+    """Log-likelihood differences from `texts` (text, toxic: 1, 0, or null where nothing is known)."""
     counts = texts.select("text", F.col("toxic").cast("int")).mapInArrow(_count, "sequence long, toxic double, ordinary double")
     counts = counts.groupBy("sequence").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     length = F.ceil(F.length(F.hex("sequence")) / 2).cast("int")
@@ -124,49 +163,40 @@ def learn(texts: DataFrame, size: int = TABLE) -> np.ndarray:
     by_class = [_backed_off(c, F.col(f"p_{c}")).alias(f"p_{c}") for c in ("toxic", "ordinary")]
     inner = counts.where(F.col("length") == ORDER).groupBy(_rest(F.col("sequence"), ORDER - 1).alias("sequence")).agg(
         F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-    inner = inner.withColumn("rest", _rest(F.col("sequence"), ORDER - 2)).join(lower(shared, ORDER - 2), "rest")
-    every = every.union(inner.select(F.lit(ORDER - 1), F.col("sequence").alias("rest"), *by_class))
+    known = F.col("toxic") + F.col("ordinary") > 0
+    counts, inner_counts = counts.where(known), inner.where(known)
+    inner = inner_counts.withColumn("rest", _rest(F.col("sequence"), ORDER - 2)).join(lower(shared, ORDER - 2), "rest").select(
+        "sequence", *by_class)
+    every = every.union(inner.select(F.lit(ORDER - 1), F.col("sequence").alias("rest"), "p_toxic", "p_ordinary"))
     rest = F.coalesce(*(F.when(F.col("length") == n, _rest(F.col("sequence"), n - 1)) for n in range(2, ORDER + 1)))
-    both = counts.withColumns({"rest": rest, "shorter": F.col("length") - 1}).join(every, ["rest", "shorter"]).select(
-        "sequence", "toxic", "ordinary", *by_class)
-    difference = F.log("p_toxic") - F.log("p_ordinary")
-    weight = F.col("toxic") + F.col("ordinary") + 1
-    entries = both.select("sequence", weight.alias("weight"), difference.alias("difference")).mapInArrow(
-        _entries(size), "entry int, weight double, weighted double")
-    entries = entries.groupBy("entry").agg((F.sum("weighted") / F.sum("weight")).cast("float").alias("difference"))
-    found = entries.where("abs(difference) > 1e-4").toArrow()
-    table = np.zeros(size, np.float32)
-    table[found.column("entry").to_numpy()] = found.column("difference").to_numpy()
-    return table
-
-
-def _entries(size: int):
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            entry = words.mix(batch.column(0).to_numpy().view(np.uint64)) % np.uint64(size)
-            weight, difference = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
-            yield pa.RecordBatch.from_arrays([pa.array(entry.astype(np.int32)), pa.array(weight), pa.array(weight * difference)],
-                                             ["entry", "weight", "weighted"])
-    return place
+    both = counts.withColumns({"rest": rest, "shorter": F.col("length") - 1}).join(every, ["rest", "shorter"]).select("sequence", *by_class)
+    difference = (F.log("p_toxic") - F.log("p_ordinary")).alias("difference")
+    kinds = [both.select("sequence", difference), _held_back(counts), inner.select("sequence", difference), _held_back(inner_counts)]
+    found = [kind.toArrow() for kind in kinds]
+    keys = np.concatenate([f.column(0).to_numpy().view(np.uint64) | np.uint64(n << KIND) for n, f in enumerate(found)])
+    order = np.argsort(keys)
+    return Differences(np.append(keys[order], ~np.uint64(0)),
+                       np.append(np.concatenate([f.column(1).to_numpy() for f in found])[order], 0).astype(np.float32))
 
 
-def compare(texts: DataFrame, table: np.ndarray) -> DataFrame:
+def compare(texts: DataFrame, differences: Differences) -> DataFrame:
     """(doc_id, toxic, evidence) for each row of `texts`: the logarithm of what speaks for the toxic model, per word."""
-    sent = texts.sparkSession.sparkContext.broadcast(table)
+    sent = texts.sparkSession.sparkContext.broadcast((differences.keys, differences.values))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = sent.value
+        differences = Differences(*sent.value)
         for batch in batches:
-            evidence = []
+            evidence = [np.zeros(0)]
             for part in words.words(batch.column(2), words.ALPHANUMERIC):
-                total = np.zeros(len(part.first) - 1)
+                n = np.diff(part.first)
+                evidence.append(np.zeros(len(n)))
                 if len(part.hashes):
-                    packed, first = sequences(part)
-                    word = np.add.reduceat(table[words.mix(packed) % np.uint64(len(table))], first)
-                    np.cumsum(np.clip(word - CHANCE, 0, WORD_LIMIT), out=(sums := np.zeros(len(word) + 1))[1:])
-                    total = np.diff(sums[part.first]) / np.maximum(1, np.diff(part.first))
-                evidence.append(np.log(total + 1e-3))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0), *evidence]))],
+                    _, example, inverse = np.unique(part.hashes, return_index=True, return_inverse=True)
+                    packed, first = sequences(part, example)
+                    word = np.add.reduceat(differences.backed_off(packed).astype(float), first)[inverse]
+                    word = np.clip(word - CHANCE, 0, WORD_LIMIT)
+                    evidence[-1][n > 0] = np.add.reduceat(word, part.first[:-1][n > 0]) / n[n > 0]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(np.log(np.concatenate(evidence) + 1e-3))],
                                              ["doc_id", "toxic", "evidence"])
 
     return texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic"), "text").mapInArrow(
@@ -204,7 +234,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column) -> DataFram
     learnt = F.coalesce(learn_from, F.lit(False))
     texts = docs.select("doc_id", "text").join(broadcast_up_to(known), "doc_id", "left").withColumn("toxic", F.when(learnt, F.col("toxic")))
     fits = F.pmod(F.xxhash64("doc_id"), F.lit(FIT_SHARE)) == 0
-    compared = compare(texts, learn(texts.withColumn("toxic", F.when(~fits, F.col("toxic"))))).checkpoint()
+    sizes = {r.toxic: r.n for r in known.where(learnt & ~fits).groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    most = F.when(F.col("toxic") == 1, LEARNT_TEXTS / max(1, sizes.get(1, 0))).otherwise(LEARNT_TEXTS / max(1, sizes.get(0, 0)))
+    chosen = ~fits & (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < most * 1_000_000)
+    compared = compare(texts, learn(texts.withColumn("toxic", F.when(chosen, F.col("toxic"))))).checkpoint()
     slope, offset = fit_probability(compared.where(fits))
     score = 1 / (1 + F.exp(-(F.lit(slope) * F.col("evidence") + F.lit(offset))))
     return compared.select("doc_id", (~learnt).alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
