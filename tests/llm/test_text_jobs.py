@@ -156,3 +156,36 @@ def test_words_against_a_regular_expression():
             for word, value in zip(want, own):
                 assert seen.setdefault(word, value) == value
     assert len(set(seen.values())) == len(seen) and np.all([isinstance(v, int) for v in seen.values()])
+
+
+def test_toxicity_differences_against_plain_counts(spark):
+    from collections import Counter
+    from math import log
+
+    import numpy as np
+    rows = [("abcd abce", 1), ("abcd bbcd bcdab", 0), ("bbce abc", None), ("abcd", 0)]
+    parts = lambda text: [s[max(0, i - 4):i + 1] for w in text.split(" ") for s in [f" {w} "] for i in range(1, len(s))]
+    seen = {s for text, _ in rows for s in parts(text)}
+    counts = [Counter(s for text, label in rows if label == c for s in parts(text)) for c in (1, 0)]
+    inner = [Counter() for _ in counts]
+    for own, shorter in zip(counts, inner):
+        for s, n in own.items():
+            shorter[s[1:]] += n * (len(s) == 5)
+    before, longer = {}, {s for s in seen if len(s) == 5}
+    for n in (4, 3, 2, 1):
+        longer = longer | {s for s in seen if len(s) == n + 1 and n < 4}
+        before[n] = Counter(s[1:] for s in longer if len(s) == n + 1)
+        longer = set(before[n])
+
+    def p(s, c, whole=True):
+        table = counts[c] if whole else inner[c] if len(s) == 4 else before[len(s)]
+        if len(s) == 1:
+            return table[s] / sum(table.values())
+        following = [n for t, n in table.items() if n and len(t) == len(s) and t[:-1] == s[:-1]]
+        lower = p(s[1:], c, False)
+        return (max(table[s] - 0.75, 0) + 0.75 * len(following) * lower) / sum(following) if following else lower
+
+    found = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = sorted(seen)
+    values = found.backed_off(np.array([int.from_bytes(s.encode(), "big") for s in texts], np.uint64))
+    assert values.tolist() == pytest.approx([log(p(s, 0)) - log(p(s, 1)) for s in texts], abs=1e-4)
