@@ -189,3 +189,14 @@ def test_toxicity_differences_against_plain_counts(spark):
     texts = sorted(seen)
     values = found.backed_off(np.array([int.from_bytes(s.encode(), "big") for s in texts], np.uint64))
     assert values.tolist() == pytest.approx([log(p(s, 0)) - log(p(s, 1)) for s in texts], abs=1e-4)
+
+
+def test_toxicity_without_labels_or_texts(spark):
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    found = toxicity.toxicity(documents(spark, ODD), labels, F.lit(True)).collect()
+    assert len(found) == len(ODD) and all(r.predicted == 0 and 0 <= r.score <= 1 for r in found)
+    assert toxicity.toxicity(documents(spark, ODD).limit(0), labels, F.lit(True)).count() == 0
+
+
+def test_licenses_in_an_empty_table(spark):
+    assert licenses.license_spans(documents(spark, ODD).limit(0)).count() == 0
