@@ -77,7 +77,7 @@ def test_nearest_of_unequal_lengths(spark):
     random = np.random.default_rng(2)
     vectors = random.standard_normal((3000, 16)) * np.exp(0.6 * random.standard_normal((3000, 1)))
     df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    found = nearest.nearest(df, F.col("vec_id") % 50 == 0, k=10, least=1).collect()
+    found = nearest.nearest(df, F.col("vec_id") % 50 == 0, k=10, effort=2.5).collect()
     score = vectors[::50] @ vectors.T
     score[np.arange(60), np.arange(0, 3000, 50)] = -np.inf
     best = {(50 * q, v) for q, row in enumerate(np.argsort(-score, axis=1)[:, :10].tolist()) for v in row}

@@ -16,6 +16,8 @@ blocks are merged, so a task holds one block and one batch of queries.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -28,8 +30,9 @@ PIVOTS = 256
 #: Nearest pivots that represent a vector.
 PLACES = 128
 BLOCK_ROWS = 8192
-#: Share of a block's rows that are ranked again, and their least number.
-RANKED_SHARE, LEAST_RANKED = 0.15, 1000
+#: Rows of a block that are ranked again, in geometric means of k and the block's rows. The fewer rows
+#: there are, the more of them are among the k nearest, and the less sharply the distance tells them apart.
+RANKED = 3.0
 #: Share of a block's rows that may be longer than the common length; they are always ranked again.
 LONGEST_SHARE = 0.01
 
@@ -59,7 +62,7 @@ def lifted(vectors: np.ndarray, length: float) -> np.ndarray:
     return np.column_stack([vectors, np.sqrt(np.maximum(length ** 2 - (vectors ** 2).sum(axis=1), 0))])
 
 
-def _search(pivots: np.ndarray, k: int, n_places: int, share: float, least: int):
+def _search(pivots: np.ndarray, k: int, n_places: int, effort: float):
     def search(table: pa.Table) -> pa.Table:
         asked = table.column("is_query").to_numpy()
         ids, vectors = table.column("vec_id").to_numpy(), _matrix(table.column("vector"))
@@ -73,7 +76,7 @@ def _search(pivots: np.ndarray, k: int, n_places: int, share: float, least: int)
             # Each pivot's inverted file: its place in the order of every row, the last if it is in none.
             files = np.full((len(pivots), len(rows)), n_places, np.int16)
             files[places(lifted(rows, length), marks, n_places), np.arange(len(rows))[:, None]] = np.arange(n_places)
-            ranked = min(len(rows), max(least, int(share * len(rows))))
+            ranked = min(len(rows), math.ceil(effort * math.sqrt(k * len(rows))))
             own_places = np.arange(n_places, dtype=np.int16)[:, None]
             for query_id, query, nearest in zip(query_ids, queries, places(queries, marks[:, :-1], n_places)):
                 apart = np.abs(files[nearest] - own_places).sum(axis=0, dtype=np.int16 if n_places <= 181 else np.int64)
@@ -91,7 +94,7 @@ def _search(pivots: np.ndarray, k: int, n_places: int, share: float, least: int)
 
 
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, pivots: int = PIVOTS, n_places: int = PLACES,
-            share: float = RANKED_SHARE, least: int = LEAST_RANKED, block_rows: int = BLOCK_ROWS) -> DataFrame:
+            effort: float = RANKED, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score): the k rows of `vectors` (vec_id, embedding) with the largest inner products.
 
     Queries are the rows for which `is_query` (a condition on vec_id) holds; a query's own id is
@@ -117,7 +120,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20, pivots: int = P
     both = (different.withColumns({"is_query": F.lit(False), "block": own(blocks)}).withColumn("batch", every(batches)).select(columns)
             .union(queries.withColumns({"is_query": F.lit(True), "batch": own(batches)}).withColumn("block", every(blocks)).select(columns)))
     found = both.groupBy("block", "batch").applyInArrow(
-        _search(chosen, k, min(n_places, len(chosen)), share, least), "query_id long, vec_id long, score double")
+        _search(chosen, k, min(n_places, len(chosen)), effort), "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
