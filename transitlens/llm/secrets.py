@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlens.llm.tables import read
+from transitlens.plans.storage import shared_root
 
 #: Kind of credential: pattern, the group that holds the secret, its least length.
 KINDS = {
@@ -69,7 +70,8 @@ def secret_spans(docs: DataFrame, most_owners: int = MOST_OWNERS) -> DataFrame:
     an empty one; a null owner or repository counts as one of its own. Rows that repeat an id,
     or lack one, have results of their own; other columns are ignored.
     """
-    spots = candidates(docs)
+    shared_root(docs.sparkSession)
+    spots = candidates(docs).checkpoint()  # few and small, while finding them reads every text
     of = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     known = spots.where("kind is not null").select("secret", of("owner").alias("owner"), of("repository").alias("repository"))
     owners = known.groupBy("secret").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
