@@ -29,6 +29,51 @@ def test_positions_between_polls(spark):
     assert got == [("10:01", 300.0), ("10:02", 900.0)]
 
 
+def test_runs_that_nobody_saw_on_a_day_they_were_due(spark):
+    """Monday and Tuesday are of one day type; Monday's last run ends at half past two."""
+    def poll(route, trip, when):
+        return dict(route_id=route, trip_id=trip, scheduled_arrival_time=builders.local_ms(f"2025-09-{when}:00"))
+    rows = [poll("r1", "a", "08 10:00"), poll("r1", "a", "08 10:00"), poll("r1", "a", "09 10:00"),  # both weekdays
+            poll("r1", "b", "09 02:30"),  # still Monday's
+            poll("r2", "b", "09 03:00"),  # Tuesday's first; another route's trip of that name
+            poll("r1", "c", "13 09:00"), poll("r1", "A", "13 09:00")]  # Saturday is a type of its own
+    found = rides.unobserved_runs(builders.polls(spark, rows))
+    got = sorted((r.route_id, r.trip_id, r.service_date.day, r.day_type, r.due_dates, r.observed_dates) for r in found.collect())
+    assert got == [("r1", "b", 9, "Weekday", 2, 1), ("r2", "b", 8, "Weekday", 2, 1)]
+    some = rides.unobserved_runs(builders.polls(spark, rows), ["r2"]).collect()
+    assert [(r.route_id, r.due_dates) for r in some] == [("r2", 2)]  # the other routes' dates still count
+
+
+def test_only_the_first_connection_counts(spark):
+    def visit(route, trip, scheduled, arrives, departs, stop="s", sign="h"):
+        at = lambda text: text and dt.datetime(2025, 9, 8, *map(int, text.split(":")))
+        return (stop, route, sign, trip, at(scheduled), at(arrives), at(departs))
+    rows = [
+        visit("a", "a1", "8:00:00", "8:06:00", None),   # late: b1 has left, and b2 doesn't take its place
+        visit("b", "b1", "8:05:00", None, "8:05:30"),
+        visit("b", "b2", "8:10:00", None, "8:10:00"),
+        visit("a", "a2", "8:10:00", "8:10:00", None),   # b2 leaves in the very second of arrival: reached
+        visit("a", "a3", "9:00:00", "9:00:00", None),   # b3 comes after exactly a quarter of an hour, b4 a second later
+        visit("b", "b3", "9:15:00", None, "9:15:00"),
+        visit("a", "a4", "10:00:00", "10:00:00", None),
+        visit("b", "b4", "10:15:01", None, "10:16:00"),
+        visit("a", "a5", "11:00:00", "11:02:00", None),  # two buses at once: the trip that is first by name
+        visit("b", "b6", "11:01:00", None, "11:03:00"),
+        visit("b", "B7", "11:01:00", None, "11:01:00"),
+        visit("a", "a6", "12:00:00", "12:02:00", None),  # nothing is known about the first connection
+        visit("b", "b8", "12:01:00", None, None),
+        visit("b", "b9", "12:02:00", None, "12:01:00"),
+        visit("a", "a7", "13:00:00", "13:05:00", None),
+        visit("b", "c1", "13:01:00", None, "13:01:00", stop="other"),
+        visit("b", "c2", "13:01:00", None, "13:01:00", sign=None),
+    ]
+    schema = ("stop_id string, route_id string, trip_headsign string, trip_id string, scheduled_arrival timestamp_ntz, "
+              "predicted_arrival timestamp_ntz, predicted_departure timestamp_ntz")
+    (got,) = rides.missed_transfers(spark.createDataFrame(rows, schema)).collect()
+    assert (got.stop_id, got.from_route_id, got.to_route_id) == ("s", "a", "b")
+    assert (got.transfers, got.missed, got.missed_share) == (4, 2, 0.5)
+
+
 def test_backtest_ignores_the_test_day_in_its_advice(spark):
     def run(day, minutes):
         start = dt.datetime(2025, 9, day, 8, 0)
