@@ -159,7 +159,7 @@ def test_band_rules(spark):
         assert got == want, rule
 
 
-def test_stop_csv_round_trip_and_conform(spark, scratch_dir):
+def test_stop_csv_round_trip_and_snapshots(spark, scratch_dir):
     import os
 
     from transitlens.sources import stop_lists, tables
@@ -169,11 +169,7 @@ def test_stop_csv_round_trip_and_conform(spark, scratch_dir):
     back = sorted(stop_lists.read_stops_csv(spark, path).collect(), key=lambda r: str(r.stop_id))
     # The null stop is an empty line, which the reader skips.
     assert [r.stop_id for r in back] == sorted(["1_10", "1_10", " 1_20 "], key=str)
-    raw = spark.createDataFrame([("5", "12.0", "x", "1757341951311")], "trip string, seq string, bad string, sched string")
-    got = tables.conform_observations(raw, {"trip_id": "trip", "stop_sequence": "seq", "schedule_deviation": "bad",
-                                            "scheduled_arrival_time": "sched"}).first()
-    assert (got.trip_id, got.stop_sequence, got.schedule_deviation, got.scheduled_arrival_time) == \
-        ("5", 12, None, 1757341951311)
+    raw = spark.createDataFrame([("5", "12.0")], "trip string, seq string")
     both = tables.append_snapshots(raw.select("trip"), raw.select("trip", "seq"))
     assert both.count() == 2 and both.columns == ["trip", "seq"]
 

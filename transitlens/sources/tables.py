@@ -94,25 +94,3 @@ def append_snapshots(*frames: DataFrame) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
-
-
-def conform_observations(records: DataFrame, fields: dict[str, str]) -> DataFrame:
-    """The poll columns from a record DataFrame, given `poll column -> record field path`.
-
-    Each column is cast once to its declared type; a column with no mapping
-    becomes null.  String-typed feeds (numbers as text) are cast through
-    decimal so that '12.0' reads as 12 rather than failing.
-    """
-    from pyspark.sql import functions as F
-    cols = []
-    for name, dtype in POLL_COLUMNS:
-        path = fields.get(name)
-        if path is None:
-            cols.append(F.lit(None).cast(dtype).alias(name))
-            continue
-        src = F.col(path)
-        if isinstance(dtype, (T.LongType, T.IntegerType)):
-            src = F.when(src.cast("string").rlike(r"^\s*-?[0-9]+(\.0*)?\s*$"),
-                         src.cast("string").cast("decimal(20,0)"))
-        cols.append(src.cast(dtype).alias(name))
-    return records.select(*cols)
