@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tests import builders
 from tests.compare import assert_same_rows, duck
 from transitlens.plans import jobs, merge, statements, refresh, storage
 from transitlens.sources.tables import FeedTables
@@ -131,6 +132,26 @@ def test_trip_pairing_stream_emits_settled_runs_once(spark, data_dir, scratch_di
     assert emitted.select(*key).exceptAll(batch.select(*key)).count() <= 0.25 * batch.count()
 
 
+def test_trip_pairing_stream_keeps_terminal_visits_only(spark, scratch_dir):
+    from transitlens.operators import trips
+    landing, day = os.path.join(scratch_dir, "landing"), "2025-09-08"
+    ends = [dict(stop_id=stop, scheduled_arrival_time=builders.local_ms(f"{day} {at}"), number_of_stops_away=1,
+                 observed_at=builders.local_ms(f"{day} 08:00:00")) for stop, at in (("s1", "08:05:00"), ("s2", "08:30:00"))]
+    # Only polls of other stops, made up for the test, tell that the feed is half an hour past the end of the run.
+    between = [dict(stop_id="s3", scheduled_arrival_time=builders.local_ms(f"{day} 09:00:00") + 1000 * i,
+                    observed_at=builders.local_ms(f"{day} 09:00:00") + 1000 * i) for i in range(300)]
+    builders.polls(spark, ends + between).write.parquet(landing)
+    places, labels, terminals = builders.lookups(spark, [("r1", "s1", "Start - South"), ("r1", "s2", "Stop - South")])
+    runs = BatchTable(spark, os.path.join(scratch_dir, "runs"), list(ps.RUN_KEY))
+    query = ps.trip_pairing_stream(ps.poll_stream(spark, landing), BatchTable(spark, os.path.join(scratch_dir, "ends"), list(ps.ENDPOINT_KEY)),
+                                   runs, os.path.join(scratch_dir, "ck"), places, labels, terminals)
+    ps.run_to_end(query)
+    schema = trips.pair_trips(jobs.visits.stop_visits(builders.polls(spark, ends), places, labels, terminals)).schema.add("batch_id", "long")
+    assert [(r.start_stop_id, r.end_stop_id) for r in runs.all_rows(schema).collect()] == [("s1", "s2")]
+    # Two terminal visits, and the time of all other polls of that hour.
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]) == 3
+
+
 def test_alerts_are_raised_per_batch_and_once(spark, data_dir, scratch_dir):
     tables = os.path.join(data_dir, "odd")
     landing = os.path.join(scratch_dir, "landing")

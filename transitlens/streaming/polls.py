@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from transitlens.functions import clock
 from transitlens.operators import visits
+from transitlens.operators.lookups import small_side, stop_locations, terminal_roles
 from transitlens.sources.tables import POLL_FIELDS, POLL_SCHEMA
 from transitlens.streaming.batches import BATCH, BatchTable
 
@@ -224,6 +225,23 @@ ENDPOINT_KEY = ("route_id", "stop_id", "trip_headsign", "scheduled_arrival_time"
 
 # A stop visit counts as over this long after its expected arrival, even if no poll saw the bus past the stop.
 GRACE_SEC = 1800
+HOUR_MS = 3_600_000
+
+
+def _terminal_polls(polls: DataFrame, stop_places: DataFrame, route_terminals: DataFrame) -> DataFrame:
+    """The polls of located Start and Stop terminals; of all others only the time, by the hour they are scheduled in.
+
+    Other stops never make a run but tell how far the feed has come. Without a
+    route and stop their polls share one visit an hour, so few of them are kept.
+    """
+    ends = terminal_roles(route_terminals).where(F.col("role").isin("Start", "Stop")).join(
+        stop_locations(stop_places).where(F.col("latitude").isNotNull()), "stop_id", "left_semi")
+    ends = small_side(ends.select("route_id", "stop_id", F.lit(True).alias("_end")))
+    scheduled = F.col("scheduled_arrival_time")
+    kept = {c: F.when(F.col("_end"), F.col(c)) for c in POLL_FIELDS}
+    kept |= {"observed_at": F.col("observed_at"),
+             "scheduled_arrival_time": F.when(F.col("_end"), scheduled).otherwise(scheduled - F.pmod(scheduled, F.lit(HOUR_MS)))}
+    return polls.join(ends, ["route_id", "stop_id"], "left").select(*(kept[c].alias(c) for c in POLL_FIELDS))
 
 
 def trip_pairing_stream(polls: DataFrame, endpoints: BatchTable, runs: BatchTable, checkpoint: str,
@@ -233,12 +251,13 @@ def trip_pairing_stream(polls: DataFrame, endpoints: BatchTable, runs: BatchTabl
 
     A visit is settled once any of its polls saw the bus past the stop, or
     once the feed has moved on by `grace_sec` after the expected arrival.  The
-    closest poll of every visit is kept in the state store; each batch appends
+    closest poll of every terminal visit is kept in the state store; each batch appends
     its changed terminal visits to `endpoints`, pairs the trips that it touched
     or that its time settled, and appends the runs not emitted before to `runs`.
     """
     from transitlens.operators import trips as trip_ops
-    p = polls.withColumn("_event", _event_time("scheduled_arrival_time")).withWatermark("_event", VISIT_LATENESS)
+    p = _terminal_polls(polls, stop_places, route_terminals).withColumn("_event", _event_time("scheduled_arrival_time"))
+    p = p.withWatermark("_event", VISIT_LATENESS)
     past = F.coalesce((F.col("number_of_stops_away") < 0) | (F.col("distance_from_stop") < 0), F.lit(False))
     best = p.groupBy(*visits.VISIT_KEY, "_event").agg(
         F.min(_winner_struct()).alias("_w"), F.max(past).alias("passed"), F.max("observed_at").alias("last_poll"))
