@@ -84,6 +84,19 @@ def test_nearest_of_unequal_lengths(spark):
     assert len(best & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * 600
 
 
+def test_encoder_gives_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made up for the test: pieces with signs, digits, line ends and letters of several scripts, in every order.
+    pieces = ["word", "word,", "word.", "don't", "we'll,", "été!", "naïve", "one.\nTwo", "line\n", "12,", "a1;", "1a", "...", "?!", ",word",
+              "'s", "×", "ª", "ǅ:", "привет", "привет,", "語,", "e\u0301.", "x\u00a0y", "tab\tt", "(word)", "word,,", "<b>", "🙂"]
+    texts = [" ".join(pieces[i:] + pieces[:i]) for i in range(len(pieces))] + ["", " word", "a  b", "a\n b", "word ", "a\u2003 b"]
+    coder, plain = token_files.Encoder(path), Tokenizer.from_file(path)
+    for _ in range(2):  # the second time from memory
+        found = [np.frombuffer(x, coder.dtype).tolist() for x in coder.encode(texts)]
+        assert found == [plain.encode(x, add_special_tokens=False).ids for x in texts]
+
+
 def test_token_store_round_trip(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -17,7 +17,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -39,7 +39,7 @@ BLOCK_BYTES = 1 << 20
 #: Pieces, and words, whose ids a worker remembers.
 REMEMBERED = 800_000
 #: A blank that follows white space.
-AFTER_SPACE = re.compile("[^\\S ] |  ")
+AFTER_SPACE = re.compile(r" (?<=\s )")
 
 BLOCKS = ("part int, block long, dictionary string, bytes_per_id int, doc_ids array<long>, offsets array<long>, "
           "n_tokens array<long>, payload binary")
@@ -52,6 +52,18 @@ _SPELLING = {b: 0x100 + i for i, b in enumerate(b for b in range(256) if b not i
 _BLANK, _NEWLINE = chr(_SPELLING[32]), chr(_SPELLING[10])
 
 
+class Remembered(dict):
+    """The ids of pieces of text, found when a piece is first asked for."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.find(piece)
+        return ids
+
+
 class Encoder:
     """Ids of whole texts by a tokenizer file, as little-endian unsigned integers.
 
@@ -77,8 +89,8 @@ class Encoder:
                           and not split.get("add_prefix_space") and not spec["normalizer"]
                           and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in added))
         self.added = [t["content"] for t in added]
-        self.known: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known = Remembered(self._piece)
+        self.words = Remembered(self._word)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -89,21 +101,21 @@ class Encoder:
             spelled = word.replace(" ", _BLANK).replace("\n", _NEWLINE)
         else:
             spelled = word.encode().decode("latin-1").translate(_SPELLING)
-        tokens = self.model.tokenize(spelled)
-        ids = self.words[word] = array(self.dtype.char, [t.id for t in tokens]).tobytes()
-        return ids
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remember the ids of pieces that follow a blank."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        other, words = [], self.words
-        for piece in pieces:
-            if self.PLAIN(piece):
-                self.known[piece] = b"".join([words.get(w) or self._word(w) for w in self.WORDS.findall(f" {piece}")])
-            else:
-                other.append(piece)
-        self.known.update(zip(other, self._encode([f" {p}" for p in other])))
+        return self._ids(spelled)
+
+    def _ids(self, spelled: str) -> bytes:
+        return array(self.dtype.char, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a piece that follows a blank."""
+        if not self.PLAIN(piece):
+            return self._encode([f" {piece}"])[0]
+        if piece.isalpha():
+            return self._ids(_BLANK + piece) if piece.isascii() else self._word(f" {piece}")
+        if piece[-1] in ",.;:!?" and piece[:-1].isalpha():  # most others: a word and a sign
+            return self.known[piece[:-1]] + self.words[piece[-1]]
+        return b"".join([self.known[w[1:]] if w[0] == " " and w[1:].isalpha() else self.words[w]
+                         for w in self.WORDS.findall(f" {piece}")])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)
@@ -117,10 +129,9 @@ class Encoder:
                 whole.append(i)
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
-        needed = set().union(*(pieces for _, pieces in cut))
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn(needed.difference(self.known))
+        for remembered in (self.known, self.words):
+            if len(remembered) > REMEMBERED:
+                remembered.clear()
         for (i, pieces), first in zip(cut, self._encode([pieces[0] for _, pieces in cut])):
             out[i] = first + b"".join(map(self.known.__getitem__, islice(pieces, 1, None)))
         return out
