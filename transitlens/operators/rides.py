@@ -67,8 +67,27 @@ def missed_transfers(visits: DataFrame, max_wait_sec: int = 900) -> DataFrame:
     return counts.withColumn("missed_share", F.col("missed") / F.col("transfers"))
 
 
+def stops_with_choice(visits: DataFrame) -> DataFrame:
+    """(route_id, stop_id): stops of each route between which another route may carry riders as well.
+
+    Told from the order of the stops under each headsign, so the table is as small as the
+    network, however long the feed. A few stops too many are possible, none is missing.
+    """
+    way = ["route_id", "trip_headsign"]
+    served = visits.groupBy(*way, "stop_id").agg(F.min("stop_sequence").alias("first"), F.max("stop_sequence").alias("last"))
+    onward = served.select(*way, F.col("stop_id").alias("to_stop_id"), F.col("last").alias("later"))
+    links = (served.join(onward, way).where("later > first and stop_id != to_stop_id")
+             .select("route_id", "stop_id", "to_stop_id").distinct())
+    routes = F.count(F.lit(1)).over(Window.partitionBy("stop_id", "to_stop_id"))
+    return (links.withColumn("routes", routes).where("routes > 1")
+            .select("route_id", F.explode(F.array("stop_id", "to_stop_id")).alias("stop_id")).distinct())
+
+
 def route_alternatives(visits: DataFrame, route_labels: DataFrame) -> DataFrame:
-    """Routes that link the same two stops, ranked by the ride time that nine in ten rides keep."""
+    """Routes that link the same two stops, ranked by the ride time that nine in ten rides keep.
+
+    Visits outside `stops_with_choice` add nothing to the result and can be left out before.
+    """
     run = ["route_id", "trip_id", "trip_headsign", "day"]
     v = visits.where(F.col("predicted_arrival").isNotNull() & F.col("trip_headsign").isNotNull()).select(
         *run[:3], service_date(clock.ntz_seconds(F.col("scheduled_arrival"))).alias("day"), "stop_id", "stop_sequence",

@@ -602,6 +602,9 @@ def missed_transfers(spark: SparkSession, tables: str, max_wait_sec: int = 900)
 def route_alternatives(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Routes linking the same two stops, ranked by reliable ride time."""
     v = _stored_visits(spark, tables, "route_alternatives", routes)
+    # Stored, so that its true size decides whether it is broadcast.
+    stops = _materialize(spark, rides.stops_with_choice(v), "route_alternatives", "stops_with_choice")
+    v = v.join(small_side(stops), ["route_id", "stop_id"], "left_semi")
     return rides.route_alternatives(v, FeedTables(spark, tables).route_labels)
 
 
