@@ -43,3 +43,11 @@ def test_route_filter_and_group_limit_reach_the_scan(spark, data_dir):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "EqualTo(route_id,1_100045)" in formatted
     assert "WindowGroupLimit" in formatted or "WindowGroupLimit" in plan
+
+
+def test_stop_filter_comes_before_the_sort_for_closest_polls(spark, data_dir):
+    t = FeedTables(spark, os.path.join(data_dir, "sf0.001"))
+    stops = t.route_terminals.select("route_id", "stop_id")
+    v = visits.stop_visits(t.arrival_polls, t.stop_places, t.route_labels, t.route_terminals, stops=stops)
+    plan = v._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("WindowGroupLimit") < plan.index("Join LeftSemi")  # what is printed later runs earlier

@@ -70,6 +70,21 @@ def _pairing(spark, rows):
     return trips.route_trips(v).collect()
 
 
+def test_visits_of_some_stops_are_those_of_all_stops_filtered(spark):
+    at = local_ms("2025-09-08 10:00:00")
+    rows = [dict(route_id=route, stop_id=stop, trip_headsign=sign, scheduled_arrival_time=at, observed_at=at + seen, number_of_stops_away=away)
+            for route, stop, sign in (("r1", "s1", "North End"), ("r1", "s1", None), ("r1", "s2", "North End"), ("r2", "s1", "North End"), (None, "s1", "North End"))
+            for seen, away in ((0, 3), (1, 1), (1, 1), (2, None))]
+    places, labels, terminals = lookups(spark)
+    every = visits.stop_visits(polls(spark, rows), places, labels, terminals)
+    for wanted in ([("r1", "s1"), ("r1", "s1"), ("r2", "s2"), (None, "s1")], []):
+        stops = spark.createDataFrame(wanted, "route_id string, stop_id string")
+        some = visits.stop_visits(polls(spark, rows), places, labels, terminals, stops=stops)
+        expected = [r for r in every.collect() if r.route_id and (r.route_id, r.stop_id) in wanted]
+        assert len(expected) == (2 if wanted else 0)
+        assert sorted(map(str, some.collect())) == sorted(map(str, expected))
+
+
 def test_start_start_stop_pairs_from_second_start(spark):
     rows = [dict(stop_id="s1", scheduled_arrival_time=local_ms("2025-09-08 08:00:00")),
             dict(stop_id="s1", scheduled_arrival_time=local_ms("2025-09-08 08:10:00")),

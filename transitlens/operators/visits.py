route_alternatives: sort only polls at stops with a choice of routes

Symptom: route_alternatives spilled to disk, because each task sorted a whole input split of polls to find the closest poll of every visit, and most of those visits were dropped afterwards.
Evidence: on 31 million polls (638 MB, 128 MB splits) that one sort spilled 4983 MB from memory, 1095 MB on disk, with a peak of 520 MB in a task; no other stage spilled.
Fix: the stops between which several routes run are now found from the distinct stop sequences of the polls, and polls of other stops are dropped before the sort; where every stop has a choice of routes, the sort stays as large as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 994 -> 468 s, shuffle 1.96 -> 0.28 GB, spill 0.12 -> 0.00 GB, read 1.23 -> 1.05 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 537 -> 141 MB; at 6 GB of input CPU 3832 -> 1010 s, shuffle 17.08 -> 1.83 GB, spill 0.11 -> 0.00 GB, read 7.82 -> 6.34 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 705 -> 229 MB; with hot keys, at 1 GB of input CPU 2639 -> 516 s, shuffle 3.70 -> 0.27 GB, spill 4.94 -> 0.00 GB, read 1.22 -> 1.05 GB, longest task 327 -> 8 s, peak JVM execution memory of a task 537 -> 141 MB.

@@ -34,6 +34,11 @@ def filter_routes(df: DataFrame, routes: Sequence[str] | None) -> DataFrame:
     return df if routes is None else df.where(F.col("route_id").isin(list(routes)))
 
 
+def filter_stops(df: DataFrame, stops: DataFrame | None) -> DataFrame:
+    """Keep the rows of the given (route_id, stop_id), all when `stops` is None."""
+    return df if stops is None else df.join(small_side(stops), ["route_id", "stop_id"], "left_semi")
+
+
 def closeness_order() -> list[Column]:
     """Order of the polls of one visit, closest first, with deterministic tie-breaks."""
     others = [c for c in POLL_FIELDS if c not in VISIT_KEY and c not in ("observed_at", "number_of_stops_away")]
@@ -90,13 +95,15 @@ def label_visits(visits: DataFrame, route_labels: DataFrame, route_terminals: Da
 
 
 def stop_visits(polls: DataFrame, stop_places: DataFrame, route_labels: DataFrame,
-                route_terminals: DataFrame, routes: Sequence[str] | None = None) -> DataFrame:
+                route_terminals: DataFrame, routes: Sequence[str] | None = None,
+                stops: DataFrame | None = None) -> DataFrame:
     """One cleaned, labelled, local-time row per scheduled stop arrival.
 
     Lookups are joined after the closest poll is chosen, each reduced to one
-    row per key, so they never add or remove visits.
+    row per key, so they never add or remove visits. Routes and stops are part
+    of the visit key and are filtered before, so that unwanted polls are not sorted.
     """
-    best = closest_polls(filter_routes(polls, routes))
+    best = closest_polls(filter_stops(filter_routes(polls, routes), stops))
     return label_visits(localize(best), route_labels, route_terminals, stop_places).select(*VISIT_COLUMNS)
 
 

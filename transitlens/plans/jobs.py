@@ -23,9 +23,9 @@ from transitlens.sources import export, responses, stop_lists
 from transitlens.sources.tables import POLL_FIELDS, FeedTables, stream_path
 
 
-def _visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
+def _visits(spark: SparkSession, tables: str, routes: Sequence[str] | None = None, stops: DataFrame | None = None) -> DataFrame:
     t = FeedTables(spark, tables)
-    return visits.stop_visits(t.arrival_polls, t.stop_places, t.route_labels, t.route_terminals, routes)
+    return visits.stop_visits(t.arrival_polls, t.stop_places, t.route_labels, t.route_terminals, routes, stops)
 
 
 def _materialize(spark: SparkSession, df: DataFrame, job: str, name: str,
@@ -34,9 +34,10 @@ def _materialize(spark: SparkSession, df: DataFrame, job: str, name: str,
     return storage.read_written(spark, path, df.columns)
 
 
-def _stored_visits(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None) -> DataFrame:
+def _stored_visits(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None,
+                   stops: DataFrame | None = None) -> DataFrame:
     """The stop visits written as a table, for jobs that read them more than once."""
-    return _materialize(spark, _visits(spark, tables, routes), job, "visits")
+    return _materialize(spark, _visits(spark, tables, routes, stops), job, "visits")
 
 
 def _trips(spark: SparkSession, tables: str, job: str, routes: Sequence[str] | None = None) -> DataFrame:
@@ -601,11 +602,14 @@ def missed_transfers(spark: SparkSession, tables: str, max_wait_sec: int = 900)
 
 def route_alternatives(spark: SparkSession, tables: str, routes: Sequence[str] | None = None) -> DataFrame:
     """Routes linking the same two stops, ranked by reliable ride time."""
-    v = _stored_visits(spark, tables, "route_alternatives", routes)
+    t = FeedTables(spark, tables)
+    # The order of stops is told by the polls as well; it is stored because it is read twice.
+    order = visits.filter_routes(t.arrival_polls, routes).select("route_id", "trip_headsign", "stop_id", "stop_sequence").distinct()
+    order = _materialize(spark, order, "route_alternatives", "stop_order")
     # Stored, so that its true size decides whether it is broadcast.
-    stops = _materialize(spark, rides.stops_with_choice(v), "route_alternatives", "stops_with_choice")
-    v = v.join(small_side(stops), ["route_id", "stop_id"], "left_semi")
-    return rides.route_alternatives(v, FeedTables(spark, tables).route_labels)
+    stops = _materialize(spark, rides.stops_with_choice(order), "route_alternatives", "stops_with_choice")
+    v = _stored_visits(spark, tables, "route_alternatives", routes, stops)
+    return rides.route_alternatives(v, t.route_labels)
 
 
 def run_positions_by_minute(spark: SparkSession, tables: str, routes: Sequence[str] | None = None,
