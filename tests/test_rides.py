@@ -29,6 +29,22 @@ def test_positions_between_polls(spark):
     assert got == [("10:01", 300.0), ("10:02", 900.0)]
 
 
+def test_position_is_the_mean_of_the_distinct_polls_of_a_moment(spark):
+    at = builders.local_ms("2025-09-08 10:00:00")
+    def poll(distance, trip="t1", **other):
+        return dict(observed_at=at, scheduled_arrival_time=at, trip_id=trip, distance_along_trip=distance, **other)
+    rows = [poll(0.0), poll(0.0), poll(0.0, trip_headsign=None), poll(0.0, trip_headsign=None), poll(300.0),  # three distinct rows
+            poll(None), poll(None, trip="t2"), poll(50.0, trip=None), poll(50.0, trip=None)]
+    got = {r.trip_id: r.distance_m for r in rides.run_positions_by_minute(builders.polls(spark, rows)).collect()}
+    assert got == {"t1": 100.0, None: 50.0}
+    assert rides.run_positions_by_minute(builders.polls(spark, [])).collect() == []
+
+
+def test_positions_shuffle_the_polls_once(spark):
+    found = rides.run_positions_by_minute(builders.polls(spark, [{}]))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_runs_that_nobody_saw_on_a_day_they_were_due(spark):
     """Monday and Tuesday are of one day type; Monday's last run ends at half past two."""
     def poll(route, trip, when):

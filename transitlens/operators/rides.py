run_positions_by_minute: shuffle and sort the polls once

Symptom: run_positions_by_minute wrote several times its input to shuffle files.
Evidence: the plan had three shuffles, one to find the distinct polls by all their columns, one for the mean of each moment and one to bring neighbouring points together; on 3 million polls (90 MB) they wrote 385 MB.
Fix: the polls are dealt out by run and sorted by time once, and all three steps use that order.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 756 -> 526 s, shuffle 4.24 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2684 -> 1978 s, shuffle 26.45 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.38 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 832 -> 543 s, shuffle 4.19 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -109,11 +109,20 @@ def route_alternatives(visits: DataFrame, route_labels: DataFrame) -> DataFrame:
 
 
 def run_positions_by_minute(polls: DataFrame, routes: Sequence[str] | None = None, max_gap_sec: int = 600) -> DataFrame:
-    """Distance along the trip of each run at every full minute, interpolated between neighbouring polls."""
+    """Distance along the trip of each run at every full minute, interpolated between neighbouring polls.
+
+    Polls are dealt out by run and sorted by time once. That order serves every step: equal rows
+    lie side by side, as do the polls of one moment and the points that are neighbours.
+    """
     run = [*TRIP, "service_date"]
-    points = (filter_routes(polls, routes).where(F.col("distance_along_trip").isNotNull()).distinct()
-              .groupBy(*TRIP, _polled_date().alias("service_date"), "observed_at")
-              .agg(F.avg("distance_along_trip").alias("here")))
+    moment = Window.partitionBy(*run, "observed_at")
+    in_moment = moment.orderBy(*[c for c in polls.columns if c not in (*TRIP, "observed_at")])
+    known = filter_routes(polls, routes).where(F.col("distance_along_trip").isNotNull())
+    rows = (known.withColumn("service_date", _polled_date()).repartition(*run)
+            .select("*", F.row_number().over(in_moment).alias("number"), F.rank().over(in_moment).alias("rank")))
+    distinct = rows.where(F.col("number") == F.col("rank"))  # equal rows share a rank
+    points = (distinct.withColumn("here", F.avg("distance_along_trip").over(moment)).where(F.col("number") == 1)
+              .select(*run, "observed_at", "here"))
     following = F.lead(F.struct("observed_at", "here")).over(Window.partitionBy(*run).orderBy("observed_at"))
     spans = points.withColumn("next", following)
     linked = F.coalesce(F.col("next.observed_at") - F.col("observed_at") <= max_gap_sec * 1000, F.lit(False))
