@@ -91,3 +91,20 @@ def test_feed_quality_counts_repeats_and_nulls(spark):
             dict(scheduled_arrival_time=due + 1000, number_of_stops_away=None, predicted_arrival_time=5)]
     got = {r.service_date.day: tuple(r)[2:] for r in quality.feed_quality(builders.polls(spark, rows)).collect()}
     assert got == {8: (3, 2, 2, 1, 1, 0, 1), 9: (1, 1, 0, 0, 0, 1, 0)}
+
+
+def test_feed_quality_of_odd_rows(spark):
+    """Nulls are values of their own, and zero has no sign."""
+    rows = [dict(trip_headsign=None), dict(trip_headsign=None), dict(trip_headsign="North End"),
+            dict(distance_from_stop=-0.0), dict(predicted_arrival_time=None), dict(predicted_departure_time=None),
+            dict(scheduled_arrival_time=None), dict(scheduled_arrival_time=None, stop_id=None), dict(route_id=None), dict(route_id=None)]
+    found = quality.feed_quality(builders.polls(spark, rows)).collect()
+    got = {(r.route_id, r.service_date is None): tuple(r)[2:] for r in found}
+    # polls, visits, zero and null predictions, null headsigns, null stops away, exact repeats
+    assert got == {("r1", False): (6, 2, 5, 1, 2, 0, 2), ("r1", True): (2, 2, 2, 0, 0, 0, 0), (None, False): (2, 1, 2, 0, 0, 0, 1)}
+    assert quality.feed_quality(builders.polls(spark, [])).collect() == []
+
+
+def test_feed_quality_shuffles_the_polls_once(spark):
+    plan = quality.feed_quality(builders.polls(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2  # the polls by visit, then the counts by route and date
