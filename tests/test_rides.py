@@ -29,6 +29,20 @@ def test_positions_between_polls(spark):
     assert got == [("10:01", 300.0), ("10:02", 900.0)]
 
 
+def test_positions_go_on_past_the_full_hour(spark):
+    at = builders.local_ms("2025-09-08 10:55:30")
+    def minutes(*seconds, **options):
+        rows = [dict(observed_at=at + 1000 * s, distance_along_trip=float(s), scheduled_arrival_time=at) for s in seconds]
+        got = rides.run_positions_by_minute(builders.polls(spark, rows), **options).collect()
+        return sorted((r.minute.strftime("%H:%M"), r.distance_m) for r in got)
+    whole = [(f"{10 + m // 60}:{m % 60:02d}", 60.0 * (m - 55) - 30) for m in range(56, 66)]
+    assert minutes(0, 600) == whole  # just close enough
+    assert minutes(0, 601) == []
+    assert minutes(0, 270, 600) == whole  # a poll at eleven sharp
+    assert minutes(270, max_gap_sec=0) == [("11:00", 270.0)]
+    assert len(minutes(0, 7200, max_gap_sec=7200)) == 120
+
+
 def test_position_is_the_mean_of_the_distinct_polls_of_a_moment(spark):
     at = builders.local_ms("2025-09-08 10:00:00")
     def poll(distance, trip="t1", **other):

run_positions_by_minute: cut long runs into stretches of time

Symptom: since the polls of run_positions_by_minute are shuffled only once, all columns of a run's polls met in one task, so a very long run took more memory there than it did with three shuffles.
Evidence: with a fifth of 3 million polls in one run, the peak of a task was 168 MB, and 101 MB with three shuffles.
Fix: a run is dealt out in stretches of an hour or more; each also holds the polls soon after its end, where its last point may have its neighbour.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 756 -> 526 s, shuffle 4.24 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 604 -> 268 MB; at 6 GB of input CPU 2684 -> 1978 s, shuffle 26.45 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 5.38 -> 5.38 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 705 -> 268 MB; with hot keys, at 1 GB of input CPU 832 -> 543 s, shuffle 4.19 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 604 -> 268 MB.

@@ -111,21 +111,26 @@ def route_alternatives(visits: DataFrame, route_labels: DataFrame) -> DataFrame:
 def run_positions_by_minute(polls: DataFrame, routes: Sequence[str] | None = None, max_gap_sec: int = 600) -> DataFrame:
     """Distance along the trip of each run at every full minute, interpolated between neighbouring polls.
 
-    Polls are dealt out by run and sorted by time once. That order serves every step: equal rows
+    Runs are cut into stretches of an hour or more, so that a long one doesn't fill a task. Polls
+    are dealt out by stretch and sorted by time once. That order serves every step: equal rows
     lie side by side, as do the polls of one moment and the points that are neighbours.
     """
     run = [*TRIP, "service_date"]
-    moment = Window.partitionBy(*run, "observed_at")
+    gap, length = max_gap_sec * 1000, max(3600, 6 * max_gap_sec) * 1000
+    stretch = F.floor(F.col("observed_at") / length)
+    # A stretch also holds the polls soon after its end, where its last point may have its neighbour.
+    held_by = F.when(F.pmod("observed_at", F.lit(length)) < gap, F.array(stretch, stretch - 1)).otherwise(F.array(stretch))
+    moment = Window.partitionBy(*run, "stretch", "observed_at")
     in_moment = moment.orderBy(*[c for c in polls.columns if c not in (*TRIP, "observed_at")])
     known = filter_routes(polls, routes).where(F.col("distance_along_trip").isNotNull())
-    rows = (known.withColumn("service_date", _polled_date()).repartition(*run)
+    rows = (known.withColumns({"service_date": _polled_date(), "stretch": F.explode(held_by)}).repartition(*run, "stretch")
             .select("*", F.row_number().over(in_moment).alias("number"), F.rank().over(in_moment).alias("rank")))
     distinct = rows.where(F.col("number") == F.col("rank"))  # equal rows share a rank
     points = (distinct.withColumn("here", F.avg("distance_along_trip").over(moment)).where(F.col("number") == 1)
-              .select(*run, "observed_at", "here"))
-    following = F.lead(F.struct("observed_at", "here")).over(Window.partitionBy(*run).orderBy("observed_at"))
-    spans = points.withColumn("next", following)
-    linked = F.coalesce(F.col("next.observed_at") - F.col("observed_at") <= max_gap_sec * 1000, F.lit(False))
+              .select(*run, "stretch", "observed_at", "here"))
+    following = F.lead(F.struct("observed_at", "here")).over(Window.partitionBy(*run, "stretch").orderBy("observed_at"))
+    spans = points.withColumn("next", following).where(F.col("stretch") == stretch)
+    linked = F.coalesce(F.col("next.observed_at") - F.col("observed_at") <= gap, F.lit(False))
     # Full minutes from this point on, up to but not at the next one.
     first = F.ceil(F.col("observed_at") / 60000)
     last = F.when(linked, F.ceil(F.col("next.observed_at") / 60000) - 1).otherwise(F.floor(F.col("observed_at") / 60000))
